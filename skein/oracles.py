@@ -1,0 +1,7 @@
+"""DuckDB statements stating the expected result of exactly defined jobs.
+
+Tables are available as views under their own names.  The tests run each
+statement next to the Spark job and compare the rows.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

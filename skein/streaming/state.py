@@ -1,0 +1,121 @@
+"""Restart-safe state for micro-batch jobs, kept as Parquet folders.
+
+Each micro-batch ``b`` writes only into folders named ``batch=b``, replacing
+whatever a failed earlier run of the same batch left there.  Reads of earlier
+state take folders with ``batch < b``.  A batch replayed after a crash
+therefore computes and writes exactly what it wrote the first time, so a
+restart never counts a row twice, and the stream's checkpoint commits the
+offset only after the batch's folders are written.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from skein.operators.common import first_by_order
+
+
+def batch_folder(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch_id}"
+
+
+def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """All batch folders under ``root`` (those below ``before`` if given), or
+    None when nothing was written yet."""
+    try:
+        df = spark.read.parquet(root)
+    except AnalysisException:
+        return None
+    if "batch" not in df.columns:
+        return None
+    if before is not None:
+        df = df.filter(F.col("batch") < before)
+    return df
+
+
+class KeyedBestState:
+    """Best row per key seen so far, under a fixed total order.
+
+    Each batch writes only the rows that beat the stored best for their key, so
+    the best row of a key is the best over all written batches.  ``better``
+    tells whether a candidate row (columns as given) beats the previous best
+    (columns prefixed ``prev_``).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], order: list[Column],
+                 better: Callable[[], Column]):
+        self.spark = spark
+        self.root = root
+        self.keys = keys
+        self.order = order
+        self.better = better
+
+    def current(self, before: int | None = None) -> DataFrame | None:
+        rows = read_batches(self.spark, self.root, before)
+        if rows is None:
+            return None
+        return first_by_order(rows.drop("batch"), self.keys, self.order)
+
+    def merge(self, batch_id: int, candidates: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Write the candidates that improve on the state; return them and the
+        previous best rows they replace."""
+        best = first_by_order(candidates, self.keys, self.order)
+        prev = self.current(before=batch_id)
+        if prev is None:
+            improved, replaced = best, None
+        else:
+            prev = prev.join(best.select(*self.keys), self.keys, "left_semi")
+            values = [c for c in prev.columns if c not in self.keys]
+            renamed = prev.select(*self.keys, *[F.col(c).alias(f"prev_{c}") for c in values],
+                                  F.lit(True).alias("_has_prev"))
+            joined = best.join(renamed, self.keys, "left")
+            improved = joined.filter(F.col("_has_prev").isNull() | self.better()).select(*best.columns)
+            replaced = prev.join(improved.select(*self.keys), self.keys, "left_semi")
+        folder = batch_folder(self.root, batch_id)
+        improved.write.mode("overwrite").parquet(folder)
+        improved = self.spark.read.parquet(folder)
+        if replaced is not None:
+            replaced = replaced.select(*improved.columns)
+        return improved, replaced
+
+
+class SnapshotTable:
+    """An aggregate kept current by deltas: snapshot(b) = snapshot(b') +
+    delta(b), where b' is the latest earlier batch.  Keys whose measures all
+    reach zero are dropped."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[str]):
+        self.spark = spark
+        self.root = root
+        self.keys = keys
+        self.measures = measures
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        rows = read_batches(self.spark, self.root, before)
+        if rows is None:
+            return None
+        last = rows.agg(F.max("batch").alias("b")).first()["b"]
+        if last is None:
+            return None
+        return rows.filter(F.col("batch") == last).drop("batch")
+
+    def apply(self, batch_id: int, delta: DataFrame) -> None:
+        prev = self.latest(before=batch_id)
+        parts = delta.select(*self.keys, *self.measures)
+        if prev is not None:
+            parts = prev.select(*self.keys, *self.measures).unionByName(parts)
+        summed = parts.groupBy(*self.keys).agg(*[F.sum(m).cast("long").alias(m) for m in self.measures])
+        nonzero = None
+        for m in self.measures:
+            cond = F.col(m) != 0
+            nonzero = cond if nonzero is None else (nonzero | cond)
+        summed.filter(nonzero).write.mode("overwrite").parquet(batch_folder(self.root, batch_id))
+
+    def result(self, schema: str) -> DataFrame:
+        out = self.latest()
+        if out is None:
+            return self.spark.createDataFrame([], schema)
+        return out
