@@ -35,11 +35,14 @@ CHUNK_SIZE = 1000
 
 
 def log_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The fetch log as a stream, with its fixed schema."""
+    """The fetch log as a stream, with its fixed schema.
+
+    ``path`` is read as a glob prefix, so it may name one Parquet file or a
+    folder that the downloader keeps adding files to."""
     reader = spark.readStream.schema(FETCH_LOG_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return reader.parquet(path.rstrip("/") + "*")
 
 
 def run_to_end(stream: DataFrame, checkpoint: str,
