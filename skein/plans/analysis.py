@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skein.operators import analytics, approx, threads
 from skein.operators.canonical import canonical_items
+from skein.plans.sql_fragments import (
+    ALIAS_MENTIONS_CTE, CATEGORY_SQL, ITEM_TOKENS_SQL, LIVE_ITEMS_CTE, TOKENS_CTE,
+)
 from skein.sources.tables import Archive
 
 
@@ -96,3 +99,137 @@ def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_threads_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_threads_per_author(_items(spark, data_dir)[1])
+
+
+# --- reference SQL (DuckDB) stating the results of the jobs above ---------
+
+
+TERM_FREQUENCY_SQL = f"""
+WITH {LIVE_ITEMS_CTE}, {TOKENS_CTE},
+terms AS (SELECT DISTINCT lower(trim(term)) AS term FROM watch_terms)
+SELECT month, t.term, count(*)::BIGINT AS occurrences, count(DISTINCT id)::BIGINT AS items
+FROM toks JOIN terms t ON toks.token = t.term
+GROUP BY month, t.term
+"""
+
+LANGUAGE_POPULARITY_SQL = f"""
+WITH {LIVE_ITEMS_CTE}, {TOKENS_CTE}, {ALIAS_MENTIONS_CTE},
+per AS (SELECT month, language, count(*) AS mentions FROM mentions GROUP BY 1, 2)
+SELECT month, language, mentions::BIGINT AS mentions,
+       mentions / sum(mentions) OVER (PARTITION BY month) AS share,
+       dense_rank() OVER (PARTITION BY month ORDER BY mentions DESC)::INTEGER AS rank
+FROM per
+"""
+
+LANGUAGE_TREND_SQL = f"""
+WITH {LIVE_ITEMS_CTE}, {TOKENS_CTE}, {ALIAS_MENTIONS_CTE},
+per AS (SELECT month, language, count(*) AS mentions FROM mentions GROUP BY 1, 2),
+shares AS (SELECT month, language, mentions / sum(mentions) OVER (PARTITION BY month) AS share FROM per),
+months AS (SELECT DISTINCT month FROM shares),
+langs AS (SELECT DISTINCT language FROM shares),
+filled AS (
+  SELECT l.language, coalesce(s.share, 0) AS share,
+         (year(m.month) - 2023) * 12 + month(m.month) - 1 AS x
+  FROM langs l CROSS JOIN months m
+  LEFT JOIN shares s ON s.language = l.language AND s.month = m.month
+)
+SELECT language, count(*)::BIGINT AS months, regr_slope(share, x) AS slope FROM filled GROUP BY language
+"""
+
+LANGUAGE_COOCCURRENCE_SQL = f"""
+WITH {LIVE_ITEMS_CTE}, {TOKENS_CTE}, {ALIAS_MENTIONS_CTE}
+SELECT a.language AS language_a, b.language AS language_b, count(*)::BIGINT AS items
+FROM mentions a JOIN mentions b ON a.id = b.id AND a.language < b.language
+GROUP BY 1, 2
+"""
+
+POPULAR_CATEGORIES_SQL = f"""
+WITH {LIVE_ITEMS_CTE},
+top AS (SELECT * FROM live WHERE type IN ('story', 'job', 'poll') AND score IS NOT NULL
+        ORDER BY score DESC, id LIMIT 1000)
+SELECT {CATEGORY_SQL} AS category, count(*)::BIGINT AS posts, sum(score)::BIGINT AS total_score
+FROM top GROUP BY 1
+"""
+
+CATEGORY_SHARE_BY_MONTH_SQL = f"""
+WITH {LIVE_ITEMS_CTE},
+per AS (SELECT month, {CATEGORY_SQL} AS category, count(*) AS posts FROM live
+        WHERE type IN ('story', 'job', 'poll') GROUP BY 1, 2)
+SELECT month, category, posts::BIGINT AS posts, posts / sum(posts) OVER (PARTITION BY month) AS share FROM per
+"""
+
+TOP_STORIES_PER_MONTH_SQL = f"""
+WITH {LIVE_ITEMS_CTE},
+r AS (SELECT month, id, score, title,
+             row_number() OVER (PARTITION BY month ORDER BY score DESC, id) AS rank
+      FROM live WHERE type = 'story' AND score IS NOT NULL)
+SELECT month, rank::INTEGER AS rank, id, score, title FROM r WHERE rank <= 10
+"""
+
+TOP_DOMAINS_SQL = f"""
+WITH {LIVE_ITEMS_CTE},
+s AS (SELECT regexp_replace(regexp_replace(lower(regexp_extract(url, '^(?i)https?://([^/?#]*)', 1)),
+             ':[0-9]*$', ''), '^www\\.', '') AS host, score
+      FROM live WHERE type = 'story' AND regexp_matches(url, '^(?i)https?://'))
+SELECT host, count(*)::BIGINT AS stories, sum(score)::BIGINT AS total_score FROM s
+GROUP BY host ORDER BY stories DESC, host LIMIT 100
+"""
+
+TOP_USERS_SQL = f"""
+WITH {LIVE_ITEMS_CTE},
+t AS (SELECT "by", sum(score)::BIGINT AS total_score FROM live
+      WHERE "by" IS NOT NULL AND score IS NOT NULL GROUP BY 1)
+SELECT "by", total_score, row_number() OVER (ORDER BY total_score DESC, "by")::INTEGER AS rank
+FROM t ORDER BY total_score DESC, "by" LIMIT 100
+"""
+
+AUTHOR_MONTHLY_ACTIVITY_SQL = f"""
+WITH {LIVE_ITEMS_CTE}
+SELECT "by", month, count(*)::BIGINT AS items,
+       count(*) FILTER (WHERE type = 'story')::BIGINT AS stories,
+       count(*) FILTER (WHERE type = 'comment')::BIGINT AS comments,
+       coalesce(sum(score), 0)::BIGINT AS total_score
+FROM live WHERE "by" IS NOT NULL GROUP BY 1, 2
+"""
+
+NEW_AUTHORS_PER_MONTH_SQL = f"""
+WITH {LIVE_ITEMS_CTE},
+active AS (SELECT DISTINCT "by", month FROM live WHERE "by" IS NOT NULL),
+firsts AS (SELECT "by", min(month) AS first FROM active GROUP BY 1)
+SELECT month, count(*) FILTER (WHERE month = first)::BIGINT AS new_authors,
+       count(*)::BIGINT AS active_authors
+FROM active JOIN firsts USING ("by") GROUP BY month
+HAVING count(*) FILTER (WHERE month = first) > 0
+"""
+
+WEEKLY_RHYTHM_SQL = f"""
+WITH {LIVE_ITEMS_CTE}
+SELECT type, CAST(((floor("time" / 86400) + 3) % 7 + 7) % 7 + 1 AS INTEGER) AS weekday,
+       CAST(floor(((("time" % 86400) + 86400) % 86400) / 3600) AS INTEGER) AS hour,
+       count(*)::BIGINT AS items
+FROM live GROUP BY 1, 2, 3
+"""
+
+POSTS_BY_TYPE_MONTH_SQL = """
+WITH one AS (
+  SELECT * FROM (SELECT id, type, "time", row_number() OVER (PARTITION BY id ORDER BY "time" NULLS LAST,
+                 type NULLS LAST) AS rn FROM posts WHERE "time" IS NOT NULL) WHERE rn = 1
+),
+flags AS (SELECT id, bool_or(coalesce(deleted, false)) AS d, bool_or(coalesce(dead, false)) AS x
+          FROM posts GROUP BY id)
+SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor("time" / 86400) AS INTEGER)) AS DATE) AS month,
+       type, count(*)::BIGINT AS items, count(*) FILTER (WHERE d)::BIGINT AS deleted,
+       count(*) FILTER (WHERE x)::BIGINT AS dead
+FROM one JOIN flags USING (id) GROUP BY 1, 2
+"""
+
+APPROX_ACTIVE_AUTHORS_SQL = f"""
+WITH {LIVE_ITEMS_CTE}
+SELECT month, count(DISTINCT "by")::BIGINT AS active_authors FROM live GROUP BY month
+"""
+
+APPROX_TOP_TOKENS_SQL = f"""
+WITH {LIVE_ITEMS_CTE},
+d AS (SELECT DISTINCT id, unnest({ITEM_TOKENS_SQL}) AS token FROM live)
+SELECT token, count(*)::BIGINT AS items FROM d GROUP BY token ORDER BY items DESC, token LIMIT 100
+"""

@@ -15,6 +15,7 @@ from skein.functions.kids import decode_kids as decode_kids_expr
 from skein.functions.kids import encode_kids as encode_kids_expr
 from skein.operators import audit, canonical, responses, store
 from skein.operators.audit import campaign_range
+from skein.plans.sql_fragments import PARSED_CTE, POST_COLUMNS_SQL
 from skein.schema import POSTS_COLUMNS
 from skein.session import work_path
 from skein.sources.tables import Archive
@@ -244,3 +245,162 @@ def items_after(spark: SparkSession, data_dir: str, cursor: int = 0, n: int = 50
     taken = (posts.select("id").filter(F.col("id") > cursor).distinct()
              .orderBy("id").limit(n))
     return posts.filter(F.col("id") > cursor).join(taken, "id", "left_semi").select(*POSTS_COLUMNS)
+
+
+# --- reference SQL (DuckDB) stating the results of the jobs above ---------
+
+LOAD_POSTS_SQL = f"SELECT {POST_COLUMNS_SQL} FROM posts"
+
+NEXT_ID_SQL = "SELECT coalesce(max(id) + 1, 1)::BIGINT AS next_id FROM posts"
+
+POSTS_IN_RANGE_SQL = f"""
+SELECT {POST_COLUMNS_SQL} FROM posts
+WHERE id BETWEEN (SELECT min(id) FROM posts) AND (SELECT min(id) FROM posts) + 9999
+"""
+
+LOOKUP_POSTS_SQL = f"SELECT {POST_COLUMNS_SQL} FROM posts WHERE id % 97 = 0 AND kids IS NOT NULL"
+
+WITH_DEFAULTS_SQL = """
+SELECT id, coalesce(type, 'unknown') AS type, "by", "time", "text", url, title, score, descendants,
+       parent, kids, coalesce(deleted, false) AS deleted, coalesce(dead, false) AS dead
+FROM posts
+"""
+
+ENCODE_KIDS_SQL = """
+SELECT id, CASE WHEN len(kids) > 0 THEN '[' || array_to_string(kids, ',') || ']' END AS kids_json FROM posts
+"""
+
+POSTS_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, (SELECT count(*) FROM posts)::BIGINT AS rows,
+       (SELECT count(*) FROM posts WHERE "{c}" IS NULL)::BIGINT AS nulls,
+       (SELECT count(DISTINCT id) FROM posts)::BIGINT AS distinct_ids,
+       (SELECT count(*) FROM (SELECT id FROM posts GROUP BY id HAVING count(*) > 1))::BIGINT AS repeated_ids"""
+    for c in POSTS_COLUMNS)
+
+STORED_VERSIONS_SQL = """
+WITH c AS (SELECT id, count(*) AS copies, min(score) AS min_score, max(score) AS max_score
+           FROM posts GROUP BY id HAVING count(*) > 1),
+v AS (SELECT id, count(*) AS versions FROM (SELECT DISTINCT * FROM posts) GROUP BY id)
+SELECT id, copies::BIGINT AS copies, versions::BIGINT AS versions, min_score, max_score FROM c JOIN v USING (id)
+"""
+
+PARSE_RESPONSES_SQL = f"""
+WITH {PARSED_CTE}
+SELECT log_id, started_at, finished_at, {POST_COLUMNS_SQL}, reason IS NULL AS clean FROM parsed
+"""
+
+VALID_RESPONSES_SQL = f"""
+WITH {PARSED_CTE}
+SELECT {POST_COLUMNS_SQL}, started_at, finished_at FROM valid
+"""
+
+QUARANTINE_RESPONSES_SQL = f"""
+WITH {PARSED_CTE}
+SELECT log_id AS id, started_at, body, reason FROM parsed WHERE reason IS NOT NULL
+"""
+
+FIRST_PER_ID_SQL = f"""
+WITH {PARSED_CTE}
+SELECT {POST_COLUMNS_SQL}, finished_at FROM first_valid
+"""
+
+NEW_POSTS_SQL = f"""
+WITH {PARSED_CTE}
+SELECT {POST_COLUMNS_SQL}, started_at, finished_at FROM valid WHERE id NOT IN (SELECT id FROM posts)
+"""
+
+INSERT_NEW_POSTS_SQL = f"""
+WITH {PARSED_CTE}
+SELECT {POST_COLUMNS_SQL} FROM first_valid WHERE id NOT IN (SELECT id FROM posts)
+"""
+
+FULL_DOWNLOAD_SQL = f"""
+WITH {PARSED_CTE}
+SELECT {POST_COLUMNS_SQL} FROM posts
+UNION ALL
+SELECT {POST_COLUMNS_SQL} FROM first_valid WHERE id NOT IN (SELECT id FROM posts)
+"""
+
+APPEND_POSTS_SQL = f"""
+WITH {PARSED_CTE}
+SELECT {POST_COLUMNS_SQL} FROM posts
+UNION ALL
+SELECT {POST_COLUMNS_SQL} FROM valid
+"""
+
+REBUILD_POSTS_SQL = f"""
+WITH {PARSED_CTE}
+SELECT {POST_COLUMNS_SQL} FROM first_valid
+"""
+
+RESUME_FROM_TAIL_SQL = f"""
+WITH {PARSED_CTE}
+SELECT {POST_COLUMNS_SQL} FROM first_valid
+WHERE id >= (SELECT coalesce(max(id) + 1, 1) FROM posts)
+"""
+
+INCREMENTAL_CRAWL_SQL = f"""
+WITH {PARSED_CTE}
+SELECT {POST_COLUMNS_SQL} FROM first_valid
+WHERE id > (SELECT min(id) - 1 FROM fetch_log)
+ORDER BY id LIMIT 500
+"""
+
+ITEMS_AFTER_SQL = f"""
+SELECT {POST_COLUMNS_SQL} FROM posts
+WHERE id IN (SELECT DISTINCT id FROM posts WHERE id > 0 ORDER BY id LIMIT 500)
+"""
+
+DEDUPE_POSTS_SQL = f"""
+SELECT {POST_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC NULLS LAST, len(kids) DESC NULLS LAST,
+         descendants DESC NULLS LAST, "text" NULLS LAST, title NULLS LAST, "by" NULLS LAST,
+         "time" NULLS LAST) AS rn
+  FROM posts) WHERE rn = 1
+"""
+
+_LEGACY_KIDS_OK = ("json_valid(kids) AND json_type(kids) = 'ARRAY' AND json_array_length(kids) > 0 "
+                   "AND list_bool_and(list_transform(CAST(CAST(kids AS JSON) AS JSON[]), "
+                   "lambda x: json_type(x) IN ('BIGINT', 'UBIGINT')))")
+
+DECODE_KIDS_SQL = f"""
+SELECT id, CASE WHEN {_LEGACY_KIDS_OK} THEN CAST(CAST(kids AS JSON) AS BIGINT[]) END AS kids
+FROM (SELECT id, CASE WHEN json_valid(kids) THEN kids END AS kids FROM legacy_posts)
+"""
+
+MIGRATE_LEGACY_POSTS_SQL = f"""
+WITH conv AS (
+  SELECT id, type, "by", "time", "text", url, title, score, descendants, parent,
+         CASE WHEN {_LEGACY_KIDS_OK} THEN CAST(CAST(kids AS JSON) AS BIGINT[]) END AS kids,
+         CASE WHEN deleted THEN true END AS deleted, CASE WHEN dead THEN true END AS dead,
+         raw_kids
+  FROM (SELECT * REPLACE (CASE WHEN json_valid(kids) THEN kids END AS kids), kids AS raw_kids
+        FROM legacy_posts)
+),
+one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC NULLS LAST,
+                 length(raw_kids) DESC NULLS LAST, "text" NULLS LAST, title NULLS LAST, "by" NULLS LAST,
+                 "time" NULLS LAST) AS rn FROM conv) WHERE rn = 1
+)
+SELECT {POST_COLUMNS_SQL} FROM posts
+UNION ALL
+SELECT {POST_COLUMNS_SQL} FROM one WHERE id NOT IN (SELECT id FROM posts)
+"""
+
+REFETCH_DRIFT_SQL = f"""
+WITH {PARSED_CTE},
+ordered AS (
+  SELECT id, score, descendants, CASE WHEN kids IS NOT NULL THEN len(kids) END AS n_kids, deleted, started_at,
+         row_number() OVER (PARTITION BY id ORDER BY finished_at NULLS LAST, started_at NULLS LAST, body NULLS LAST) AS f,
+         row_number() OVER (PARTITION BY id ORDER BY finished_at DESC NULLS LAST, started_at DESC NULLS LAST,
+                            body DESC NULLS LAST) AS l
+  FROM valid
+),
+ids AS (SELECT id FROM valid GROUP BY id HAVING count(DISTINCT started_at) >= 2)
+SELECT a.id, (b.score - a.score)::INTEGER AS score_change,
+       (b.descendants - a.descendants)::INTEGER AS descendants_change,
+       (b.n_kids - a.n_kids)::INTEGER AS kids_change,
+       NOT coalesce(a.deleted, false) AND coalesce(b.deleted, false) AS became_deleted
+FROM ordered a JOIN ordered b ON a.id = b.id AND a.f = 1 AND b.l = 1
+WHERE a.id IN (SELECT id FROM ids)
+"""

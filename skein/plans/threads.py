@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skein.operators import threads
+from skein.plans.sql_fragments import POST_COLUMNS_SQL
 from skein.sources.tables import Archive
 
 
@@ -77,3 +78,105 @@ def busiest_threads(spark: SparkSession, data_dir: str, k: int = 100) -> DataFra
 
 def first_reply_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.first_reply_delay(Archive(spark, data_dir).posts())
+
+
+# --- reference SQL (DuckDB) stating the results of the jobs above ---------
+
+DEFAULT_ITEM_SQL = "(SELECT min(id) FROM posts WHERE len(kids) >= 3)"
+DEFAULT_STORY_SQL = "(SELECT min(id) FROM posts WHERE type = 'story' AND len(kids) >= 3)"
+
+CHILDREN_QUERY_SQL = f"""
+SELECT {POST_COLUMNS_SQL} FROM posts
+WHERE id IN (SELECT unnest(kids) FROM posts WHERE id = {DEFAULT_ITEM_SQL} AND kids IS NOT NULL)
+"""
+
+CHILDREN_BY_PARENT_SQL = f"SELECT {POST_COLUMNS_SQL} FROM posts WHERE parent = {DEFAULT_ITEM_SQL}"
+
+KID_EDGES_SQL = """
+SELECT id AS parent_id, CAST(generate_subscripts(kids, 1) - 1 AS INTEGER) AS position, unnest(kids) AS kid_id
+FROM posts WHERE kids IS NOT NULL
+"""
+
+KIDS_COVERAGE_SQL = """
+WITH e AS (SELECT DISTINCT id, unnest(kids) AS kid FROM posts WHERE len(kids) > 0),
+s AS (SELECT DISTINCT id AS kid FROM posts)
+SELECT e.id, count(*)::BIGINT AS listed, count(s.kid)::BIGINT AS stored,
+       (count(*) - count(s.kid))::BIGINT AS missing
+FROM e LEFT JOIN s USING (kid) GROUP BY e.id
+"""
+
+REPLY_LINK_MISMATCH_SQL = """
+WITH a AS (SELECT DISTINCT id AS parent_id, unnest(kids) AS child_id FROM posts),
+b AS (SELECT DISTINCT parent AS parent_id, id AS child_id FROM posts WHERE parent IS NOT NULL),
+s AS (SELECT DISTINCT id FROM posts),
+one AS (
+  SELECT parent_id, child_id, 'kids_only' AS side FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+  UNION ALL
+  SELECT parent_id, child_id, 'parent_only' AS side FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+)
+SELECT * FROM one WHERE parent_id IN (SELECT id FROM s) AND child_id IN (SELECT id FROM s)
+"""
+
+DANGLING_PARENTS_SQL = """
+SELECT DISTINCT id, parent FROM posts
+WHERE parent IS NOT NULL AND parent NOT IN (SELECT id FROM posts)
+"""
+
+FIRST_REPLY_DELAY_SQL = """
+WITH st AS (SELECT DISTINCT id FROM posts WHERE type = 'story' AND "time" IS NOT NULL),
+t0 AS (SELECT id, min("time") AS t0 FROM posts WHERE "time" IS NOT NULL GROUP BY id),
+r AS (SELECT parent AS id, min("time") AS t1, count(DISTINCT id) AS replies FROM posts
+      WHERE parent IS NOT NULL AND "time" IS NOT NULL GROUP BY parent)
+SELECT id, (t1 - t0)::BIGINT AS first_reply_seconds, replies::BIGINT AS replies
+FROM st JOIN t0 USING (id) JOIN r USING (id)
+"""
+
+THREAD_ROOTS_SQL = """
+WITH RECURSIVE nodes AS (SELECT id, min(parent) AS parent FROM posts GROUP BY id),
+links AS (
+  SELECT n.id, CASE WHEN n.parent IN (SELECT id FROM nodes) THEN n.parent END AS parent FROM nodes n
+),
+walk(id, cur, depth) AS (
+  SELECT id, id, 0 FROM links
+  UNION ALL
+  SELECT w.id, l.parent, w.depth + 1 FROM walk w JOIN links l ON l.id = w.cur
+  WHERE l.parent IS NOT NULL AND w.depth < 300
+),
+ends AS (SELECT w.id, w.cur AS root_id, w.depth FROM walk w JOIN links l ON l.id = w.cur WHERE l.parent IS NULL)
+SELECT l.id, e.root_id, CAST(e.depth AS INTEGER) AS depth FROM links l LEFT JOIN ends e USING (id)
+"""
+
+THREAD_DEPTH_HISTOGRAM_SQL = f"""
+WITH r AS ({THREAD_ROOTS_SQL})
+SELECT depth, count(*)::BIGINT AS items FROM r WHERE depth IS NOT NULL GROUP BY depth
+"""
+
+THREAD_SIZES_SQL = f"""
+WITH r AS ({THREAD_ROOTS_SQL}),
+per AS (SELECT id, bool_or(type = 'pollopt') AS is_opt, bool_or(type IN ('story', 'poll')) AS is_head,
+               max(descendants) AS reported FROM posts GROUP BY id),
+c AS (SELECT r.root_id AS id, count(*) AS computed FROM r JOIN per USING (id)
+      WHERE r.root_id IS NOT NULL AND r.id <> r.root_id AND NOT coalesce(per.is_opt, false) GROUP BY r.root_id)
+SELECT p.id, coalesce(c.computed, 0)::BIGINT AS computed, p.reported,
+       (p.reported - coalesce(c.computed, 0))::BIGINT AS gap
+FROM per p LEFT JOIN c USING (id) WHERE p.is_head
+"""
+
+BUSIEST_THREADS_SQL = f"""
+WITH r AS ({THREAD_ROOTS_SQL}),
+st AS (SELECT id, min(title) AS title FROM posts GROUP BY id HAVING bool_or(type = 'story')),
+c AS (SELECT root_id AS id, count(*) AS replies FROM r WHERE root_id IS NOT NULL AND id <> root_id GROUP BY 1),
+top AS (SELECT st.id, coalesce(c.replies, 0)::BIGINT AS replies, st.title FROM st LEFT JOIN c USING (id)
+        ORDER BY replies DESC, id LIMIT 100)
+SELECT id, replies, title, row_number() OVER (ORDER BY replies DESC, id)::INTEGER AS rank FROM top
+"""
+
+THREAD_OF_SQL = f"""
+WITH RECURSIVE edges AS (SELECT DISTINCT parent, id FROM posts WHERE parent IS NOT NULL),
+walk(id, depth) AS (
+  SELECT id, 1 FROM edges WHERE parent = {DEFAULT_STORY_SQL}
+  UNION
+  SELECT e.id, w.depth + 1 FROM walk w JOIN edges e ON e.parent = w.id WHERE w.depth < 300
+)
+SELECT id, CAST(min(depth) AS INTEGER) AS depth FROM walk WHERE id <> {DEFAULT_STORY_SQL} GROUP BY id
+"""
