@@ -11,7 +11,7 @@ JVM and distinguish ``"5"`` from ``5`` and ``3000000000`` from an int.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from skein.schema import BODY_KEY_KINDS, POSTS_COLUMNS, POSTS_SCHEMA
 
@@ -20,12 +20,16 @@ NO_ID = "no_id"
 BAD_VALUE = "bad_value"
 
 
-def _field(v: Column, key: str) -> tuple[Column, Column]:
-    """(value, bad) for one key: the typed value or NULL, and whether the key
-    is present with a wrong type or out of range."""
+def _key_type(v: Column, key: str) -> Column:
+    """JSON type name of a top-level key: NULL when missing, VOID for null."""
+    return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
+
+
+def _field(v: Column, key: str, raw_type: Column) -> tuple[Column, Column]:
+    """(value, bad) for one key given its JSON type: the typed value or NULL,
+    and whether the key is present with a wrong type or out of range."""
     path = f"$.{key}"
     kind = BODY_KEY_KINDS[key]
-    raw_type = F.schema_of_variant(F.variant_get(v, path, "variant"))
     present = raw_type.isNotNull() & (raw_type != "VOID")
     if kind == "integer":
         ok = raw_type == "BIGINT"
@@ -48,29 +52,44 @@ def _field(v: Column, key: str) -> tuple[Column, Column]:
     return F.when(present & ok, value), bad
 
 
-def parse_body(body: Column) -> Column:
-    """Struct of the 13 item columns plus ``clean`` and ``reason``.
+def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
+    """``df`` plus the 13 item columns decoded from ``body``, ``clean`` and
+    ``reason``.
 
     ``reason`` is NULL for a clean body, else ``not_json`` (not one complete
     JSON object, NULL and the text ``null`` included), ``no_id`` (no integer
     id) or ``bad_value`` (a known key with the wrong type or out of range).
     A body that is not an object gives NULL in all 13 columns.
+
+    The work is staged so that each row's JSON is parsed once and each key's
+    type looked up once: parse to a VARIANT column, derive the key types as
+    columns, then build values and flags from those columns.  All of it stays
+    in the JVM.
     """
-    v = F.try_parse_json(body)
-    top = F.schema_of_variant(v)
-    is_object = (F.coalesce(top.startswith("OBJECT<"), F.lit(False))
-                 & F.rtrim(body).endswith("}"))
+    keep = df.columns
+    parsed = df.withColumn("_v", F.try_parse_json(F.col(body)))
+    typed = parsed.select(
+        *keep, "_v",
+        (F.coalesce(F.schema_of_variant("_v").startswith("OBJECT<"), F.lit(False))
+         & F.rtrim(F.col(body)).endswith("}")).alias("_obj"),
+        *[_key_type(F.col("_v"), k).alias(f"_t_{k}") for k in POSTS_COLUMNS],
+    )
+    v, is_object = F.col("_v"), F.col("_obj")
     values, bads = {}, []
     for key in POSTS_COLUMNS:
-        value, bad = _field(v, key)
-        values[key] = F.when(is_object, value).cast(POSTS_SCHEMA[key].dataType)
+        value, bad = _field(v, key, F.col(f"_t_{key}"))
+        values[key] = F.when(is_object, value).cast(POSTS_SCHEMA[key].dataType).alias(key)
         bads.append(F.coalesce(bad, F.lit(False)))
-    id_ok = values["id"].isNotNull()
     any_bad = bads[0]
     for b in bads[1:]:
         any_bad = any_bad | b
+    id_ok = (F.col("_t_id") == "BIGINT") & F.try_variant_get(v, "$.id", "bigint").isNotNull()
     reason = (F.when(~is_object, F.lit(NOT_JSON))
               .when(~id_ok, F.lit(NO_ID))
               .when(any_bad, F.lit(BAD_VALUE)))
-    fields = [values[k].alias(k) for k in POSTS_COLUMNS]
-    return F.struct(*fields, reason.isNull().alias("clean"), reason.alias("reason"))
+    # One struct per row, unpacked by a generator: filters on the decoded
+    # columns then stay above it instead of being rewritten into the decode
+    # expressions, which keeps planning time flat.
+    decoded = F.struct(*keep, *values.values(), reason.alias("reason"))
+    out = typed.select(F.inline(F.array(decoded)))
+    return out.withColumn("clean", F.col("reason").isNull())

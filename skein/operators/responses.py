@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from skein.functions.body import parse_body
+from skein.functions.body import decode_bodies
 from skein.operators.common import first_by_order
 from skein.schema import POSTS_COLUMNS
 
@@ -39,12 +39,9 @@ def last_attempt_order():
 def parsed_responses(log: DataFrame) -> DataFrame:
     """Every ``ok`` log row with its body decoded: ``log_id``, ``started_at``,
     ``finished_at``, ``body``, the 13 item columns, ``clean`` and ``reason``."""
-    ok = log.filter(F.col("status") == OK)
-    parsed = ok.select(
-        F.col("id").alias("log_id"), "started_at", "finished_at", "body",
-        parse_body(F.col("body")).alias("_item"),
-    )
-    return parsed.select("log_id", "started_at", "finished_at", "body", "_item.*")
+    ok = log.filter(F.col("status") == OK).select(
+        F.col("id").alias("log_id"), "started_at", "finished_at", "body")
+    return decode_bodies(ok)
 
 
 def parse_responses(log: DataFrame) -> DataFrame:
