@@ -37,12 +37,15 @@ CHUNK_SIZE = 1000
 def log_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The fetch log as a stream, with its fixed schema.
 
-    ``path`` is read as a glob prefix, so it may name one Parquet file or a
-    folder that the downloader keeps adding files to."""
+    ``path`` is a glob such as ``logs/*`` (every file or table the downloader
+    has added to a folder), or a table path, which is read as the glob
+    ``<path>*`` so that it matches a single Parquet file as well."""
     reader = spark.readStream.schema(FETCH_LOG_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path.rstrip("/") + "*")
+    if not any(ch in path for ch in "*?[{"):
+        path = path.rstrip("/") + "*"
+    return reader.parquet(path)
 
 
 def run_to_end(stream: DataFrame, checkpoint: str,
