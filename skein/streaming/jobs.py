@@ -25,6 +25,7 @@ from skein.operators import store as store_ops
 from skein.operators.analytics import tracked_terms
 from skein.operators.common import broadcast_if_small, flag_true
 from skein.operators.responses import ABSENT, ERROR, OK, first_attempt_order, valid_attempts
+from skein.plans.sql_fragments import PARSED_CTE, tokens_sql
 from skein.schema import FETCH_LOG_SCHEMA, POSTS_COLUMNS
 from skein.session import work_path
 from skein.sources.tables import Archive
@@ -116,18 +117,19 @@ def _live(rows: DataFrame) -> DataFrame:
 
 
 def item_stream(spark: SparkSession, data_dir: str, cursor: int = 0,
-                work: str | None = None) -> DataFrame:
+                work: str | None = None, max_files: int | None = None) -> DataFrame:
     """Items past ``cursor``, one per id from its first valid attempt, read from
     the log as a resumable stream; ids without a valid attempt are passed over
     while the offset still advances past them."""
     archive = Archive(spark, data_dir)
     job = FirstAttemptJob(spark, work or work_path(spark, "item-stream"),
                           row_filter=lambda rows: rows.filter(F.col("id") > cursor))
-    job.run(archive.path("fetch_log"))
+    job.run(archive.path("fetch_log"), max_files)
     return job.items()
 
 
-def ingest_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def ingest_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                  max_files: int | None = None) -> DataFrame:
     """Insert each new id's first valid attempt into the stored table as the
     log streams in; a restarted stream adds no id twice.  Each batch's rows go
     to the table folder ``batch=<id>``; the ids already stored are the base
@@ -148,7 +150,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, work: str | None = None) -
         rows = store_ops.rows_to_insert(stored_before(batch_id), batch)
         rows.write.mode("overwrite").parquet(batch_folder(table_root, batch_id))
 
-    run_to_end(log_stream(spark, archive.path("fetch_log")), f"{work}/checkpoint", handle)
+    run_to_end(log_stream(spark, archive.path("fetch_log"), max_files), f"{work}/checkpoint", handle)
     return stored_before(1 << 62)
 
 
@@ -162,7 +164,8 @@ def _term_delta(terms: DataFrame):
     return delta
 
 
-def term_counts_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def term_counts_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
     """Monthly items per tracked term, kept current as attempts arrive."""
     archive = Archive(spark, data_dir)
     work = work or work_path(spark, "term-counts")
@@ -170,12 +173,13 @@ def term_counts_stream(spark: SparkSession, data_dir: str, work: str | None = No
     counts = SnapshotTable(spark, f"{work}/counts", ["month", "term"], ["items"])
     delta = _term_delta(terms)
     job = FirstAttemptJob(spark, work, lambda b, add, ret: counts.apply(b, delta(add, ret)))
-    job.run(archive.path("fetch_log"))
+    job.run(archive.path("fetch_log"), max_files)
     return counts.result("month date, term string, items long").select(
         "month", "term", F.col("items").cast("long"))
 
 
-def author_score_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def author_score_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     """Items and cumulative score per author as items are ingested."""
     archive = Archive(spark, data_dir)
     work = work or work_path(spark, "author-score")
@@ -188,13 +192,14 @@ def author_score_stream(spark: SparkSession, data_dir: str, work: str | None = N
                                        F.sum(F.col("_sign") * F.col("score")).alias("total_score"))
         totals.apply(batch_id, delta)
 
-    FirstAttemptJob(spark, work, on_change).run(archive.path("fetch_log"))
+    FirstAttemptJob(spark, work, on_change).run(archive.path("fetch_log"), max_files)
     out = totals.result("by string, items long, total_score long")
     return out.filter(F.col("items") > 0).select("by", F.col("items").cast("long"),
                                                   F.col("total_score").cast("long"))
 
 
-def ingest_rate_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def ingest_rate_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
     """New items per UTC hour of their first valid attempt's finish, late
     rows counted in their own hour."""
     archive = Archive(spark, data_dir)
@@ -206,11 +211,12 @@ def ingest_rate_stream(spark: SparkSession, data_dir: str, work: str | None = No
         hours.apply(batch_id, rows.groupBy(hour_start(F.col("finished_at")).alias("hour"))
                     .agg(F.sum("_sign").alias("items")))
 
-    FirstAttemptJob(spark, work, on_change).run(archive.path("fetch_log"))
+    FirstAttemptJob(spark, work, on_change).run(archive.path("fetch_log"), max_files)
     return hours.result("hour timestamp, items long").select("hour", F.col("items").cast("long"))
 
 
-def error_burst_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def error_burst_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
     """Per worker and 10-minute window of request start: attempts, errors and
     whether most requests failed.  Late rows update their own window."""
     archive = Archive(spark, data_dir)
@@ -223,7 +229,7 @@ def error_burst_stream(spark: SparkSession, data_dir: str, work: str | None = No
                  .agg(F.count("*").alias("attempts"), F.count_if(F.col("status") == ERROR).alias("errors")))
         windows.apply(batch_id, delta)
 
-    run_to_end(log_stream(spark, archive.path("fetch_log")), f"{work}/checkpoint", handle)
+    run_to_end(log_stream(spark, archive.path("fetch_log"), max_files), f"{work}/checkpoint", handle)
     out = windows.result("worker_id int, window_start timestamp, attempts long, errors long")
     return out.select("worker_id", "window_start", F.col("attempts").cast("long"),
                       F.col("errors").cast("long"),
@@ -234,7 +240,8 @@ def _settled_better() -> Column:
     return F.col("settled") & ~F.col("prev_settled")
 
 
-def settled_chunks_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def settled_chunks_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Per chunk of 1,000 ids: attempted, settled and error-only ids, kept
     current as attempts arrive.  Per-id state records whether an id was seen
     and settled; each batch adds only the ids that are new or newly settled."""
@@ -254,8 +261,58 @@ def settled_chunks_stream(spark: SparkSession, data_dir: str, work: str | None =
             F.sum("attempted").alias("attempted"), F.sum("settled").alias("settled"))
         chunks.apply(batch_id, delta)
 
-    run_to_end(log_stream(spark, archive.path("fetch_log")), f"{work}/checkpoint", handle)
+    run_to_end(log_stream(spark, archive.path("fetch_log"), max_files), f"{work}/checkpoint", handle)
     out = chunks.result("chunk long, attempted long, settled long")
     return out.select(F.col("chunk").cast("long"), F.col("attempted").cast("long"),
                       F.col("settled").cast("long"),
                       (F.col("attempted") - F.col("settled")).cast("long").alias("errors_only"))
+
+
+# --- reference SQL (DuckDB) stating the drained results of the jobs above ---
+
+_FIRST_LIVE = """
+first_live AS (SELECT * FROM first_valid
+               WHERE NOT coalesce(deleted, false) AND NOT coalesce(dead, false))"""
+
+TERM_COUNTS_STREAM_SQL = f"""
+WITH {PARSED_CTE}, {_FIRST_LIVE},
+toks AS (
+  SELECT DISTINCT id, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor("time" / 86400) AS INTEGER)) AS DATE)
+         AS month, unnest(list_concat({tokens_sql('title')}, {tokens_sql('text')})) AS term
+  FROM first_live WHERE "time" IS NOT NULL
+),
+terms AS (SELECT DISTINCT lower(trim(term)) AS term FROM watch_terms)
+SELECT month, term, count(*)::BIGINT AS items FROM toks JOIN terms USING (term) GROUP BY 1, 2
+"""
+
+AUTHOR_SCORE_STREAM_SQL = f"""
+WITH {PARSED_CTE}, {_FIRST_LIVE}
+SELECT "by", count(*)::BIGINT AS items, sum(score)::BIGINT AS total_score FROM first_live
+WHERE "by" IS NOT NULL AND score IS NOT NULL GROUP BY 1
+"""
+
+INGEST_RATE_STREAM_SQL = f"""
+WITH {PARSED_CTE}
+SELECT make_timestamp(epoch_us(finished_at) - epoch_us(finished_at) % 3600000000) AS hour,
+       count(*)::BIGINT AS items
+FROM first_valid WHERE finished_at IS NOT NULL GROUP BY 1
+"""
+
+ERROR_BURST_STREAM_SQL = """
+WITH w AS (
+  SELECT worker_id, make_timestamp(epoch_us(started_at) - epoch_us(started_at) % 600000000) AS window_start,
+         count(*) AS attempts, count(*) FILTER (WHERE status = 'error') AS errors
+  FROM fetch_log GROUP BY 1, 2
+)
+SELECT worker_id, window_start, attempts::BIGINT AS attempts, errors::BIGINT AS errors,
+       attempts >= 5 AND errors * 2 > attempts AS burst
+FROM w
+"""
+
+SETTLED_CHUNKS_STREAM_SQL = """
+WITH per AS (SELECT id, bool_or(status IN ('ok', 'absent')) AS settled FROM fetch_log GROUP BY id)
+SELECT ((id - 1) // 1000)::BIGINT AS chunk, count(*)::BIGINT AS attempted,
+       count(*) FILTER (WHERE settled)::BIGINT AS settled,
+       count(*) FILTER (WHERE NOT settled)::BIGINT AS errors_only
+FROM per GROUP BY 1
+"""
