@@ -14,13 +14,38 @@ from pyspark.sql import DataFrame, functions as F
 from skein.operators.common import first_by_order, flag_true
 
 
+# Columns whose presence marks a more complete copy of an item.
+COMPLETENESS_COLUMNS = ["type", "by", "time", "url", "parent", "descendants", "deleted", "dead"]
+
+
+def completeness() -> F.Column:
+    """Number of non-NULL columns among ``COMPLETENESS_COLUMNS``."""
+    total = F.lit(0)
+    for c in COMPLETENESS_COLUMNS:
+        total = total + F.col(c).isNotNull().cast("int")
+    return total
+
+
+def tie_breaks():
+    """Final keys making the choice between copies deterministic: the most
+    complete copy, then smallest author, time and type (NULLs last)."""
+    return [
+        completeness().desc(),
+        F.col("by").asc_nulls_last(),
+        F.col("time").asc_nulls_last(),
+        F.col("type").asc_nulls_last(),
+    ]
+
+
 def analysis_order():
-    """Highest score, most kids, then smallest title and text (NULLs last)."""
+    """Highest score, most kids, then smallest title and text (NULLs last),
+    then the tie breaks."""
     return [
         F.col("score").desc_nulls_last(),
         F.size("kids").desc_nulls_last(),
         F.col("title").asc_nulls_last(),
         F.col("text").asc_nulls_last(),
+        *tie_breaks(),
     ]
 
 
@@ -42,8 +67,7 @@ def newest_snapshot(posts: DataFrame) -> DataFrame:
         F.col("descendants").desc_nulls_last(),
         F.col("text").asc_nulls_last(),
         F.col("title").asc_nulls_last(),
-        F.col("by").asc_nulls_last(),
-        F.col("time").asc_nulls_last(),
+        *tie_breaks(),
     ]
     return first_by_order(posts, ["id"], order)
 

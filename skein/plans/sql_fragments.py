@@ -10,10 +10,16 @@ from __future__ import annotations
 # One live row per id: highest score, most kids, smallest title and text
 # (NULLs last), unless that row is deleted, dead or without a time; ``month``
 # is the first day of its UTC month.
-LIVE_ITEMS_CTE = """
+COMPLETENESS_SQL = " + ".join(
+    f'CAST("{c}" IS NOT NULL AS INTEGER)'
+    for c in ["type", "by", "time", "url", "parent", "descendants", "deleted", "dead"])
+
+TIE_BREAKS_SQL = f'{COMPLETENESS_SQL} DESC, "by" NULLS LAST, "time" NULLS LAST, type NULLS LAST'
+
+LIVE_ITEMS_CTE = f"""
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC NULLS LAST,
-         len(kids) DESC NULLS LAST, title ASC NULLS LAST, "text" ASC NULLS LAST) AS rn
+         len(kids) DESC NULLS LAST, title ASC NULLS LAST, "text" ASC NULLS LAST, {TIE_BREAKS_SQL}) AS rn
   FROM posts
 ),
 live AS (

@@ -15,7 +15,7 @@ from skein.functions.kids import decode_kids as decode_kids_expr
 from skein.functions.kids import encode_kids as encode_kids_expr
 from skein.operators import audit, canonical, responses, store
 from skein.operators.audit import campaign_range
-from skein.plans.sql_fragments import PARSED_CTE, POST_COLUMNS_SQL
+from skein.plans.sql_fragments import PARSED_CTE, POST_COLUMNS_SQL, TIE_BREAKS_SQL
 from skein.schema import POSTS_COLUMNS
 from skein.session import work_path
 from skein.sources.tables import Archive
@@ -354,8 +354,7 @@ WHERE id IN (SELECT DISTINCT id FROM posts WHERE id > 0 ORDER BY id LIMIT 500)
 DEDUPE_POSTS_SQL = f"""
 SELECT {POST_COLUMNS_SQL} FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC NULLS LAST, len(kids) DESC NULLS LAST,
-         descendants DESC NULLS LAST, "text" NULLS LAST, title NULLS LAST, "by" NULLS LAST,
-         "time" NULLS LAST) AS rn
+         descendants DESC NULLS LAST, "text" NULLS LAST, title NULLS LAST, {TIE_BREAKS_SQL}) AS rn
   FROM posts) WHERE rn = 1
 """
 
