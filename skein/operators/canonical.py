@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, functions as F
 from skein.operators.common import first_by_order, flag_true
 
 
-# Columns whose presence marks a more complete copy of an item.
-COMPLETENESS_COLUMNS = ["type", "by", "time", "url", "parent", "descendants", "deleted", "dead"]
+# Columns whose presence marks a more complete copy of an item; all of them
+# are read by the analyses anyway, so the tie break adds no column to a scan.
+COMPLETENESS_COLUMNS = ["type", "by", "time"]
 
 
 def completeness() -> F.Column:

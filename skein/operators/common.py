@@ -32,3 +32,13 @@ def round_percent(part: Column, total: Column) -> Column:
     Computed in decimal so that exact halves round up."""
     ratio = F.try_divide(part.cast("decimal(38,6)") * 100, total.cast("decimal(38,6)"))
     return F.round(ratio, 2).cast("double")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all cores before costly per-row work when it arrives
+    in fewer partitions than the cluster runs in parallel (a table stored as a
+    few large row groups); a large, many-file input is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from skein.functions.body import decode_bodies
-from skein.operators.common import first_by_order
+from skein.operators.common import first_by_order, spread
 from skein.schema import POSTS_COLUMNS
 
 OK = "ok"
@@ -41,7 +41,7 @@ def parsed_responses(log: DataFrame) -> DataFrame:
     ``finished_at``, ``body``, the 13 item columns, ``clean`` and ``reason``."""
     ok = log.filter(F.col("status") == OK).select(
         F.col("id").alias("log_id"), "started_at", "finished_at", "body")
-    return decode_bodies(ok)
+    return decode_bodies(spread(ok))
 
 
 def parse_responses(log: DataFrame) -> DataFrame:

@@ -34,11 +34,26 @@ def listed_kids(posts: DataFrame, item_id: int) -> DataFrame:
     return rows.select(F.explode("kids").alias("id")).distinct()
 
 
+# Up to this many listed kids are also pushed into the scan as an id list.
+PUSHED_ID_LIST_MAX = 10_000
+
+
 def children_of(posts: DataFrame, item_id: int) -> DataFrame:
     """Stored rows of the direct replies listed in ``item_id``'s kids (a
     semi-join: a kid listed twice yields its rows once, an unstored kid
-    nothing, an id stored twice both rows)."""
-    return posts.join(broadcast_if_small(listed_kids(posts, item_id)), "id", "left_semi")
+    nothing, an id stored twice both rows).
+
+    The kid ids' range, and the ids themselves when there are few, are pushed
+    into the Parquet scan so row groups outside them are skipped; the
+    semi-join keeps the result exact either way."""
+    kids = listed_kids(posts, item_id)
+    bounds = kids.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("n")).first()
+    if not bounds["n"]:
+        return posts.limit(0)
+    rows = posts.filter(F.col("id").between(bounds["lo"], bounds["hi"]))
+    if bounds["n"] <= PUSHED_ID_LIST_MAX:
+        rows = rows.filter(F.col("id").isin([r["id"] for r in kids.collect()]))
+    return rows.join(broadcast_if_small(kids), "id", "left_semi")
 
 
 def children_by_parent(posts: DataFrame, item_id: int) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 # is the first day of its UTC month.
 COMPLETENESS_SQL = " + ".join(
     f'CAST("{c}" IS NOT NULL AS INTEGER)'
-    for c in ["type", "by", "time", "url", "parent", "descendants", "deleted", "dead"])
+    for c in ["type", "by", "time"])
 
 TIE_BREAKS_SQL = f'{COMPLETENESS_SQL} DESC, "by" NULLS LAST, "time" NULLS LAST, type NULLS LAST'
 
