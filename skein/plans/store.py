@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from skein.functions.kids import decode_kids as decode_kids_expr
 from skein.functions.kids import encode_kids as encode_kids_expr
 from skein.operators import audit, canonical, responses, store
+from skein.operators.common import broadcast_if_small
 from skein.operators.audit import campaign_range
 from skein.plans.sql_fragments import PARSED_CTE, POST_COLUMNS_SQL, TIE_BREAKS_SQL
 from skein.schema import POSTS_COLUMNS
@@ -51,11 +52,11 @@ def posts_in_range(spark: SparkSession, data_dir: str, lo: int | None = None,
 
 def lookup_posts(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
     """Stored rows of the given ids that have replies.  Without ``ids``, the
-    set is every stored id divisible by 97."""
-    posts = Archive(spark, data_dir).posts()
+    set is every stored id divisible by 97, a predicate evaluated in the scan."""
+    posts = Archive(spark, data_dir).posts().filter(F.col("kids").isNotNull())
     if ids is None:
-        ids = posts.select("id").filter(F.col("id") % 97 == 0).distinct()
-    return posts.filter(F.col("kids").isNotNull()).join(ids.select("id").distinct(), "id", "left_semi")
+        return posts.filter(F.col("id") % 97 == 0)
+    return posts.join(broadcast_if_small(ids.select("id").distinct()), "id", "left_semi")
 
 
 def with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,15 +93,19 @@ def posts_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids stored more than once: copies, distinct versions, score range."""
+    """Ids stored more than once: copies, distinct versions, score range.
+
+    Copies are counted on the id column alone; only the rows of repeated ids
+    are compared whole."""
     posts = Archive(spark, data_dir).posts()
-    row = F.struct(*POSTS_COLUMNS)
-    return (posts.groupBy("id")
-            .agg(F.count("*").alias("copies"), F.count_distinct(F.to_json(row)).alias("versions"),
-                 F.min("score").alias("min_score"), F.max("score").alias("max_score"))
-            .filter(F.col("copies") > 1)
-            .select("id", F.col("copies").cast("long"), F.col("versions").cast("long"),
-                    "min_score", "max_score"))
+    repeated = (posts.groupBy("id")
+                .agg(F.count("*").alias("copies"), F.min("score").alias("min_score"),
+                     F.max("score").alias("max_score"))
+                .filter(F.col("copies") > 1))
+    versions = (posts.join(repeated.select("id"), "id", "left_semi").distinct()
+                .groupBy("id").agg(F.count("*").alias("versions")))
+    return repeated.join(versions, "id").select(
+        "id", F.col("copies").cast("long"), F.col("versions").cast("long"), "min_score", "max_score")
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
