@@ -216,3 +216,20 @@ def posts_by_type_month(posts: DataFrame) -> DataFrame:
             .agg(F.count("*").cast("long").alias("items"),
                  F.count_if("any_deleted").cast("long").alias("deleted"),
                  F.count_if("any_dead").cast("long").alias("dead")))
+
+
+def poll_results(items: DataFrame) -> DataFrame:
+    """Per live poll option whose parent is a live poll: its score, its share
+    of the poll's total option score (NULL when the total is 0) and its dense
+    rank within the poll."""
+    polls = items.filter(F.col("type") == "poll").select(F.col("id").alias("poll_id"))
+    options = (items.filter((F.col("type") == "pollopt") & F.col("score").isNotNull())
+               .select(F.col("parent").alias("poll_id"), F.col("id").alias("option_id"), "score"))
+    joined = options.join(polls, "poll_id")
+    in_poll = Window.partitionBy("poll_id")
+    total = F.sum("score").over(in_poll)
+    return joined.select(
+        "poll_id", "option_id", "score",
+        F.try_divide(F.col("score").cast("double"), total.cast("double")).alias("share"),
+        F.dense_rank().over(in_poll.orderBy(F.desc("score"))).cast("int").alias("rank"),
+    )

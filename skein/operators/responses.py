@@ -75,3 +75,19 @@ def first_valid_attempts(log: DataFrame) -> DataFrame:
 
 def first_per_id(log: DataFrame) -> DataFrame:
     return first_valid_attempts(log).select(*POSTS_COLUMNS, "finished_at")
+
+
+def fetch_lag(log: DataFrame) -> DataFrame:
+    """Per UTC month of item time: items first fetched validly, and the
+    smallest, mean and largest wait in seconds from posting to the end of
+    that first fetch."""
+    from skein.functions.timecols import month_start
+    first = first_valid_attempts(log).filter(
+        F.col("time").isNotNull() & F.col("finished_at").isNotNull())
+    lag = F.floor(F.unix_micros("finished_at") / 1_000_000) - F.col("time")
+    return (first.select(month_start(F.col("time")).alias("month"), lag.alias("lag"))
+            .groupBy("month")
+            .agg(F.count("*").cast("long").alias("items"),
+                 F.min("lag").cast("long").alias("min_lag_seconds"),
+                 F.avg("lag").cast("double").alias("avg_lag_seconds"),
+                 F.max("lag").cast("long").alias("max_lag_seconds")))

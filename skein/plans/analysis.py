@@ -101,6 +101,10 @@ def approx_distinct_threads_per_author(spark: SparkSession, data_dir: str) -> Da
     return approx.approx_distinct_threads_per_author(_items(spark, data_dir)[1])
 
 
+def poll_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.poll_results(_items(spark, data_dir)[1])
+
+
 # --- reference SQL (DuckDB) stating the results of the jobs above ---------
 
 
@@ -233,3 +237,15 @@ WITH {LIVE_ITEMS_CTE},
 d AS (SELECT DISTINCT id, unnest({ITEM_TOKENS_SQL}) AS token FROM live)
 SELECT token, count(*)::BIGINT AS items FROM d GROUP BY token ORDER BY items DESC, token LIMIT 100
 """
+
+POLL_RESULTS_SQL = f"""
+WITH {LIVE_ITEMS_CTE},
+opts AS (SELECT o.parent AS poll_id, o.id AS option_id, o.score FROM live o
+         JOIN live p ON p.id = o.parent AND p.type = 'poll'
+         WHERE o.type = 'pollopt' AND o.score IS NOT NULL)
+SELECT poll_id, option_id, score,
+       CASE WHEN sum(score) OVER (PARTITION BY poll_id) <> 0
+            THEN score / sum(score) OVER (PARTITION BY poll_id) END AS share,
+       dense_rank() OVER (PARTITION BY poll_id ORDER BY score DESC)::INTEGER AS rank
+FROM opts
+"""

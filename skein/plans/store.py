@@ -235,6 +235,10 @@ def incremental_crawl(spark: SparkSession, data_dir: str, cursor_path: str | Non
     return batch
 
 
+def fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.fetch_lag(Archive(spark, data_dir).fetch_log())
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     return store.snapshot_diff(archive.posts(), archive.fetch_log())
@@ -408,3 +412,15 @@ SELECT a.id, (b.score - a.score)::INTEGER AS score_change,
 FROM ordered a JOIN ordered b ON a.id = b.id AND a.f = 1 AND b.l = 1
 WHERE a.id IN (SELECT id FROM ids)
 """
+
+FETCH_LAG_SQL = f"""
+WITH {PARSED_CTE},
+lags AS (
+  SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor("time" / 86400) AS INTEGER)) AS DATE) AS month,
+         CAST(floor(epoch_us(finished_at) / 1000000) AS BIGINT) - "time" AS lag
+  FROM first_valid WHERE "time" IS NOT NULL AND finished_at IS NOT NULL
+)
+SELECT month, count(*)::BIGINT AS items, min(lag)::BIGINT AS min_lag_seconds, avg(lag) AS avg_lag_seconds,
+       max(lag)::BIGINT AS max_lag_seconds
+FROM lags GROUP BY month
+"""
