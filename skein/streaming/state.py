@@ -53,17 +53,26 @@ class KeyedBestState:
         self.order = order
         self.better = better
 
-    def current(self, before: int | None = None) -> DataFrame | None:
+    def current(self, before: int | None = None, id_range: tuple | None = None) -> DataFrame | None:
+        """Best row per key over the batches written so far (those below
+        ``before``); ``id_range`` limits the read to keys ``id`` in [lo, hi],
+        a filter the Parquet scan applies with its min/max statistics."""
         rows = read_batches(self.spark, self.root, before)
         if rows is None:
             return None
+        if id_range is not None and id_range[0] is not None:
+            rows = rows.filter(F.col("id").between(*id_range))
         return first_by_order(rows.drop("batch"), self.keys, self.order)
 
     def merge(self, batch_id: int, candidates: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """Write the candidates that improve on the state; return them and the
         previous best rows they replace."""
         best = first_by_order(candidates, self.keys, self.order)
-        prev = self.current(before=batch_id)
+        id_range = None
+        if self.keys == ["id"]:
+            b = best.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+            id_range = (b["lo"], b["hi"])
+        prev = self.current(before=batch_id, id_range=id_range)
         if prev is None:
             improved, replaced = best, None
         else:
@@ -75,7 +84,8 @@ class KeyedBestState:
             improved = joined.filter(F.col("_has_prev").isNull() | self.better()).select(*best.columns)
             replaced = prev.join(improved.select(*self.keys), self.keys, "left_semi")
         folder = batch_folder(self.root, batch_id)
-        improved.write.mode("overwrite").parquet(folder)
+        # Sorted by key, so later batches can skip this folder's row groups.
+        improved.sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(folder)
         improved = self.spark.read.parquet(folder)
         if replaced is not None:
             replaced = replaced.select(*improved.columns)
