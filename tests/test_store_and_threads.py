@@ -118,3 +118,22 @@ def test_legacy_conversion(spark):
     out = {r["id"]: r for r in store.legacy_rows_to_add(posts_rows(spark, [(4,)]).limit(0), full).collect()}
     assert out[1]["kids"] == [2, 3] and out[1]["deleted"] is None and out[1]["dead"] is True
     assert out[4]["kids"] is None and out[4]["deleted"] is True
+
+
+def test_cursor_at_or_past_the_end_takes_nothing(spark):
+    log = log_rows(spark, [(1, "ok", '{"id":1}', 0), (3, "ok", '{"id":3}', 0), (2, "absent", "null", 0)])
+    assert [r["id"] for r in store.rows_after_cursor(log, 0, 1).collect()] == [1]
+    assert [r["id"] for r in store.rows_after_cursor(log, 1, 5).collect()] == [3]
+    assert store.rows_after_cursor(log, 3, 5).count() == 0
+    assert store.rows_after_cursor(log, 10, 5).count() == 0
+
+
+def test_next_id_of_empty_and_filled_tables(spark):
+    assert store.next_id(posts_rows(spark, [(1,)]).limit(0)).first()["next_id"] == 1
+    assert store.next_id(posts_rows(spark, [(4,), (9,)])).first()["next_id"] == 10
+
+
+def test_tail_ignores_holes_below_the_highest_stored_id(spark):
+    posts = posts_rows(spark, [(5,)])
+    log = log_rows(spark, [(3, "ok", '{"id":3}', 0), (6, "ok", '{"id":6}', 0), (5, "ok", '{"id":5}', 0)])
+    assert [r["id"] for r in store.rows_from_tail(posts, log).collect()] == [6]
