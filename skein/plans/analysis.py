@@ -105,7 +105,7 @@ def poll_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.poll_results(_items(spark, data_dir)[1])
 
 
-# --- reference SQL (DuckDB) stating the results of the jobs above ---------
+# --- expected-result SQL (DuckDB) stating the results of the jobs above ---------
 
 
 TERM_FREQUENCY_SQL = f"""

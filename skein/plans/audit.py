@@ -83,7 +83,7 @@ def log_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.log_repeats(Archive(spark, data_dir).fetch_log())
 
 
-# --- reference SQL (DuckDB) stating the results of the jobs above ---------
+# --- expected-result SQL (DuckDB) stating the results of the jobs above ---------
 
 MISSING_IDS_SQL = f"""
 WITH {CAMPAIGN_CTE}, {SETTLED_CTE},

@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL that the tests compare jobs with.
+"""Shared pieces of the DuckDB expected-result SQL that the tests compare jobs with.
 
 The statements run over the archive's tables registered as views under their
 own names.  They restate each job's result in plain SQL, independently of the

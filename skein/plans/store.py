@@ -256,7 +256,7 @@ def items_after(spark: SparkSession, data_dir: str, cursor: int = 0, n: int = 50
     return posts.filter(F.col("id") > cursor).join(taken, "id", "left_semi").select(*POSTS_COLUMNS)
 
 
-# --- reference SQL (DuckDB) stating the results of the jobs above ---------
+# --- expected-result SQL (DuckDB) stating the results of the jobs above ---------
 
 LOAD_POSTS_SQL = f"SELECT {POST_COLUMNS_SQL} FROM posts"
 

@@ -80,7 +80,7 @@ def first_reply_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.first_reply_delay(Archive(spark, data_dir).posts())
 
 
-# --- reference SQL (DuckDB) stating the results of the jobs above ---------
+# --- expected-result SQL (DuckDB) stating the results of the jobs above ---------
 
 DEFAULT_ITEM_SQL = "(SELECT min(id) FROM posts WHERE len(kids) >= 3)"
 DEFAULT_STORY_SQL = "(SELECT min(id) FROM posts WHERE type = 'story' AND len(kids) >= 3)"

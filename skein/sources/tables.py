@@ -1,7 +1,7 @@
 """Typed readers for the archive's Parquet tables.
 
 Every reader applies the table's fixed schema instead of inferring one, so a
-file written by a different loader either matches the contract or fails at
+file written by a different loader either matches the schema or fails at
 scan time.  Column pruning and filters still reach the Parquet scan because the
 readers return the plain relation.
 """

@@ -268,7 +268,7 @@ def settled_chunks_stream(spark: SparkSession, data_dir: str, work: str | None =
                       (F.col("attempted") - F.col("settled")).cast("long").alias("errors_only"))
 
 
-# --- reference SQL (DuckDB) stating the drained results of the jobs above ---
+# --- expected-result SQL (DuckDB) stating the drained results of the jobs above ---
 
 _FIRST_LIVE = """
 first_live AS (SELECT * FROM first_valid

@@ -25,6 +25,7 @@ def test_bodies_that_give_no_item(spark):
 
 
 def test_bad_values_are_set_aside(spark):
+    # made-up bodies with wrongly typed or out-of-range values
     rows = decode(spark, ['{"id":5,"score":"x"}', '{"id":6,"score":3000000000}',
                           '{"id":9,"by":5}', '{"id":10,"kids":[1,"a"]}', '{"id":11,"dead":"true"}',
                           '{"id":12,"descendants":2147483648}', '{"id":13,"time":99999999999999999999}'])

@@ -1,4 +1,4 @@
-"""Each exactly defined job equals its reference SQL run by DuckDB."""
+"""Each exactly defined job equals its expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -88,5 +88,5 @@ def con(sample_dir):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sample_dir, con, name, job, sql):
+def test_job_matches_expected_sql(spark, sample_dir, con, name, job, sql):
     assert_same_rows(job(spark, sample_dir), con, sql, name)
