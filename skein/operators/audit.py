@@ -111,17 +111,20 @@ def first_incomplete_chunks(coverage: DataFrame, k: int = 10) -> DataFrame:
             .orderBy("start_id").limit(k))
 
 
-def ranges_by_bucket(ranges: DataFrame, bucket: int = RANGE_BUCKET) -> DataFrame:
-    """Each [start_id, end_id] row once per id bucket it overlaps, as ``_b``."""
-    return ranges.withColumn(
-        "_b", F.explode(F.sequence(F.floor(F.col("start_id") / bucket),
-                                   F.floor(F.col("end_id") / bucket))))
-
-
 def match_ranges(rows: DataFrame, ranges: DataFrame, bucket: int = RANGE_BUCKET) -> DataFrame:
     """Pairs of a row and a range containing its ``id``: equi-join on the id
-    bucket, then the range test.  Ranges with start_id > end_id match nothing."""
-    r = ranges_by_bucket(ranges.filter(F.col("start_id") <= F.col("end_id")), bucket)
+    bucket, then the range test.  Ranges with start_id > end_id match nothing.
+    Ranges are clipped to the rows' smallest and largest id before they are
+    split into buckets, so an oversized range costs no more than the data."""
+    b = rows.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    lo, hi = (b["lo"], b["hi"]) if b["lo"] is not None else (0, -1)
+    clipped = ranges.withColumns({
+        "_lo": F.greatest(F.col("start_id"), F.lit(lo)),
+        "_hi": F.least(F.col("end_id"), F.lit(hi)),
+    }).filter(F.col("_lo") <= F.col("_hi"))
+    r = clipped.withColumn(
+        "_b", F.explode(F.sequence(F.floor(F.col("_lo") / bucket), F.floor(F.col("_hi") / bucket)))
+    ).drop("_lo", "_hi")
     keyed = rows.withColumn("_b", F.floor(F.col("id") / bucket))
     return (keyed.join(r, "_b")
             .filter(F.col("id").between(F.col("start_id"), F.col("end_id")))
