@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skein.functions.timecols import hour_start, seconds_between, truncate_micros
-from skein.operators.common import round_percent
+from skein.operators.common import broadcast_if_small, round_percent
 from skein.operators.responses import ABSENT, ERROR, OK
 
 CHUNK_SIZE = 1000
@@ -125,6 +125,7 @@ def match_ranges(rows: DataFrame, ranges: DataFrame, bucket: int = RANGE_BUCKET)
     r = clipped.withColumn(
         "_b", F.explode(F.sequence(F.floor(F.col("_lo") / bucket), F.floor(F.col("_hi") / bucket)))
     ).drop("_lo", "_hi")
+    r = broadcast_if_small(r)
     keyed = rows.withColumn("_b", F.floor(F.col("id") / bucket))
     return (keyed.join(r, "_b")
             .filter(F.col("id").between(F.col("start_id"), F.col("end_id")))

@@ -113,7 +113,34 @@ def parent_links(posts: DataFrame) -> DataFrame:
         "id", F.when(F.col("_stored"), F.col("parent")).alias("parent"))
 
 
-def thread_roots(posts: DataFrame, partitions: int | None = None) -> DataFrame:
+# Pending items per jump target above which the target counts as hot.
+HOT_TARGET_ROWS = 1_000_000
+
+
+def _jump(todo: DataFrame, look: DataFrame, hot_rows: int) -> DataFrame:
+    """One pointer-jumping step for the pending rows ``todo`` against the full
+    state ``look``.  Targets shared by more than ``hot_rows`` pending rows (the
+    root of a huge thread) are joined against a broadcast of just those target
+    rows, so no task receives a hot key's whole group."""
+    def step(left: DataFrame, right: DataFrame) -> DataFrame:
+        a, b = left.alias("a"), right.alias("b")
+        return a.join(b, F.col("a.nxt") == F.col("b.id")).select(
+            F.col("a.id"), F.col("b.nxt"), (F.col("a.dist") + F.col("b.dist")).alias("dist"),
+            F.col("b.done"))
+
+    hot = (todo.groupBy("nxt").agg(F.count("*").alias("n"))
+           .filter(F.col("n") > hot_rows).select("nxt"))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return step(todo, look)
+    hot = F.broadcast(hot)
+    hot_targets = F.broadcast(look.join(hot.withColumnRenamed("nxt", "id"), "id", "left_semi"))
+    cold = step(todo.join(hot, "nxt", "left_anti"), look)
+    return cold.unionByName(step(todo.join(hot, "nxt", "left_semi"), hot_targets))
+
+
+def thread_roots(posts: DataFrame, partitions: int | None = None,
+                 hot_rows: int = HOT_TARGET_ROWS) -> DataFrame:
     """Per stored id: ``root_id``, the last id reached following stored parent
     links, and ``depth``, the links followed.  Ids whose path never ends (on or
     leading into a cycle) get NULL for both."""
@@ -130,11 +157,7 @@ def thread_roots(posts: DataFrame, partitions: int | None = None) -> DataFrame:
     state = state.repartition(n, "id").checkpoint()
     pending = state.filter(~F.col("done")).count()
     while pending > 0:
-        todo = state.filter(~F.col("done")).alias("a")
-        look = state.alias("b")
-        stepped = todo.join(look, F.col("a.nxt") == F.col("b.id")).select(
-            F.col("a.id"), F.col("b.nxt"), (F.col("a.dist") + F.col("b.dist")).alias("dist"),
-            F.col("b.done"))
+        stepped = _jump(state.filter(~F.col("done")), state, hot_rows)
         state = state.filter(F.col("done")).unionByName(stepped).repartition(n, "id").checkpoint()
         still = state.filter(~F.col("done")).count()
         if still == pending:

@@ -137,3 +137,14 @@ def test_tail_ignores_holes_below_the_highest_stored_id(spark):
     posts = posts_rows(spark, [(5,)])
     log = log_rows(spark, [(3, "ok", '{"id":3}', 0), (6, "ok", '{"id":6}', 0), (5, "ok", '{"id":5}', 0)])
     assert [r["id"] for r in store.rows_from_tail(posts, log).collect()] == [6]
+
+
+def test_hot_jump_targets_give_the_same_roots(spark):
+    # one story with many replies, each with a reply of its own
+    rows = [(1,)] + [(i,) + (None,) * 8 + (1,) for i in range(2, 40)] + \
+           [(100 + i,) + (None,) * 8 + (i,) for i in range(2, 40)]
+    posts = posts_rows(spark, rows)
+    plain = sorted(tuple(r) for r in threads.thread_roots(posts, partitions=3).collect())
+    split = sorted(tuple(r) for r in threads.thread_roots(posts, partitions=3, hot_rows=5).collect())
+    assert plain == split
+    assert all(r[1] == 1 for r in split)
