@@ -66,6 +66,18 @@ def _id_flags(posts: DataFrame, log: DataFrame, lo: int, hi: int) -> DataFrame:
         F.max("errored").alias("errored"))
 
 
+def id_chunks(spark: SparkSession, lo: int, hi: int, size: int = CHUNK_SIZE) -> DataFrame:
+    """Inclusive ranges of ``size`` ids covering [lo, hi] exactly once, the
+    last one clipped at ``hi``: chunk, start_id, end_id."""
+    if lo > hi:
+        return spark.createDataFrame([], "chunk long, start_id long, end_id long")
+    n_chunks = (hi - lo) // size + 1
+    return spark.range(0, n_chunks).select(
+        F.col("id").alias("chunk"),
+        (F.lit(lo) + F.col("id") * size).alias("start_id"),
+    ).withColumn("end_id", F.least(F.col("start_id") + size - 1, F.lit(hi)))
+
+
 def chunk_coverage(spark: SparkSession, posts: DataFrame, log: DataFrame, lo: int | None,
                    hi: int | None, size: int = CHUNK_SIZE) -> DataFrame:
     """One row per chunk of ``size`` ids from ``lo`` (the last clipped at
@@ -74,11 +86,7 @@ def chunk_coverage(spark: SparkSession, posts: DataFrame, log: DataFrame, lo: in
               "fetched long, status string")
     if lo is None or hi is None or lo > hi:
         return spark.createDataFrame([], schema)
-    n_chunks = (hi - lo) // size + 1
-    chunks = spark.range(0, n_chunks).select(
-        F.col("id").alias("chunk"),
-        (F.lit(lo) + F.col("id") * size).alias("start_id"),
-    ).withColumn("end_id", F.least(F.col("start_id") + size - 1, F.lit(hi)))
+    chunks = id_chunks(spark, lo, hi, size)
     flags = _id_flags(posts, log, lo, hi)
     counts = (flags.groupBy(((F.col("id") - lo) / size).cast("long").alias("chunk"))
               .agg(F.count_if("settled").alias("settled"), F.count_if("fetched").alias("fetched")))

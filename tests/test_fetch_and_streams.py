@@ -93,3 +93,28 @@ def test_replayed_batch_does_not_double_count(spark, tmp_path):
     assert sorted(tuple(r) for r in added2.collect()) == first_try == [(1, 4), (3, 1)]
     assert sorted(tuple(r) for r in state.current().collect()) == [(1, 4), (2, 3), (3, 1)]
     assert [tuple(r) for r in replaced2.collect()] == [(1, 5)]
+
+
+def test_item_feed_resumes_without_refetching(spark, tmp_path):
+    from skein.sources.feed import item_feed
+    service = FlakyService(str(tmp_path / "m"))
+    os.makedirs(tmp_path / "m")
+    newest = {"id": 20}
+    out, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = item_feed(spark, service, lambda: newest["id"], cursor=0, ids_per_partition=7, threads=3)
+        q = (stream.writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", ckpt).start())
+        q.processAllAvailable()
+        q.stop()
+        return spark.read.schema(FETCH_LOG_SCHEMA).parquet(out)
+
+    first = run()
+    assert sorted(r["id"] for r in first.collect()) == list(range(1, 21))
+    newest["id"] = 33
+    second = run()
+    ids = sorted(r["id"] for r in second.collect())
+    assert ids == list(range(1, 34))
+    statuses = {r["id"]: r["status"] for r in second.collect()}
+    assert statuses[14] == "absent" and statuses[10] == "error" and statuses[11] == "ok"

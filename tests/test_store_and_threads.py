@@ -148,3 +148,10 @@ def test_hot_jump_targets_give_the_same_roots(spark):
     split = sorted(tuple(r) for r in threads.thread_roots(posts, partitions=3, hot_rows=5).collect())
     assert plain == split
     assert all(r[1] == 1 for r in split)
+
+
+def test_id_chunks_clip_the_last_range(spark):
+    got = [(r["start_id"], r["end_id"]) for r in audit.id_chunks(spark, 1, 1001, 1000).orderBy("chunk").collect()]
+    assert got == [(1, 1000), (1001, 1001)]
+    assert audit.id_chunks(spark, 1, 1000, 1000).count() == 1
+    assert audit.id_chunks(spark, 5, 4).count() == 0
