@@ -9,7 +9,7 @@ unique, so the shuffle is even.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from skein.operators.common import first_by_order, flag_true
 
@@ -50,13 +50,36 @@ def analysis_order():
     ]
 
 
-def canonical_items(posts: DataFrame) -> DataFrame:
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.filter(
+        ~flag_true(F.col("deleted")) & ~flag_true(F.col("dead")) & F.col("time").isNotNull())
+
+
+def canonical_items(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One live row per id: the chosen snapshot, unless it is deleted, dead or
-    has no time."""
-    best = first_by_order(posts, ["id"], analysis_order())
-    return best.filter(
-        ~flag_true(F.col("deleted")) & ~flag_true(F.col("dead")) & F.col("time").isNotNull()
-    )
+    has no time.
+
+    With ``columns`` naming what the caller reads, and no ``text`` among them,
+    the choice is made without moving bodies: a window on the narrow columns
+    ranks copies by score and kid count, which settles nearly every id; only
+    ids whose top copies tie there are resolved with the full order, reading
+    their rows through a semi-join on those ids."""
+    if columns is None or "text" in columns or "title" in columns:
+        return _live(first_by_order(posts, ["id"], analysis_order()))
+    keep = list(dict.fromkeys(["id", *columns, "time", "deleted", "dead"]))
+    narrow = posts.select(*dict.fromkeys([*keep, *COMPLETENESS_COLUMNS, "score"]),
+                          F.size("kids").alias("_nk"))
+    by_id = Window.partitionBy("id")
+    ranked = narrow.withColumn("_r", F.rank().over(
+        by_id.orderBy(F.col("score").desc_nulls_last(), F.col("_nk").desc_nulls_last())))
+    top = ranked.filter(F.col("_r") == 1).withColumn("_ties", F.count("*").over(by_id))
+    single = top.filter(F.col("_ties") == 1).select(*keep)
+    # Both branches share one exchange of the narrow rows; AQE broadcasts the
+    # tied ids when their measured size allows it.
+    tied = top.filter(F.col("_ties") > 1).select("id").distinct()
+    resolved = first_by_order(posts.join(tied, "id", "left_semi"),
+                              ["id"], analysis_order()).select(*keep)
+    return _live(single.unionByName(resolved))
 
 
 def newest_snapshot(posts: DataFrame) -> DataFrame:

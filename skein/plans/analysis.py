@@ -12,9 +12,12 @@ from skein.plans.sql_fragments import (
 from skein.sources.tables import Archive
 
 
-def _items(spark: SparkSession, data_dir: str) -> tuple[Archive, DataFrame]:
+def _items(spark: SparkSession, data_dir: str,
+           columns: list[str] | None = None) -> tuple[Archive, DataFrame]:
+    """The archive and its live items; ``columns`` narrows what the caller
+    reads, which lets the choice between copies skip moving bodies."""
     archive = Archive(spark, data_dir)
-    return archive, canonical_items(archive.posts())
+    return archive, canonical_items(archive.posts(), columns)
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,23 +61,23 @@ def top_stories_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.top_domains(_items(spark, data_dir)[1])
+    return analytics.top_domains(_items(spark, data_dir, ["type", "url", "score"])[1])
 
 
 def top_users(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    return analytics.top_users(_items(spark, data_dir)[1], k)
+    return analytics.top_users(_items(spark, data_dir, ["by", "score"])[1], k)
 
 
 def author_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.author_monthly_activity(_items(spark, data_dir)[1])
+    return analytics.author_monthly_activity(_items(spark, data_dir, ["by", "type", "score"])[1])
 
 
 def new_authors_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.new_authors_per_month(_items(spark, data_dir)[1])
+    return analytics.new_authors_per_month(_items(spark, data_dir, ["by"])[1])
 
 
 def weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.weekly_rhythm(_items(spark, data_dir)[1])
+    return analytics.weekly_rhythm(_items(spark, data_dir, ["type"])[1])
 
 
 def posts_by_type_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +85,11 @@ def posts_by_type_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_active_authors(_items(spark, data_dir)[1])
+    return approx.approx_active_authors(_items(spark, data_dir, ["by"])[1])
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_score_quantiles(_items(spark, data_dir)[1])
+    return approx.approx_score_quantiles(_items(spark, data_dir, ["type", "score"])[1])
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +101,8 @@ def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_threads_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_threads_per_author(_items(spark, data_dir)[1])
+    return approx.approx_distinct_threads_per_author(
+        _items(spark, data_dir, ["by", "type", "parent"])[1])
 
 
 def poll_results(spark: SparkSession, data_dir: str) -> DataFrame:
