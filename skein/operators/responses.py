@@ -51,11 +51,21 @@ def parse_responses(log: DataFrame) -> DataFrame:
         "log_id", "started_at", "finished_at", *POSTS_COLUMNS, "clean")
 
 
+def valid_from(parsed: DataFrame) -> DataFrame:
+    """Valid attempts of already decoded responses."""
+    return parsed.filter("clean").select(*POSTS_COLUMNS, "started_at", "finished_at", "body")
+
+
+def quarantined_from(parsed: DataFrame) -> DataFrame:
+    """Unusable responses of already decoded responses, with the reason."""
+    return (parsed.filter(~F.col("clean"))
+            .select(F.col("log_id").alias("id"), "started_at", "body", "reason"))
+
+
 def valid_attempts(log: DataFrame) -> DataFrame:
     """Attempts that become an item: the 13 columns plus ``started_at``,
     ``finished_at`` and ``body`` (kept for ordering ties)."""
-    return (parsed_responses(log).filter("clean")
-            .select(*POSTS_COLUMNS, "started_at", "finished_at", "body"))
+    return valid_from(parsed_responses(log))
 
 
 def valid_responses(log: DataFrame) -> DataFrame:
@@ -65,13 +75,14 @@ def valid_responses(log: DataFrame) -> DataFrame:
 
 def quarantined_responses(log: DataFrame) -> DataFrame:
     """``ok`` responses that cannot become an item, with the reason."""
-    return (parsed_responses(log).filter(~F.col("clean"))
-            .select(F.col("log_id").alias("id"), "started_at", "body", "reason"))
+    return quarantined_from(parsed_responses(log))
 
 
-def first_valid_attempts(log: DataFrame) -> DataFrame:
-    """One row per id: its first valid attempt (13 columns + times + body)."""
-    return first_by_order(valid_attempts(log), ["id"], first_attempt_order())
+def first_valid_attempts(log: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """One row per id: its first valid attempt (13 columns + times + body).
+    ``parsed`` may supply the log already decoded."""
+    valid = valid_from(parsed) if parsed is not None else valid_attempts(log)
+    return first_by_order(valid, ["id"], first_attempt_order())
 
 
 def first_per_id(log: DataFrame) -> DataFrame:

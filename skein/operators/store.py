@@ -50,10 +50,10 @@ def new_posts(stored: DataFrame, log: DataFrame) -> DataFrame:
     return unstored(rows, stored).select(*POSTS_COLUMNS, "started_at", "finished_at")
 
 
-def rows_to_insert(stored: DataFrame, log: DataFrame) -> DataFrame:
+def rows_to_insert(stored: DataFrame, log: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """The rows an idempotent insert adds: each unstored id once, from its first
-    valid attempt."""
-    return conform(unstored(first_valid_attempts(log), stored))
+    valid attempt.  ``parsed`` may supply the log already decoded."""
+    return conform(unstored(first_valid_attempts(log, parsed), stored))
 
 
 def rows_to_append(log: DataFrame) -> DataFrame:

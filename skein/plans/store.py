@@ -9,6 +9,7 @@ deployment where the posts table itself is writable, pass its path as
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skein.functions.kids import decode_kids as decode_kids_expr
@@ -165,9 +166,14 @@ def full_download(spark: SparkSession, data_dir: str, table: str | None = None,
     archive = Archive(spark, data_dir)
     log = archive.fetch_log()
     target = _table(spark, archive, table)
-    responses.quarantined_responses(log).write.mode("append").parquet(
-        quarantine or work_path(spark, "quarantine"))
-    target.append(store.rows_to_insert(target.read(), log))
+    # Decoded once for both outputs; released before returning.
+    parsed = responses.parsed_responses(log).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        responses.quarantined_from(parsed).write.mode("append").parquet(
+            quarantine or work_path(spark, "quarantine"))
+        target.append(store.rows_to_insert(target.read(), log, parsed))
+    finally:
+        parsed.unpersist()
     after = target.read()
     lo, hi = campaign_range(archive.chunk_queue())
     coverage = audit.chunk_coverage(spark, after, log, lo, hi)
