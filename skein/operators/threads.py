@@ -117,21 +117,24 @@ def parent_links(posts: DataFrame) -> DataFrame:
 HOT_TARGET_ROWS = 1_000_000
 
 
-def _jump(todo: DataFrame, look: DataFrame, hot_rows: int) -> DataFrame:
-    """One pointer-jumping step for the pending rows ``todo`` against the full
-    state ``look``.  Targets shared by more than ``hot_rows`` pending rows (the
-    root of a huge thread) are joined against a broadcast of just those target
-    rows, so no task receives a hot key's whole group."""
+def _jump(todo: DataFrame, look: DataFrame, hot_rows: int, pending: int) -> DataFrame:
+    """One pointer-jumping step for the ``pending`` rows ``todo`` against the
+    full state ``look``.  Targets shared by more than ``hot_rows`` pending rows
+    (the root of a huge thread) are joined against a broadcast of just those
+    target rows, so no task receives a hot key's whole group.  With no more
+    than ``hot_rows`` pending rows no target can be hot, so the check is
+    skipped."""
     def step(left: DataFrame, right: DataFrame) -> DataFrame:
         a, b = left.alias("a"), right.alias("b")
         return a.join(b, F.col("a.nxt") == F.col("b.id")).select(
             F.col("a.id"), F.col("b.nxt"), (F.col("a.dist") + F.col("b.dist")).alias("dist"),
             F.col("b.done"))
 
+    if pending <= hot_rows:
+        return step(todo, look)
     hot = (todo.groupBy("nxt").agg(F.count("*").alias("n"))
            .filter(F.col("n") > hot_rows).select("nxt"))
-    n_hot = hot.count()
-    if n_hot == 0:
+    if hot.count() == 0:
         return step(todo, look)
     hot = F.broadcast(hot)
     hot_targets = F.broadcast(look.join(hot.withColumnRenamed("nxt", "id"), "id", "left_semi"))
@@ -157,7 +160,7 @@ def thread_roots(posts: DataFrame, partitions: int | None = None,
     state = state.repartition(n, "id").checkpoint()
     pending = state.filter(~F.col("done")).count()
     while pending > 0:
-        stepped = _jump(state.filter(~F.col("done")), state, hot_rows)
+        stepped = _jump(state.filter(~F.col("done")), state, hot_rows, pending)
         state = state.filter(F.col("done")).unionByName(stepped).repartition(n, "id").checkpoint()
         still = state.filter(~F.col("done")).count()
         if still == pending:
