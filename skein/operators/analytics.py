@@ -233,3 +233,17 @@ def poll_results(items: DataFrame) -> DataFrame:
         F.try_divide(F.col("score").cast("double"), total.cast("double")).alias("share"),
         F.dense_rank().over(in_poll.orderBy(F.desc("score"))).cast("int").alias("rank"),
     )
+
+
+def reply_pairs(items: DataFrame) -> DataFrame:
+    """How often each author replied directly to each other author: live items
+    joined to their live parent item on ``parent = id`` (ids are unique after
+    the choice of one copy, so the join key is never hot), both authors
+    present.  Replies to one's own items are counted too."""
+    replies = (items.filter(F.col("parent").isNotNull() & F.col("by").isNotNull())
+               .select("parent", F.col("by").alias("replier")))
+    parents = (items.filter(F.col("by").isNotNull())
+               .select(F.col("id").alias("parent"), F.col("by").alias("parent_author")))
+    return (replies.join(parents, "parent")
+            .groupBy("replier", "parent_author")
+            .agg(F.count("*").cast("long").alias("replies")))

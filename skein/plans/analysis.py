@@ -109,6 +109,10 @@ def poll_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.poll_results(_items(spark, data_dir)[1])
 
 
+def reply_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.reply_pairs(_items(spark, data_dir, ["by", "parent"])[1])
+
+
 # --- expected-result SQL (DuckDB) stating the results of the jobs above ---------
 
 
@@ -253,3 +257,11 @@ SELECT poll_id, option_id, score,
        dense_rank() OVER (PARTITION BY poll_id ORDER BY score DESC)::INTEGER AS rank
 FROM opts
 """
+
+REPLY_PAIRS_SQL = f"""
+WITH {LIVE_ITEMS_CTE}
+SELECT r."by" AS replier, p."by" AS parent_author, count(*)::BIGINT AS replies
+FROM live r JOIN live p ON r.parent = p.id
+WHERE r."by" IS NOT NULL AND p."by" IS NOT NULL
+GROUP BY 1, 2
+"""
