@@ -39,6 +39,59 @@ def alias_table(aliases: DataFrame) -> DataFrame:
     return aliases.select(normalize_term(F.col("alias")).alias("token"), "language").distinct()
 
 
+# Lookup lists up to this many entries are embedded in the per-row token match.
+EMBEDDED_LIST_MAX = 100_000
+
+
+def embedded_tokens(table: DataFrame, column: str) -> list[str] | None:
+    """The distinct values of a small lookup column, or None when it has more
+    than ``EMBEDDED_LIST_MAX`` of them (callers then join instead)."""
+    values = table.select(column).distinct().limit(EMBEDDED_LIST_MAX + 1).collect()
+    if len(values) > EMBEDDED_LIST_MAX:
+        return None
+    return sorted(r[0] for r in values if r[0] is not None)
+
+
+def _wanted(tokens: list[str]) -> F.Column:
+    return F.array(*[F.lit(t) for t in tokens]) if tokens else F.array().cast("array<string>")
+
+
+def token_hits(tokens: list[str]) -> F.Column:
+    """The distinct tokens of an item that are in ``tokens`` (a hashed set
+    intersection): a per-row summary small enough to shuffle in place of the
+    body."""
+    return F.array_intersect(item_tokens(F.col("title"), F.col("text")), _wanted(tokens))
+
+
+def token_counts(tokens: list[str]) -> dict[str, F.Column]:
+    """Derived columns giving ``hits``: (token, n) for each token of an item
+    that is in ``tokens``, with its number of occurrences.  The item's tokens
+    are computed once (``_toks``); only the few matched tokens are counted."""
+    toks = F.col("_toks")
+    return {
+        "_toks": item_tokens(F.col("title"), F.col("text")),
+        "hits": F.transform(
+            F.array_intersect(toks, _wanted(tokens)),
+            lambda h: F.struct(h.alias("token"), F.size(F.filter(toks, lambda t: t == h)).alias("n"))),
+    }
+
+
+def term_frequency_from_hits(items: DataFrame) -> DataFrame:
+    """term_frequency over items carrying ``hits`` (see ``token_counts``)."""
+    per_item = items.select(month_start(F.col("time")).alias("month"), F.explode("hits").alias("h"))
+    return (per_item.groupBy("month", F.col("h.token").alias("term"))
+            .agg(F.sum("h.n").cast("long").alias("occurrences"), F.count("*").cast("long").alias("items")))
+
+
+def language_mentions_from_hits(items: DataFrame, aliases: DataFrame, *extra: str) -> DataFrame:
+    """Distinct (id, month, language, extra...) from items carrying ``hits``
+    (their alias tokens)."""
+    lookup = broadcast_if_small(alias_table(aliases))
+    rows = items.select("id", month_start(F.col("time")).alias("month"), *extra,
+                        F.explode("hits").alias("token"))
+    return rows.join(lookup, "token").select("id", "month", "language", *extra).distinct()
+
+
 def term_frequency(items: DataFrame, terms: DataFrame) -> DataFrame:
     """Per month and tracked term: occurrences and items using it."""
     lookup = broadcast_if_small(tracked_terms(terms).withColumnRenamed("term", "token"))
@@ -64,7 +117,13 @@ def monthly_language_share(mentions: DataFrame) -> DataFrame:
 
 
 def language_popularity(items: DataFrame, aliases: DataFrame) -> DataFrame:
-    shares = monthly_language_share(language_mentions(items, aliases))
+    return language_popularity_of(language_mentions(items, aliases))
+
+
+def language_popularity_of(mentions: DataFrame) -> DataFrame:
+    """Per month and language: items mentioning it, share of the month's
+    mentions and dense rank, from (id, month, language) mentions."""
+    shares = monthly_language_share(mentions)
     rank = F.dense_rank().over(Window.partitionBy("month").orderBy(F.desc("mentions")))
     return shares.select("month", "language", F.col("mentions").cast("long"),
                          F.col("share").cast("double"), rank.cast("int").alias("rank"))
@@ -81,7 +140,12 @@ def language_trend(items: DataFrame, aliases: DataFrame) -> DataFrame:
     The zero months are not materialized: with n months, Sx and Sxx over all of
     them, and Sy and Sxy over the language's own months, the slope is
     (n*Sxy - Sx*Sy) / (n*Sxx - Sx^2)."""
-    shares = monthly_language_share(language_mentions(items, aliases)).withColumn(
+    return language_trend_of(language_mentions(items, aliases))
+
+
+def language_trend_of(mentions: DataFrame) -> DataFrame:
+    """language_trend from (id, month, language) mentions."""
+    shares = monthly_language_share(mentions).withColumn(
         "x", months_since_2023(F.col("month")).cast("double"))
     months = shares.select("x").distinct()
     g = months.agg(F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx")).first()
@@ -98,7 +162,12 @@ def language_cooccurrence(items: DataFrame, aliases: DataFrame) -> DataFrame:
     """Items mentioning both languages of a pair (language_a < language_b).
     An item's language set is bounded by the alias table, so the pairs per item
     are too."""
-    langs = (language_mentions(items, aliases).groupBy("id")
+    return language_cooccurrence_of(language_mentions(items, aliases))
+
+
+def language_cooccurrence_of(mentions: DataFrame) -> DataFrame:
+    """language_cooccurrence from (id, month, language) mentions."""
+    langs = (mentions.groupBy("id")
              .agg(F.array_sort(F.collect_set("language")).alias("langs"))
              .filter(F.size("langs") > 1))
     pairs = langs.select(F.explode(F.expr(
@@ -112,10 +181,19 @@ def language_cooccurrence(items: DataFrame, aliases: DataFrame) -> DataFrame:
 def thread_languages(items: DataFrame, aliases: DataFrame, roots: DataFrame,
                      story_ids: DataFrame) -> DataFrame:
     """Per story root and language: live items of its thread mentioning it."""
+    return thread_languages_of(language_mentions(story_threads(items, roots, story_ids), aliases, "root_id"))
+
+
+def story_threads(items: DataFrame, roots: DataFrame, story_ids: DataFrame) -> DataFrame:
+    """Items with the ``root_id`` of their thread, kept when the root is a story."""
     with_root = items.join(roots.select("id", "root_id").filter(F.col("root_id").isNotNull()), "id")
-    with_root = with_root.join(story_ids.withColumnRenamed("id", "root_id"), "root_id", "left_semi")
-    mentions = language_mentions(with_root, aliases, "root_id")
-    return (mentions.groupBy("root_id", "language").agg(F.count("*").cast("long").alias("items")))
+    return with_root.join(story_ids.withColumnRenamed("id", "root_id"), "root_id", "left_semi")
+
+
+def thread_languages_of(mentions: DataFrame) -> DataFrame:
+    """Per story root and language: items of the thread mentioning it, from
+    (id, month, language, root_id) mentions."""
+    return mentions.groupBy("root_id", "language").agg(F.count("*").cast("long").alias("items"))
 
 
 def post_category() -> F.Column:

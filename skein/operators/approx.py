@@ -44,7 +44,17 @@ def top_tokens(items: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` tokens used by most items.  Each item contributes its
     distinct tokens once; counts combine map-side before the shuffle on the
     token, and the top-k is a bounded per-partition selection."""
-    toks = items.select(F.explode(F.array_distinct(item_tokens(F.col("title"), F.col("text")))).alias("token"))
+    return top_tokens_of(items.select(distinct_tokens().alias("tokens")), k)
+
+
+def distinct_tokens() -> F.Column:
+    """An item's distinct tokens, a per-row summary to shuffle instead of its body."""
+    return F.array_distinct(item_tokens(F.col("title"), F.col("text")))
+
+
+def top_tokens_of(items: DataFrame, k: int = 100) -> DataFrame:
+    """top_tokens over items carrying their distinct ``tokens``."""
+    toks = items.select(F.explode("tokens").alias("token"))
     return (toks.groupBy("token").agg(F.count("*").cast("long").alias("items"))
             .orderBy(F.desc("items"), "token").limit(k))
 

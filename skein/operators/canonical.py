@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from skein.operators.common import first_by_order, flag_true
+from skein.operators.common import first_by_order, flag_true, spread
 
 
 # Columns whose presence marks a more complete copy of an item; all of them
@@ -55,30 +55,49 @@ def _live(rows: DataFrame) -> DataFrame:
         ~flag_true(F.col("deleted")) & ~flag_true(F.col("dead")) & F.col("time").isNotNull())
 
 
-def canonical_items(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def _with_derived(df: DataFrame, derived: dict[str, F.Column]) -> DataFrame:
+    """Add the derived columns in order; each may use the ones before it."""
+    for name, expr in derived.items():
+        df = df.withColumn(name, expr)
+    return df
+
+
+def canonical_items(posts: DataFrame, columns: list[str] | None = None,
+                    derived: dict[str, F.Column] | None = None) -> DataFrame:
     """One live row per id: the chosen snapshot, unless it is deleted, dead or
     has no time.
 
-    With ``columns`` naming what the caller reads, and no ``text`` among them,
-    the choice is made without moving bodies: a window on the narrow columns
-    ranks copies by score and kid count, which settles nearly every id; only
-    ids whose top copies tie there are resolved with the full order, reading
-    their rows through a semi-join on those ids."""
+    With ``columns`` naming what the caller reads, and no ``title`` or
+    ``text`` among them, the choice is made without moving bodies: a window on
+    the narrow columns ranks copies by score and kid count, which settles
+    nearly every id; only ids whose top copies tie there are resolved with the
+    full order, reading their rows through a semi-join on those ids.
+    ``derived`` adds columns computed from each copy before the shuffle (such
+    as the tracked terms found in its body), so a body's small summary moves
+    instead of the body.  Names starting with ``_`` are intermediate and are
+    not returned."""
+    derived = derived or {}
+    public = [n for n in derived if not n.startswith("_")]
     if columns is None or "text" in columns or "title" in columns:
-        return _live(first_by_order(posts, ["id"], analysis_order()))
+        best = _with_derived(first_by_order(posts, ["id"], analysis_order()), derived)
+        return _live(best.drop(*[n for n in derived if n not in public]))
     keep = list(dict.fromkeys(["id", *columns, "time", "deleted", "dead"]))
-    narrow = posts.select(*dict.fromkeys([*keep, *COMPLETENESS_COLUMNS, "score"]),
-                          F.size("kids").alias("_nk"))
+    if derived:
+        posts = spread(posts)  # the summaries are computed per copy, before the shuffle
+    narrow = _with_derived(posts, derived).select(
+        *dict.fromkeys([*keep, *COMPLETENESS_COLUMNS, "score"]), F.size("kids").alias("_nk"), *public)
     by_id = Window.partitionBy("id")
     ranked = narrow.withColumn("_r", F.rank().over(
         by_id.orderBy(F.col("score").desc_nulls_last(), F.col("_nk").desc_nulls_last())))
     top = ranked.filter(F.col("_r") == 1).withColumn("_ties", F.count("*").over(by_id))
-    single = top.filter(F.col("_ties") == 1).select(*keep)
+    out = [*keep, *public]
+    single = top.filter(F.col("_ties") == 1).select(*out)
     # Both branches share one exchange of the narrow rows; AQE broadcasts the
     # tied ids when their measured size allows it.
     tied = top.filter(F.col("_ties") > 1).select("id").distinct()
-    resolved = first_by_order(posts.join(tied, "id", "left_semi"),
-                              ["id"], analysis_order()).select(*keep)
+    resolved = _with_derived(
+        first_by_order(posts.join(tied, "id", "left_semi"), ["id"], analysis_order()), derived
+    ).select(*out)
     return _live(single.unionByName(resolved))
 
 

@@ -21,31 +21,54 @@ def _items(spark: SparkSession, data_dir: str,
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive, items = _items(spark, data_dir)
-    return analytics.term_frequency(items, archive.watch_terms())
+    """Tracked terms are matched in each stored copy before the shuffle that
+    picks one copy per id, so only the matches move, not the bodies."""
+    archive = Archive(spark, data_dir)
+    terms = analytics.tracked_terms(archive.watch_terms())
+    wanted = analytics.embedded_tokens(terms, "term")
+    if wanted is None:
+        return analytics.term_frequency(canonical_items(archive.posts()), archive.watch_terms())
+    items = canonical_items(archive.posts(), ["time"], analytics.token_counts(wanted))
+    return analytics.term_frequency_from_hits(items)
+
+
+def _mentions(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+              threads_of: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """(id, month, language[, root_id]) language mentions of live items; alias
+    tokens are matched in each copy before the one-copy-per-id shuffle."""
+    archive = Archive(spark, data_dir)
+    aliases = archive.language_aliases()
+    wanted = analytics.embedded_tokens(analytics.alias_table(aliases), "token")
+    extra = ["root_id"] if threads_of else []
+    if wanted is None:
+        items = canonical_items(archive.posts())
+        if threads_of:
+            items = analytics.story_threads(items, *threads_of)
+        return analytics.language_mentions(items, aliases, *extra)
+    items = canonical_items(archive.posts(), ["time", *(columns or [])],
+                            {"hits": analytics.token_hits(wanted)})
+    if threads_of:
+        items = analytics.story_threads(items, *threads_of)
+    return analytics.language_mentions_from_hits(items, aliases, *extra)
 
 
 def language_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive, items = _items(spark, data_dir)
-    return analytics.language_popularity(items, archive.language_aliases())
+    return analytics.language_popularity_of(_mentions(spark, data_dir))
 
 
 def language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive, items = _items(spark, data_dir)
-    return analytics.language_trend(items, archive.language_aliases())
+    return analytics.language_trend_of(_mentions(spark, data_dir))
 
 
 def language_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive, items = _items(spark, data_dir)
-    return analytics.language_cooccurrence(items, archive.language_aliases())
+    return analytics.language_cooccurrence_of(_mentions(spark, data_dir))
 
 
 def thread_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive, items = _items(spark, data_dir)
-    posts = archive.posts()
+    posts = Archive(spark, data_dir).posts()
     roots = threads.thread_roots(posts)
     stories = threads.ids_with_type(posts, "story")
-    return analytics.thread_languages(items, archive.language_aliases(), roots, stories)
+    return analytics.thread_languages_of(_mentions(spark, data_dir, threads_of=(roots, stories)))
 
 
 def popular_categories(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
@@ -97,7 +120,9 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.top_tokens(_items(spark, data_dir)[1])
+    posts = Archive(spark, data_dir).posts()
+    items = canonical_items(posts, ["time"], {"tokens": approx.distinct_tokens()})
+    return approx.top_tokens_of(items)
 
 
 def approx_distinct_threads_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
