@@ -1,0 +1,56 @@
+"""The narrow one-copy-per-id path (taken for large tables) returns what the
+whole-row path returns; it is forced here on the small archives."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from skein.operators import analytics, approx
+from skein.operators.canonical import canonical_items
+from skein.plans import analysis
+from skein.sources.tables import Archive
+from tests.conftest import assert_same_rows, data_root, duck
+
+
+def term_frequency(archive):
+    wanted = analytics.embedded_tokens(analytics.tracked_terms(archive.watch_terms()), "term")
+    items = canonical_items(archive.posts(), ["time"], analytics.token_counts(wanted), narrow=True)
+    return analytics.term_frequency_from_hits(items)
+
+
+def language_popularity(archive):
+    aliases = archive.language_aliases()
+    wanted = analytics.embedded_tokens(analytics.alias_table(aliases), "token")
+    items = canonical_items(archive.posts(), ["time"], {"hits": analytics.token_hits(wanted)}, narrow=True)
+    return analytics.language_popularity_of(analytics.language_mentions_from_hits(items, aliases))
+
+
+def top_tokens(archive):
+    items = canonical_items(archive.posts(), ["time"], {"tokens": approx.distinct_tokens()}, narrow=True)
+    return approx.top_tokens_of(items)
+
+
+def top_users(archive):
+    return analytics.top_users(canonical_items(archive.posts(), ["by", "score"], narrow=True))
+
+
+def weekly_rhythm(archive):
+    return analytics.weekly_rhythm(canonical_items(archive.posts(), ["type"], narrow=True))
+
+
+CASES = [
+    ("term_frequency", term_frequency, analysis.TERM_FREQUENCY_SQL),
+    ("language_popularity", language_popularity, analysis.LANGUAGE_POPULARITY_SQL),
+    ("approx_top_tokens", top_tokens, analysis.APPROX_TOP_TOKENS_SQL),
+    ("top_users", top_users, analysis.TOP_USERS_SQL),
+    ("weekly_rhythm", weekly_rhythm, analysis.WEEKLY_RHYTHM_SQL),
+]
+
+
+@pytest.mark.parametrize("archive_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_narrow_path_matches_sql(spark, archive_name, name, job, sql):
+    folder = os.path.join(data_root(), archive_name)
+    assert_same_rows(job(Archive(spark, folder)), duck(folder), sql, f"{name}@{archive_name}")
