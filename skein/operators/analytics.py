@@ -66,13 +66,22 @@ def token_hits(tokens: list[str]) -> F.Column:
 def token_counts(tokens: list[str]) -> dict[str, F.Column]:
     """Derived columns giving ``hits``: (token, n) for each token of an item
     that is in ``tokens``, with its number of occurrences.  The item's tokens
-    are computed once (``_toks``); only the few matched tokens are counted."""
-    toks = F.col("_toks")
+    are computed once (``_toks``) and joined with a separator that cannot
+    occur in a token (``_joined``); a matched token's occurrences are then
+    counted with string functions, without a pass per token."""
+    sep = "\x01"
+    toks, joined = F.col("_toks"), F.col("_joined")
+
+    def occurrences(h):
+        needle = F.concat(F.lit(sep), h, F.lit(sep))
+        removed = F.length(joined) - F.length(F.replace(joined, needle, F.lit("")))
+        return (removed / (F.length(h) + 2)).cast("int")
+
     return {
         "_toks": item_tokens(F.col("title"), F.col("text")),
-        "hits": F.transform(
-            F.array_intersect(toks, _wanted(tokens)),
-            lambda h: F.struct(h.alias("token"), F.size(F.filter(toks, lambda t: t == h)).alias("n"))),
+        "_joined": F.concat(F.lit(sep), F.array_join(toks, sep + sep), F.lit(sep)),
+        "hits": F.transform(F.array_intersect(toks, _wanted(tokens)),
+                            lambda h: F.struct(h.alias("token"), occurrences(h).alias("n"))),
     }
 
 

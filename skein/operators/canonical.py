@@ -56,9 +56,14 @@ def _live(rows: DataFrame) -> DataFrame:
 
 
 def _with_derived(df: DataFrame, derived: dict[str, F.Column]) -> DataFrame:
-    """Add the derived columns in order; each may use the ones before it."""
+    """Add the derived columns in order; each may use the ones before it.
+    Intermediate columns (``_`` names) are produced through a one-element
+    generator, so the optimizer cannot copy their expression into each use."""
     for name, expr in derived.items():
-        df = df.withColumn(name, expr)
+        if name.startswith("_"):
+            df = df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+        else:
+            df = df.withColumn(name, expr)
     return df
 
 
@@ -99,17 +104,22 @@ def canonical_items(posts: DataFrame, columns: list[str] | None = None,
     keep = list(dict.fromkeys(["id", *columns, "time", "deleted", "dead"]))
     if derived:
         posts = spread(posts)  # the summaries are computed per copy, before the shuffle
-    rows = _with_derived(posts, derived).select(
-        *dict.fromkeys([*keep, *COMPLETENESS_COLUMNS, "score"]), F.size("kids").alias("_nk"), *public)
+    base = [*dict.fromkeys([*keep, *COMPLETENESS_COLUMNS, "score"])]
     by_id = Window.partitionBy("id")
-    ranked = rows.withColumn("_r", F.rank().over(
-        by_id.orderBy(F.col("score").desc_nulls_last(), F.col("_nk").desc_nulls_last())))
-    top = ranked.filter(F.col("_r") == 1).withColumn("_ties", F.count("*").over(by_id))
+    lead = by_id.orderBy(F.col("score").desc_nulls_last(), F.col("_nk").desc_nulls_last())
+
+    def top_copies(rows: DataFrame) -> DataFrame:
+        ranked = rows.withColumn("_r", F.rank().over(lead))
+        return ranked.filter(F.col("_r") == 1).withColumn("_ties", F.count("*").over(by_id))
+
     out = [*keep, *public]
-    single = top.filter(F.col("_ties") == 1).select(*out)
-    # Both branches share one exchange of the narrow rows; AQE broadcasts the
-    # tied ids when their measured size allows it.
-    tied = top.filter(F.col("_ties") > 1).select("id").distinct()
+    summarized = _with_derived(posts, derived).select(*base, F.size("kids").alias("_nk"), *public)
+    single = top_copies(summarized).filter(F.col("_ties") == 1).select(*out)
+    # Tied ids come from a ranking of the narrow columns alone, so the
+    # summaries are computed once per copy; AQE broadcasts the tied ids when
+    # their measured size allows it.
+    plain = posts.select(*base, F.size("kids").alias("_nk"))
+    tied = top_copies(plain).filter(F.col("_ties") > 1).select("id").distinct()
     resolved = _with_derived(
         first_by_order(posts.join(tied, "id", "left_semi"), ["id"], analysis_order()), derived
     ).select(*out)

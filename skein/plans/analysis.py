@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import analytics, approx, threads
-from skein.operators.canonical import canonical_items
+from skein.operators.canonical import canonical_items, fits_one_split_per_core
 from skein.plans.sql_fragments import (
     ALIAS_MENTIONS_CTE, CATEGORY_SQL, ITEM_TOKENS_SQL, LIVE_ITEMS_CTE, TOKENS_CTE,
 )
@@ -24,11 +24,13 @@ def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracked terms are matched in each stored copy before the shuffle that
     picks one copy per id, so only the matches move, not the bodies."""
     archive = Archive(spark, data_dir)
-    terms = analytics.tracked_terms(archive.watch_terms())
-    wanted = analytics.embedded_tokens(terms, "term")
+    posts = archive.posts()
+    wanted = None
+    if not fits_one_split_per_core(posts):
+        wanted = analytics.embedded_tokens(analytics.tracked_terms(archive.watch_terms()), "term")
     if wanted is None:
-        return analytics.term_frequency(canonical_items(archive.posts()), archive.watch_terms())
-    items = canonical_items(archive.posts(), ["time"], analytics.token_counts(wanted))
+        return analytics.term_frequency(canonical_items(posts), archive.watch_terms())
+    items = canonical_items(posts, ["time"], analytics.token_counts(wanted), narrow=True)
     return analytics.term_frequency_from_hits(items)
 
 
@@ -38,15 +40,18 @@ def _mentions(spark: SparkSession, data_dir: str, columns: list[str] | None = No
     tokens are matched in each copy before the one-copy-per-id shuffle."""
     archive = Archive(spark, data_dir)
     aliases = archive.language_aliases()
-    wanted = analytics.embedded_tokens(analytics.alias_table(aliases), "token")
+    posts = archive.posts()
+    wanted = None
+    if not fits_one_split_per_core(posts):
+        wanted = analytics.embedded_tokens(analytics.alias_table(aliases), "token")
     extra = ["root_id"] if threads_of else []
     if wanted is None:
-        items = canonical_items(archive.posts())
+        items = canonical_items(posts)
         if threads_of:
             items = analytics.story_threads(items, *threads_of)
         return analytics.language_mentions(items, aliases, *extra)
-    items = canonical_items(archive.posts(), ["time", *(columns or [])],
-                            {"hits": analytics.token_hits(wanted)})
+    items = canonical_items(posts, ["time", *(columns or [])],
+                            {"hits": analytics.token_hits(wanted)}, narrow=True)
     if threads_of:
         items = analytics.story_threads(items, *threads_of)
     return analytics.language_mentions_from_hits(items, aliases, *extra)
@@ -121,7 +126,9 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = Archive(spark, data_dir).posts()
-    items = canonical_items(posts, ["time"], {"tokens": approx.distinct_tokens()})
+    if fits_one_split_per_core(posts):
+        return approx.top_tokens(canonical_items(posts))
+    items = canonical_items(posts, ["time"], {"tokens": approx.distinct_tokens()}, narrow=True)
     return approx.top_tokens_of(items)
 
 
