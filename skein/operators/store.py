@@ -135,15 +135,13 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         conform(rows).write.mode("append").parquet(self.location)
 
-    def overwrite(self, rows: DataFrame, staging: str | None = None) -> None:
-        """Replace the table's contents.  When ``rows`` reads the table itself,
-        they are first written to ``staging`` so the rewrite does not read the
-        files it replaces."""
-        rows = conform(rows)
-        if staging is not None:
-            rows.write.mode("overwrite").parquet(staging)
-            rows = self.spark.read.schema(POSTS_SCHEMA).parquet(staging)
-        rows.write.mode("overwrite").parquet(self.location)
+    def replace(self, rows: DataFrame, location: str) -> None:
+        """Make ``rows`` the table's whole content by writing them to the new
+        folder ``location``, which the table reads from then on.  The previous
+        files are neither read again nor deleted, so ``rows`` may be computed
+        from the table itself."""
+        conform(rows).write.parquet(location)
+        self.location = location
         self.base = []
 
 
@@ -152,18 +150,20 @@ def read_posts_path(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_cursor(spark: SparkSession, path: str) -> int | None:
-    """The saved crawl cursor, or None when none was saved yet."""
+    """The latest saved crawl cursor, or None when none was saved yet."""
     try:
-        row = spark.read.parquet(path).agg(F.max("cursor").alias("c")).first()
+        row = spark.read.parquet(path).orderBy(F.desc("saved_at"), F.desc("cursor")).first()
     except AnalysisException:
         return None
-    return row["c"]
+    return row["cursor"] if row else None
 
 
 def save_cursor(spark: SparkSession, path: str, cursor: int) -> None:
-    """Save the cursor; call only after the rows up to it are written."""
-    spark.createDataFrame([(int(cursor),)], "cursor long").coalesce(1) \
-        .write.mode("overwrite").parquet(path)
+    """Save the cursor; call only after the rows up to it are written.  Saves
+    are appended with their time, so no earlier save is ever deleted."""
+    spark.createDataFrame([(int(cursor),)], "cursor long").select(
+        "cursor", F.current_timestamp().alias("saved_at")).coalesce(1) \
+        .write.mode("append").parquet(path)
 
 
 COMPARED_COLUMNS = [c for c in POSTS_COLUMNS if c != "id"]

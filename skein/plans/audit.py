@@ -53,12 +53,13 @@ def worker_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requeue_stale_chunks(spark: SparkSession, data_dir: str, now=None,
                          out_path: str | None = None) -> DataFrame:
-    """Requeue stale chunks and write the updated queue to ``out_path`` (a new
-    folder under the checkpoint root by default); returns the written queue."""
+    """Requeue stale chunks and write the updated queue to ``out_path``, a
+    folder that must not exist yet (a new one under the checkpoint root by
+    default); returns the written queue."""
     archive = Archive(spark, data_dir)
     updated = audit.requeue_stale_chunks(archive.chunk_queue(), now)
     out_path = out_path or work_path(spark, "chunk_queue")
-    updated.write.mode("overwrite").parquet(out_path)
+    updated.write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 

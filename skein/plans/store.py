@@ -157,12 +157,13 @@ def append_posts(spark: SparkSession, data_dir: str, table: str | None = None) -
 
 
 def full_download(spark: SparkSession, data_dir: str, table: str | None = None,
-                  quarantine: str | None = None) -> DataFrame:
+                  quarantine: str | None = None, progress: str | None = None) -> DataFrame:
     """Store every fetched id not yet stored, from its first valid attempt.
 
     Reads the log with its fixed schema, writes unusable responses to a
     quarantine folder with their reason, appends the new rows, and records
-    chunk progress after the run next to the table (``<table>_progress``)."""
+    chunk progress after the run in ``progress`` (a new folder under the
+    checkpoint root by default)."""
     archive = Archive(spark, data_dir)
     log = archive.fetch_log()
     target = _table(spark, archive, table)
@@ -177,7 +178,7 @@ def full_download(spark: SparkSession, data_dir: str, table: str | None = None,
     after = target.read()
     lo, hi = campaign_range(archive.chunk_queue())
     coverage = audit.chunk_coverage(spark, after, log, lo, hi)
-    audit.ingest_progress(coverage).write.mode("overwrite").parquet(target.location.rstrip("/") + "_progress")
+    audit.ingest_progress(coverage).write.parquet(progress or work_path(spark, "progress"))
     return after
 
 
@@ -195,18 +196,22 @@ def resume_from_tail(spark: SparkSession, data_dir: str, table: str | None = Non
 
 
 def rebuild_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Discard the stored table and rebuild it from the fetch log alone."""
+    """Rebuild the stored table from the fetch log alone.  The new table is
+    written to a new folder, which the returned table reads; nothing of the
+    previous table is read or deleted."""
     archive = Archive(spark, data_dir)
     target = store.StoredTable(spark, table or work_path(spark, "posts"))
-    target.overwrite(responses.first_valid_attempts(archive.fetch_log()))
+    target.replace(responses.first_valid_attempts(archive.fetch_log()), work_path(spark, "posts"))
     return target.read()
 
 
 def dedupe_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Rewrite the stored table with one row per id, the newest snapshot."""
+    """Replace the stored table with one row per id, the newest snapshot.  The
+    result goes to a new folder, which the returned table reads; the old files
+    are left in place for the owner to remove."""
     archive = Archive(spark, data_dir)
     target = _table(spark, archive, table)
-    target.overwrite(canonical.newest_snapshot(target.read()), staging=work_path(spark, "dedupe"))
+    target.replace(canonical.newest_snapshot(target.read()), work_path(spark, "posts"))
     return target.read()
 
 

@@ -29,7 +29,7 @@ from skein.plans.sql_fragments import PARSED_CTE, tokens_sql
 from skein.schema import FETCH_LOG_SCHEMA, POSTS_COLUMNS
 from skein.session import work_path
 from skein.sources.tables import Archive
-from skein.streaming.state import KeyedBestState, SnapshotTable, batch_folder, read_batches
+from skein.streaming.state import KeyedBestState, SnapshotTable, batch_folder, read_batches, write_once
 
 TEN_MINUTES_MICROS = 600_000_000
 CHUNK_SIZE = 1000
@@ -148,7 +148,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, work: str | None = None,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = store_ops.rows_to_insert(stored_before(batch_id), batch)
-        rows.write.mode("overwrite").parquet(batch_folder(table_root, batch_id))
+        write_once(rows, batch_folder(table_root, batch_id))
 
     run_to_end(log_stream(spark, archive.path("fetch_log"), max_files), f"{work}/checkpoint", handle)
     return stored_before(1 << 62)

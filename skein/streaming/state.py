@@ -1,11 +1,14 @@
 """Restart-safe state for micro-batch jobs, kept as Parquet folders.
 
-Each micro-batch ``b`` writes only into folders named ``batch=b``, replacing
-whatever a failed earlier run of the same batch left there.  Reads of earlier
-state take folders with ``batch < b``.  A batch replayed after a crash
-therefore computes and writes exactly what it wrote the first time, so a
-restart never counts a row twice, and the stream's checkpoint commits the
-offset only after the batch's folders are written.
+Each micro-batch ``b`` writes only into folders named ``batch=b``, and only
+once: when a batch is replayed after a crash and its folder was already
+committed (it holds Spark's ``_SUCCESS`` marker), the folder is reused as it
+is.  Reads of earlier state take folders with ``batch < b``.  A replayed batch
+therefore sees exactly what it saw the first time, a restart never counts a
+row twice, and nothing written earlier is ever deleted.  The stream's
+checkpoint commits the offset only after the batch's folders are written.
+A folder left uncommitted by a crash during its own commit makes the replay
+fail instead of being overwritten.
 """
 
 from __future__ import annotations
@@ -22,6 +25,21 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a completed Spark write (its ``_SUCCESS``)."""
+    try:
+        spark.read.text(f"{folder.rstrip('/')}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
+def write_once(df: DataFrame, folder: str) -> None:
+    """Write ``df`` to ``folder`` unless a completed write is already there."""
+    if not committed(df.sparkSession, folder):
+        df.write.parquet(folder)
+
+
 def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """All batch folders under ``root`` (those below ``before`` if given), or
     None when nothing was written yet."""
@@ -85,7 +103,7 @@ class KeyedBestState:
             replaced = prev.join(improved.select(*self.keys), self.keys, "left_semi")
         folder = batch_folder(self.root, batch_id)
         # Sorted by key, so later batches can skip this folder's row groups.
-        improved.sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(folder)
+        write_once(improved.sortWithinPartitions(*self.keys), folder)
         improved = self.spark.read.parquet(folder)
         if replaced is not None:
             replaced = replaced.select(*improved.columns)
@@ -122,7 +140,7 @@ class SnapshotTable:
         for m in self.measures:
             cond = F.col(m) != 0
             nonzero = cond if nonzero is None else (nonzero | cond)
-        summed.filter(nonzero).write.mode("overwrite").parquet(batch_folder(self.root, batch_id))
+        write_once(summed.filter(nonzero), batch_folder(self.root, batch_id))
 
     def result(self, schema: str) -> DataFrame:
         out = self.latest()

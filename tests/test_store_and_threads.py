@@ -155,3 +155,14 @@ def test_id_chunks_clip_the_last_range(spark):
     assert got == [(1, 1000), (1001, 1001)]
     assert audit.id_chunks(spark, 1, 1000, 1000).count() == 1
     assert audit.id_chunks(spark, 5, 4).count() == 0
+
+
+def test_crawl_resumes_from_the_saved_cursor(spark, sample_dir, tmp_path):
+    from skein.plans import store as jobs
+    cursor, table = str(tmp_path / "cursor"), str(tmp_path / "posts")
+    first = sorted(r["id"] for r in jobs.incremental_crawl(spark, sample_dir, cursor, table, n=50).collect())
+    second = sorted(r["id"] for r in jobs.incremental_crawl(spark, sample_dir, cursor, table, n=50).collect())
+    assert len(first) == 50 and len(second) == 50 and max(first) < min(second)
+    assert store.read_cursor(spark, cursor) == max(second)
+    stored = [r["id"] for r in store.read_posts_path(spark, table).collect()]
+    assert sorted(stored) == first + second
