@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 # Lookup tables below this many rows are broadcast; above it the join shuffles.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -42,3 +43,12 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a completed Spark write (its ``_SUCCESS``)."""
+    try:
+        spark.read.text(f"{folder.rstrip('/')}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from skein.functions.kids import decode_kids as decode_kids_expr
 from skein.functions.kids import encode_kids as encode_kids_expr
 from skein.operators import audit, canonical, responses, store
-from skein.operators.common import broadcast_if_small
+from skein.operators.common import broadcast_if_small, committed
 from skein.operators.audit import campaign_range
 from skein.plans.sql_fragments import PARSED_CTE, POST_COLUMNS_SQL, TIE_BREAKS_SQL
 from skein.schema import POSTS_COLUMNS
@@ -196,13 +196,15 @@ def resume_from_tail(spark: SparkSession, data_dir: str, table: str | None = Non
 
 
 def rebuild_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Rebuild the stored table from the fetch log alone.  The new table is
-    written to a new folder, which the returned table reads; nothing of the
-    previous table is read or deleted."""
+    """Rebuild the stored table from the fetch log alone.  The table is
+    created at ``table`` when that folder does not exist yet; an existing
+    table is neither read nor deleted, and the rebuilt one goes to a new
+    folder, which the returned DataFrame reads."""
     archive = Archive(spark, data_dir)
-    target = store.StoredTable(spark, table or work_path(spark, "posts"))
-    target.replace(responses.first_valid_attempts(archive.fetch_log()), work_path(spark, "posts"))
-    return target.read()
+    rows = store.conform(responses.first_valid_attempts(archive.fetch_log()))
+    location = table if table and not committed(spark, table) else work_path(spark, "posts")
+    rows.write.parquet(location)
+    return store.read_posts_path(spark, location)
 
 
 def dedupe_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -18,22 +18,13 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from skein.operators.common import first_by_order
+from skein.operators.common import committed, first_by_order
 
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` holds a completed Spark write (its ``_SUCCESS``)."""
-    try:
-        spark.read.text(f"{folder.rstrip('/')}/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
-
-
 def write_once(df: DataFrame, folder: str) -> None:
     """Write ``df`` to ``folder`` unless a completed write is already there."""
     if not committed(df.sparkSession, folder):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -166,3 +167,14 @@ def test_crawl_resumes_from_the_saved_cursor(spark, sample_dir, tmp_path):
     assert store.read_cursor(spark, cursor) == max(second)
     stored = [r["id"] for r in store.read_posts_path(spark, table).collect()]
     assert sorted(stored) == first + second
+
+
+def test_rebuild_creates_a_missing_table_and_never_replaces_files(spark, sample_dir, tmp_path):
+    from skein.plans import store as jobs
+    target = str(tmp_path / "posts")
+    first = jobs.rebuild_posts(spark, sample_dir, table=target)
+    files_before = sorted(os.listdir(target))
+    again = jobs.rebuild_posts(spark, sample_dir, table=target)
+    assert first.count() == again.count() > 0
+    assert sorted(os.listdir(target)) == files_before
+    assert store.read_posts_path(spark, target).count() == first.count()
