@@ -61,13 +61,40 @@ def rows_to_append(log: DataFrame) -> DataFrame:
     return conform(valid_attempts(log))
 
 
+# Largest number of ids a top-k scan may bring to the driver.
+TOP_IDS_CAP = 1_000_000
+
+
+def nth_smallest_id(ids: DataFrame, cursor: int, n: int) -> int | None:
+    """The largest of the ``n`` smallest distinct ids above ``cursor`` (None
+    when there is none), so that those ids are exactly (cursor, bound].
+
+    Uses top-k scans, which keep k ids per partition and merge them, instead
+    of a shuffle of every id; k grows only while repeated ids hide distinct
+    ones, up to ``TOP_IDS_CAP``, beyond which a distinct aggregation decides."""
+    if n <= 0:
+        return None
+    above = ids.select("id").filter(F.col("id") > cursor)
+    k = n
+    while k <= TOP_IDS_CAP:
+        got = [r[0] for r in above.orderBy("id").limit(k).collect()]
+        distinct = sorted(set(got))
+        if len(distinct) >= n:
+            return distinct[n - 1]
+        if len(got) < k:
+            return distinct[-1] if distinct else None
+        k *= 4
+    return above.distinct().orderBy("id").limit(n).agg(F.max("id").alias("b")).first()["b"]
+
+
 def rows_after_cursor(log: DataFrame, cursor: int, n: int) -> DataFrame:
     """First valid attempts of the ``n`` smallest ids above ``cursor`` that have
-    a valid attempt.  The id choice is a global top-n over distinct ids, so only
-    those ids reach the per-id selection."""
+    a valid attempt; only those ids reach the per-id selection."""
     valid = valid_attempts(log).filter(F.col("id") > cursor)
-    taken = valid.select("id").distinct().orderBy("id").limit(n)
-    chosen = valid.join(taken, "id", "left_semi")
+    bound = nth_smallest_id(valid, cursor, n)
+    if bound is None:
+        return conform(valid.limit(0))
+    chosen = valid.filter(F.col("id") <= bound)
     return conform(first_by_order(chosen, ["id"], first_attempt_order()))
 
 

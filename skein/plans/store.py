@@ -262,11 +262,13 @@ def refetch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def items_after(spark: SparkSession, data_dir: str, cursor: int = 0, n: int = 500) -> DataFrame:
-    """Every stored row of the ``n`` smallest distinct ids above ``cursor``."""
+    """Every stored row of the ``n`` smallest distinct ids above ``cursor``;
+    the id range they span is pushed into the scan."""
     posts = Archive(spark, data_dir).posts()
-    taken = (posts.select("id").filter(F.col("id") > cursor).distinct()
-             .orderBy("id").limit(n))
-    return posts.filter(F.col("id") > cursor).join(taken, "id", "left_semi").select(*POSTS_COLUMNS)
+    bound = store.nth_smallest_id(posts, cursor, n)
+    if bound is None:
+        return posts.limit(0)
+    return posts.filter((F.col("id") > cursor) & (F.col("id") <= bound)).select(*POSTS_COLUMNS)
 
 
 # --- expected-result SQL (DuckDB) stating the results of the jobs above ---------

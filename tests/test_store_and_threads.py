@@ -178,3 +178,13 @@ def test_rebuild_creates_a_missing_table_and_never_replaces_files(spark, sample_
     assert first.count() == again.count() > 0
     assert sorted(os.listdir(target)) == files_before
     assert store.read_posts_path(spark, target).count() == first.count()
+
+
+def test_nth_smallest_id_with_many_copies(spark):
+    ids = spark.createDataFrame([(1,)] * 50 + [(2,)] * 30 + [(5,), (9,), (9,)], "id long")
+    assert store.nth_smallest_id(ids, 0, 1) == 1
+    assert store.nth_smallest_id(ids, 0, 3) == 5
+    assert store.nth_smallest_id(ids, 1, 2) == 5
+    assert store.nth_smallest_id(ids, 0, 10) == 9
+    assert store.nth_smallest_id(ids, 9, 3) is None
+    assert store.nth_smallest_id(ids, 0, 0) is None
