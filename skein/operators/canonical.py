@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from skein.operators.common import first_by_order, flag_true, spread
+from skein.operators.common import first_by_order, flag_true, input_partitions, spread
 
 
 # Columns whose presence marks a more complete copy of an item; all of them
@@ -71,7 +71,8 @@ def fits_one_split_per_core(df: DataFrame) -> bool:
     """True when ``df`` is read in fewer input partitions than the cluster
     runs at once: a table that small costs less to shuffle whole than to
     summarize in extra stages."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    sizes = input_partitions(df)
+    return sizes is not None and sizes[0] < sizes[1]
 
 
 def canonical_items(posts: DataFrame, columns: list[str] | None = None,
