@@ -35,20 +35,27 @@ def build_session(master: str = "local[*]", app: str = "skein", partitions: int
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; a fresh local one only for local sessions."""
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote session: only the configured folder is known
+        root = spark.conf.get(CHECKPOINT_KEY, None)
+        if not root:
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on shared storage")
+        return root.rstrip("/")
+    root = context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        master = spark.sparkContext.master
+        master = context.master
         if not master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_KEY} to a folder on shared storage; the jobs write "
                 "intermediate tables and stream checkpoints there"
             )
         root = tempfile.mkdtemp(prefix="skein-")
-    spark.sparkContext.setCheckpointDir(root)
-    got = spark.sparkContext.getCheckpointDir()
+    context.setCheckpointDir(root)
+    got = context.getCheckpointDir()
     return (got or root).rstrip("/")
 
 
