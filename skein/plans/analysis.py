@@ -58,18 +58,22 @@ def _mentions(spark: SparkSession, data_dir: str, columns: list[str] | None = No
 
 
 def language_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's share of the month's mentions and its rank, per month."""
     return analytics.language_popularity_of(_mentions(spark, data_dir))
 
 
 def language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares slope of each language's monthly share (0 in months it is not mentioned)."""
     return analytics.language_trend_of(_mentions(spark, data_dir))
 
 
 def language_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items mentioning both languages of a pair."""
     return analytics.language_cooccurrence_of(_mentions(spark, data_dir))
 
 
 def thread_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Languages mentioned in each story's thread (the story and all its stored replies)."""
     posts = Archive(spark, data_dir).posts()
     roots = threads.thread_roots(posts)
     stories = threads.ids_with_type(posts, "story")
@@ -77,54 +81,67 @@ def thread_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popular_categories(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
+    """Count and total score by category among the k highest-scoring posts."""
     return analytics.popular_categories(_items(spark, data_dir)[1], k)
 
 
 def category_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix of post categories (job, poll, ask, show, link, text) per month."""
     return analytics.category_share_by_month(_items(spark, data_dir)[1])
 
 
 def top_stories_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-scoring stories of each month."""
     return analytics.top_stories_per_month(_items(spark, data_dir)[1])
 
 
 def top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 hosts most linked by stories, with their total score."""
     return analytics.top_domains(_items(spark, data_dir, ["type", "url", "score"])[1])
 
 
 def top_users(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k authors with the highest total score."""
     return analytics.top_users(_items(spark, data_dir, ["by", "score"])[1], k)
 
 
 def author_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items, stories, comments and score gained per author and month."""
     return analytics.author_monthly_activity(_items(spark, data_dir, ["by", "type", "score"])[1])
 
 
 def new_authors_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors whose first item falls in each month, and authors active in it."""
     return analytics.new_authors_per_month(_items(spark, data_dir, ["by"])[1])
 
 
 def weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items by type, UTC weekday and hour."""
     return analytics.weekly_rhythm(_items(spark, data_dir, ["type"])[1])
 
 
 def posts_by_type_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly stored items by type, with deleted and dead ones counted."""
     return analytics.posts_by_type_month(Archive(spark, data_dir).posts())
 
 
 def approx_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per month (HyperLogLog)."""
     return approx.approx_active_authors(_items(spark, data_dir, ["by"])[1])
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile score per type."""
     return approx.approx_score_quantiles(_items(spark, data_dir, ["type", "score"])[1])
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request count and approximate latency percentiles per worker."""
     return approx.approx_latency_quantiles(Archive(spark, data_dir).fetch_log())
 
 
 def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 tokens used by most items, to discover terms worth tracking."""
     posts = Archive(spark, data_dir).posts()
     if fits_one_split_per_core(posts):
         return approx.top_tokens(canonical_items(posts))
@@ -133,15 +150,18 @@ def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_threads_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct threads per author with at least 100 items."""
     return approx.approx_distinct_threads_per_author(
         _items(spark, data_dir, ["by", "type", "parent"])[1])
 
 
 def poll_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote share and rank of each option within its poll."""
     return analytics.poll_results(_items(spark, data_dir)[1])
 
 
 def reply_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each author replied directly to each other author."""
     return analytics.reply_pairs(_items(spark, data_dir, ["by", "parent"])[1])
 
 

@@ -21,6 +21,7 @@ def _range(archive: Archive, lo: int | None, hi: int | None) -> tuple[int | None
 
 def missing_ids(spark: SparkSession, data_dir: str, lo: int | None = None,
                 hi: int | None = None) -> DataFrame:
+    """Ids in [lo, hi] not yet settled (default: the campaign range of the queue)."""
     archive = Archive(spark, data_dir)
     lo, hi = _range(archive, lo, hi)
     return audit.missing_ids(spark, archive.posts(), archive.fetch_log(), lo, hi)
@@ -28,6 +29,7 @@ def missing_ids(spark: SparkSession, data_dir: str, lo: int | None = None,
 
 def chunk_coverage(spark: SparkSession, data_dir: str, lo: int | None = None,
                    hi: int | None = None) -> DataFrame:
+    """Per 1,000-id chunk of the range: ids expected, settled and fetched, and a status."""
     archive = Archive(spark, data_dir)
     lo, hi = _range(archive, lo, hi)
     return audit.chunk_coverage(spark, archive.posts(), archive.fetch_log(), lo, hi)
@@ -35,19 +37,23 @@ def chunk_coverage(spark: SparkSession, data_dir: str, lo: int | None = None,
 
 def ingest_progress(spark: SparkSession, data_dir: str, lo: int | None = None,
                     hi: int | None = None) -> DataFrame:
+    """Chunks in total, chunks complete and the percentage, from the data."""
     return audit.ingest_progress(chunk_coverage(spark, data_dir, lo, hi))
 
 
 def first_incomplete_chunks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k lowest chunks with ids not yet settled."""
     return audit.first_incomplete_chunks(chunk_coverage(spark, data_dir), k)
 
 
 def chunk_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty responses per minute for each queue chunk."""
     archive = Archive(spark, data_dir)
     return audit.chunk_throughput(archive.fetch_log(), archive.chunk_queue())
 
 
 def worker_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chunks touched, items fetched and attempts per downloader worker."""
     return audit.worker_totals(Archive(spark, data_dir).fetch_log())
 
 
@@ -64,23 +70,28 @@ def requeue_stale_chunks(spark: SparkSession, data_dir: str, now=None,
 
 
 def queue_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progress as the work queue itself records it."""
     return audit.queue_progress(Archive(spark, data_dir).chunk_queue())
 
 
 def completed_chunks_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue chunks marked completed that still have unsettled ids."""
     archive = Archive(spark, data_dir)
     return audit.completed_chunks_with_gaps(archive.posts(), archive.fetch_log(), archive.chunk_queue())
 
 
 def fetch_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error share per worker and UTC hour."""
     return audit.fetch_error_rates(Archive(spark, data_dir).fetch_log())
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each id that ever errored, its errors, attempts and final outcome."""
     return audit.retry_outcomes(Archive(spark, data_dir).fetch_log())
 
 
 def log_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch-log rows written more than once, with their number of copies."""
     return audit.log_repeats(Archive(spark, data_dir).fetch_log())
 
 

@@ -36,11 +36,13 @@ def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a tail-following download resumes: the highest stored id plus one."""
     return store.next_id(Archive(spark, data_dir).posts())
 
 
 def posts_in_range(spark: SparkSession, data_dir: str, lo: int | None = None,
                    hi: int | None = None) -> DataFrame:
+    """Stored rows with lo <= id <= hi (default: 10,000 ids from the smallest)."""
     posts = Archive(spark, data_dir).posts()
     if lo is None:
         lo = posts.agg(F.min("id").alias("lo")).first()["lo"]
@@ -61,15 +63,18 @@ def lookup_posts(spark: SparkSession, data_dir: str, ids: DataFrame | None = Non
 
 
 def with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows with absent flags as false and an absent type as 'unknown'."""
     return canonical.with_defaults(Archive(spark, data_dir).posts())
 
 
 def encode_kids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored row's reply list as JSON text, for export."""
     posts = Archive(spark, data_dir).posts()
     return posts.select("id", encode_kids_expr(F.col("kids")).alias("kids_json"))
 
 
 def decode_kids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older loader's reply-list text as an array of ids."""
     legacy = Archive(spark, data_dir).legacy_posts()
     return legacy.select("id", decode_kids_expr(F.col("kids")).alias("kids"))
 
@@ -110,10 +115,12 @@ def stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ok response decoded into the 13 item columns, with a clean flag."""
     return responses.parse_responses(Archive(spark, data_dir).fetch_log())
 
 
 def valid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses that become stored items, with their request times."""
     return responses.valid_responses(Archive(spark, data_dir).fetch_log())
 
 
@@ -128,10 +135,12 @@ def quarantine_responses(spark: SparkSession, data_dir: str,
 
 
 def first_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One item per id from the log: its first valid attempt."""
     return responses.first_per_id(Archive(spark, data_dir).fetch_log())
 
 
 def new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid attempts whose id is not stored yet, before choosing one per id."""
     archive = Archive(spark, data_dir)
     return store.new_posts(archive.posts(), archive.fetch_log())
 
@@ -150,6 +159,7 @@ def insert_new_posts(spark: SparkSession, data_dir: str, table: str | None = Non
 
 
 def append_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append every valid attempt's row to the stored table, without checking ids."""
     archive = Archive(spark, data_dir)
     target = _table(spark, archive, table)
     target.append(store.rows_to_append(archive.fetch_log()))
@@ -218,6 +228,7 @@ def dedupe_posts(spark: SparkSession, data_dir: str, table: str | None = None) -
 
 
 def migrate_legacy_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Convert the older loader's export and add the ids the stored table lacks."""
     archive = Archive(spark, data_dir)
     target = _table(spark, archive, table)
     target.append(store.legacy_rows_to_add(target.read(), archive.legacy_posts()))
@@ -249,15 +260,18 @@ def incremental_crawl(spark: SparkSession, data_dir: str, cursor_path: str | Non
 
 
 def fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of posting, how long items waited for their first valid fetch."""
     return responses.fetch_lag(Archive(spark, data_dir).fetch_log())
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns where stored rows differ from the first valid attempt of the id."""
     archive = Archive(spark, data_dir)
     return store.snapshot_diff(archive.posts(), archive.fetch_log())
 
 
 def refetch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How score, descendants and reply count moved between first and last attempt."""
     return store.refetch_drift(Archive(spark, data_dir).fetch_log())
 
 

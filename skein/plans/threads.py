@@ -18,6 +18,7 @@ def default_thread_item(posts: DataFrame, story_only: bool = False) -> int | Non
 
 
 def children_query(spark: SparkSession, data_dir: str, item_id: int | None = None) -> DataFrame:
+    """Stored rows of the direct replies listed in one item's kids."""
     posts = Archive(spark, data_dir).posts()
     item_id = item_id if item_id is not None else default_thread_item(posts)
     if item_id is None:
@@ -26,6 +27,7 @@ def children_query(spark: SparkSession, data_dir: str, item_id: int | None = Non
 
 
 def children_by_parent(spark: SparkSession, data_dir: str, item_id: int | None = None) -> DataFrame:
+    """Stored rows whose parent is the item."""
     posts = Archive(spark, data_dir).posts()
     item_id = item_id if item_id is not None else default_thread_item(posts)
     if item_id is None:
@@ -34,26 +36,32 @@ def children_by_parent(spark: SparkSession, data_dir: str, item_id: int | None =
 
 
 def kid_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One edge per listed reply: parent_id, position, kid_id."""
     return threads.kid_edges(Archive(spark, data_dir).posts())
 
 
 def kids_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item with replies: how many listed replies are stored."""
     return threads.kids_coverage(Archive(spark, data_dir).posts())
 
 
 def reply_link_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reply links recorded only on one side (kids or parent)."""
     return threads.reply_link_mismatch(Archive(spark, data_dir).posts())
 
 
 def dangling_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored replies whose parent item is not stored."""
     return threads.dangling_parents(Archive(spark, data_dir).posts())
 
 
 def thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The root of every stored item's thread and its depth below it."""
     return threads.thread_roots(Archive(spark, data_dir).posts())
 
 
 def thread_of(spark: SparkSession, data_dir: str, item_id: int | None = None) -> DataFrame:
+    """The whole stored reply tree under one item, with depths."""
     posts = Archive(spark, data_dir).posts()
     item_id = item_id if item_id is not None else default_thread_item(posts, story_only=True)
     if item_id is None:
@@ -62,21 +70,25 @@ def thread_of(spark: SparkSession, data_dir: str, item_id: int | None = None) ->
 
 
 def thread_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored replies under each story or poll against the reported count."""
     posts = Archive(spark, data_dir).posts()
     return threads.thread_sizes(posts, threads.thread_roots(posts))
 
 
 def thread_depth_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items per depth below their thread root."""
     posts = Archive(spark, data_dir).posts()
     return threads.depth_histogram(threads.thread_roots(posts))
 
 
 def busiest_threads(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The 100 stories with the most stored replies at all depths."""
     posts = Archive(spark, data_dir).posts()
     return threads.busiest_threads(posts, threads.thread_roots(posts), k)
 
 
 def first_reply_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from a story's posting to its first stored reply."""
     return threads.first_reply_delay(Archive(spark, data_dir).posts())
 
 
