@@ -90,6 +90,7 @@ def decode_entities(s: Column) -> Column:
 
 
 def strip_tags(s: Column) -> Column:
+    """Each tag (from < to the next >) replaced by a space."""
     return F.regexp_replace(s, TAG_PATTERN, " ")
 
 

@@ -36,6 +36,7 @@ def truncate_micros(ts: Column, unit_micros: int) -> Column:
 
 
 def hour_start(ts: Column) -> Column:
+    """Timestamp truncated to its UTC hour."""
     return truncate_micros(ts, MICROS_PER_HOUR)
 
 

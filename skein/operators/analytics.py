@@ -126,6 +126,7 @@ def monthly_language_share(mentions: DataFrame) -> DataFrame:
 
 
 def language_popularity(items: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per month and language: mentions, share of the month and dense rank."""
     return language_popularity_of(language_mentions(items, aliases))
 
 
@@ -139,6 +140,7 @@ def language_popularity_of(mentions: DataFrame) -> DataFrame:
 
 
 def months_since_2023(month) -> F.Column:
+    """Months from January 2023 to the month of a date."""
     return (F.year(month) - 2023) * 12 + F.month(month) - 1
 
 
@@ -226,6 +228,7 @@ def popular_categories(items: DataFrame, k: int = 1000) -> DataFrame:
 
 
 def category_share_by_month(items: DataFrame) -> DataFrame:
+    """Posts per category and month, with the category's share of the month."""
     posts = items.filter(F.col("type").isin(*POST_TYPES))
     per = (posts.groupBy(month_start(F.col("time")).alias("month"), post_category().alias("category"))
            .agg(F.count("*").alias("posts")))
@@ -235,6 +238,7 @@ def category_share_by_month(items: DataFrame) -> DataFrame:
 
 
 def top_stories_per_month(items: DataFrame, k: int = 10) -> DataFrame:
+    """The k highest-scoring stories of each month (ties by id), ranked."""
     stories = items.filter((F.col("type") == "story") & F.col("score").isNotNull()).select(
         month_start(F.col("time")).alias("month"), "id", "score", "title")
     rank = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("score"), "id"))
@@ -243,6 +247,7 @@ def top_stories_per_month(items: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_domains(items: DataFrame, k: int = 100) -> DataFrame:
+    """The k hosts most linked by stories (ties by host), with their total score."""
     stories = (items.filter(F.col("type") == "story")
                .select(url_host(F.col("url")).alias("host"), "score")
                .filter(F.col("host").isNotNull()))
@@ -261,6 +266,7 @@ def top_users(items: DataFrame, k: int = 100) -> DataFrame:
 
 
 def author_monthly_activity(items: DataFrame) -> DataFrame:
+    """Items, stories, comments and score per author and month."""
     return (items.filter(F.col("by").isNotNull())
             .groupBy("by", month_start(F.col("time")).alias("month"))
             .agg(F.count("*").cast("long").alias("items"),
@@ -283,6 +289,7 @@ def new_authors_per_month(items: DataFrame) -> DataFrame:
 
 
 def weekly_rhythm(items: DataFrame) -> DataFrame:
+    """Items per type, UTC weekday (1 = Monday) and hour."""
     return (items.groupBy("type", iso_weekday(F.col("time")).alias("weekday"),
                           utc_hour(F.col("time")).alias("hour"))
             .agg(F.count("*").cast("long").alias("items")))

@@ -21,11 +21,13 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_active_authors(items: DataFrame) -> DataFrame:
+    """Estimated distinct authors per month."""
     return (items.groupBy(month_start(F.col("time")).alias("month"))
             .agg(F.approx_count_distinct("by", DISTINCT_RSD).cast("long").alias("active_authors")))
 
 
 def approx_score_quantiles(items: DataFrame) -> DataFrame:
+    """Approximate median, 90th and 99th percentile score per type."""
     q = F.percentile_approx("score", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (items.filter(F.col("type").isNotNull() & F.col("score").isNotNull())
             .groupBy("type").agg(q.alias("q"))
@@ -33,6 +35,7 @@ def approx_score_quantiles(items: DataFrame) -> DataFrame:
 
 
 def approx_latency_quantiles(log: DataFrame) -> DataFrame:
+    """Attempts and approximate latency percentiles per worker."""
     q = F.percentile_approx("latency", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
     return (latency_seconds(log).groupBy("worker_id")
             .agg(F.count("*").cast("long").alias("attempts"), q.alias("q"))

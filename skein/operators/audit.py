@@ -114,6 +114,7 @@ def ingest_progress(coverage: DataFrame) -> DataFrame:
 
 
 def first_incomplete_chunks(coverage: DataFrame, k: int = 10) -> DataFrame:
+    """The k chunks with the smallest start that have unsettled ids."""
     return (coverage.filter(F.col("settled") < F.col("expected"))
             .select("start_id", "end_id", (F.col("expected") - F.col("settled")).alias("missing"))
             .orderBy("start_id").limit(k))
@@ -251,9 +252,11 @@ def log_repeats(log: DataFrame) -> DataFrame:
 
 
 def latency_seconds(log: DataFrame) -> DataFrame:
+    """Request latency in seconds for finished requests, with the worker."""
     return (log.filter(F.col("finished_at").isNotNull())
             .select("worker_id", seconds_between(F.col("started_at"), F.col("finished_at")).alias("latency")))
 
 
 def ten_minute_window(ts):
+    """Start of the 10-minute window, aligned to the epoch, holding a timestamp."""
     return truncate_micros(ts, 600_000_000)

@@ -22,6 +22,7 @@ ERROR = "error"
 
 
 def first_attempt_order():
+    """Earliest finished, then earliest started, then smallest body (NULLs last)."""
     return [
         F.col("finished_at").asc_nulls_last(),
         F.col("started_at").asc_nulls_last(),
@@ -30,6 +31,7 @@ def first_attempt_order():
 
 
 def last_attempt_order():
+    """Latest finished, then latest started, then largest body (NULLs last)."""
     return [
         F.col("finished_at").desc_nulls_last(),
         F.col("started_at").desc_nulls_last(),
@@ -86,6 +88,7 @@ def first_valid_attempts(log: DataFrame, parsed: DataFrame | None = None) -> Dat
 
 
 def first_per_id(log: DataFrame) -> DataFrame:
+    """The first valid attempt per id: 13 columns and its finish time."""
     return first_valid_attempts(log).select(*POSTS_COLUMNS, "finished_at")
 
 

@@ -173,6 +173,7 @@ class StoredTable:
 
 
 def read_posts_path(spark: SparkSession, path: str) -> DataFrame:
+    """A stored-table folder read with the fixed schema."""
     return spark.read.schema(POSTS_SCHEMA).parquet(path).select(*POSTS_COLUMNS)
 
 

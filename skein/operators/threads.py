@@ -62,6 +62,7 @@ def children_by_parent(posts: DataFrame, item_id: int) -> DataFrame:
 
 
 def stored_ids(posts: DataFrame) -> DataFrame:
+    """Distinct stored ids."""
     return posts.select("id").distinct()
 
 
@@ -211,6 +212,7 @@ def thread_of(posts: DataFrame, item_id: int) -> DataFrame:
 
 
 def ids_with_type(posts: DataFrame, *types: str) -> DataFrame:
+    """Distinct ids having a row of one of the given types."""
     return posts.filter(F.col("type").isin(*types)).select("id").distinct()
 
 
@@ -235,6 +237,7 @@ def thread_sizes(posts: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def depth_histogram(roots: DataFrame) -> DataFrame:
+    """Items per depth below their root; ids on a cycle excluded."""
     return (roots.filter(F.col("depth").isNotNull())
             .groupBy("depth").agg(F.count("*").alias("items")))
 

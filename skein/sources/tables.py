@@ -27,22 +27,27 @@ def read_posts(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def read_fetch_log(spark: SparkSession, path: str) -> DataFrame:
+    """The fetch log, one row per request."""
     return spark.read.schema(FETCH_LOG_SCHEMA).parquet(path)
 
 
 def read_chunk_queue(spark: SparkSession, path: str) -> DataFrame:
+    """The download work queue of id ranges."""
     return spark.read.schema(CHUNK_QUEUE_SCHEMA).parquet(path)
 
 
 def read_legacy_posts(spark: SparkSession, path: str) -> DataFrame:
+    """The older loader's export (kids as text)."""
     return spark.read.schema(LEGACY_POSTS_SCHEMA).parquet(path).select(*POSTS_COLUMNS)
 
 
 def read_language_aliases(spark: SparkSession, path: str) -> DataFrame:
+    """Word forms naming a language."""
     return spark.read.schema(LANGUAGE_ALIASES_SCHEMA).parquet(path)
 
 
 def read_watch_terms(spark: SparkSession, path: str) -> DataFrame:
+    """Terms whose use over time is tracked."""
     return spark.read.schema(WATCH_TERMS_SCHEMA).parquet(path)
 
 

@@ -68,6 +68,7 @@ def _attempt_better() -> Column:
 
 
 def first_attempt_state(spark: SparkSession, root: str) -> KeyedBestState:
+    """Best (first) valid attempt per id, kept under ``root``."""
     return KeyedBestState(spark, root, ["id"], first_attempt_order(), _attempt_better)
 
 

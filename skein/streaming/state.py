@@ -22,6 +22,7 @@ from skein.operators.common import committed, first_by_order
 
 
 def batch_folder(root: str, batch_id: int) -> str:
+    """Folder of micro-batch ``batch_id`` under ``root``."""
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
