@@ -56,27 +56,61 @@ class KeyedBestState:
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], order: list[Column],
-                 better: Callable[[], Column]):
+                 better: Callable[[], Column], compact_every: int = 50):
         self.spark = spark
         self.root = root
         self.keys = keys
         self.order = order
         self.better = better
+        self.compact_every = compact_every
+
+    def _compacted_root(self) -> str:
+        # A leading underscore keeps Spark's listing of ``root`` from seeing it.
+        return f"{self.root.rstrip('/')}/_compacted"
+
+    def _latest_compaction(self, before: int | None) -> int | None:
+        """The newest committed compaction covering only batches below ``before``."""
+        try:
+            marks = self.spark.read.parquet(self._compacted_root())
+        except AnalysisException:
+            return None
+        if before is not None:
+            marks = marks.filter(F.col("upto") < before)
+        done = sorted((r[0] for r in marks.select("upto").distinct().collect()), reverse=True)
+        for upto in done:
+            if committed(self.spark, f"{self._compacted_root()}/upto={upto}"):
+                return upto
+        return None
 
     def current(self, before: int | None = None, id_range: tuple | None = None) -> DataFrame | None:
         """Best row per key over the batches written so far (those below
-        ``before``); ``id_range`` limits the read to keys ``id`` in [lo, hi],
-        a filter the Parquet scan applies with its min/max statistics."""
+        ``before``): the latest compaction plus the batches after it.
+        ``id_range`` limits the read to keys ``id`` in [lo, hi], a filter the
+        Parquet scan applies with its min/max statistics."""
         rows = read_batches(self.spark, self.root, before)
         if rows is None:
             return None
+        upto = self._latest_compaction(before)
+        rows = rows.drop("batch") if upto is None else rows.filter(F.col("batch") > upto).drop("batch")
+        if upto is not None:
+            base = self.spark.read.parquet(f"{self._compacted_root()}/upto={upto}")
+            rows = base.unionByName(rows)
         if id_range is not None and id_range[0] is not None:
             rows = rows.filter(F.col("id").between(*id_range))
-        return first_by_order(rows.drop("batch"), self.keys, self.order)
+        return first_by_order(rows, self.keys, self.order)
+
+    def compact(self, upto: int) -> None:
+        """Write the best row per key over batches up to ``upto`` once, so
+        later reads skip those batch folders.  Nothing is deleted."""
+        best = self.current(before=upto + 1)
+        if best is not None:
+            write_once(best.sortWithinPartitions(*self.keys), f"{self._compacted_root()}/upto={upto}")
 
     def merge(self, batch_id: int, candidates: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """Write the candidates that improve on the state; return them and the
         previous best rows they replace."""
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id - 1)  # earlier batches are all committed by now
         best = first_by_order(candidates, self.keys, self.order)
         id_range = None
         if self.keys == ["id"]:

@@ -118,3 +118,16 @@ def test_item_feed_resumes_without_refetching(spark, tmp_path):
     assert ids == list(range(1, 34))
     statuses = {r["id"]: r["status"] for r in second.collect()}
     assert statuses[14] == "absent" and statuses[10] == "error" and statuses[11] == "ok"
+
+
+def test_compacted_state_equals_uncompacted(spark, tmp_path):
+    def run(root, every):
+        state = KeyedBestState(spark, str(tmp_path / root), ["id"], [F.col("v").asc()],
+                               lambda: F.col("v") < F.col("prev_v"), compact_every=every)
+        batches = [[(1, 9), (2, 5)], [(1, 7), (3, 3)], [(2, 6), (4, 1)], [(1, 8), (2, 2)], [(5, 5), (3, 0)]]
+        for b, rows in enumerate(batches):
+            state.merge(b, spark.createDataFrame(rows, "id long, v long"))
+        return sorted(tuple(r) for r in state.current().collect())
+    plain, compacted = run("plain", 0), run("compacted", 2)
+    assert plain == compacted == [(1, 7), (2, 2), (3, 0), (4, 1), (5, 5)]
+    assert os.path.isdir(tmp_path / "compacted" / "_compacted" / "upto=3")
