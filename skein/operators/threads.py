@@ -242,6 +242,16 @@ def depth_histogram(roots: DataFrame) -> DataFrame:
             .groupBy("depth").agg(F.count("*").alias("items")))
 
 
+def depth_by_root_type(posts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Items per depth below their root, split by the root's type (the
+    smallest non-NULL type over the root's rows); ids on a cycle excluded."""
+    root_type = posts.groupBy("id").agg(F.min("type").alias("root_type")).withColumnRenamed("id", "root_id")
+    placed = roots.filter(F.col("depth").isNotNull()).join(root_type, "root_id", "left")
+    return (placed.groupBy("root_type", "depth")
+            .agg(F.count("*").cast("long").alias("items"))
+            .select("root_type", F.col("depth").cast("int"), "items"))
+
+
 def busiest_threads(posts: DataFrame, roots: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` stories with most stored replies at all depths (ties by id)."""
     stories = posts.groupBy("id").agg(

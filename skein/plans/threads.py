@@ -81,6 +81,12 @@ def thread_depth_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.depth_histogram(threads.thread_roots(posts))
 
 
+def reply_depth_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items per depth below their thread root, split by the root's type."""
+    posts = Archive(spark, data_dir).posts()
+    return threads.depth_by_root_type(posts, threads.thread_roots(posts))
+
+
 def busiest_threads(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The 100 stories with the most stored replies at all depths."""
     posts = Archive(spark, data_dir).posts()
@@ -192,3 +198,10 @@ walk(id, depth) AS (
 )
 SELECT id, CAST(min(depth) AS INTEGER) AS depth FROM walk WHERE id <> {DEFAULT_STORY_SQL} GROUP BY id
 """
+
+REPLY_DEPTH_BY_TYPE_SQL = f"""
+WITH r AS ({THREAD_ROOTS_SQL}),
+t AS (SELECT id AS root_id, min(type) AS root_type FROM posts GROUP BY id)
+SELECT t.root_type, r.depth, count(*)::BIGINT AS items
+FROM r LEFT JOIN t USING (root_id) WHERE r.depth IS NOT NULL GROUP BY 1, 2
+"""

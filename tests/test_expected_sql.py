@@ -75,6 +75,7 @@ CASES = [
     ("poll_results", analysis.poll_results, analysis.POLL_RESULTS_SQL),
     ("fetch_lag", store.fetch_lag, store.FETCH_LAG_SQL),
     ("reply_pairs", analysis.reply_pairs, analysis.REPLY_PAIRS_SQL),
+    ("reply_depth_by_type", threads.reply_depth_by_type, threads.REPLY_DEPTH_BY_TYPE_SQL),
     ("term_counts_stream", streams.term_counts_stream, streams.TERM_COUNTS_STREAM_SQL),
     ("author_score_stream", streams.author_score_stream, streams.AUTHOR_SCORE_STREAM_SQL),
     ("ingest_rate_stream", streams.ingest_rate_stream, streams.INGEST_RATE_STREAM_SQL),
