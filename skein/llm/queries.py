@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from skein.llm import exact_dedup, language_id, mixing, near_dedup, packing, quality, warc
+from skein.llm import exact_dedup, language_id, mixing, near_dedup, packing, quality, suffix_dedup, warc
 from skein.session import work_path
 from skein.sources.tables import table_path
 
@@ -39,6 +39,13 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier."""
+    cut = suffix_dedup.remove_repeats(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones that are not held out."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
