@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from skein.llm import exact_dedup, language_id, mixing, near_dedup, nearest, packing, quality, suffix_dedup, warc
+from skein.llm import exact_dedup, language_id, language_model, mixing, near_dedup, nearest, packing, quality, suffix_dedup, warc
 from skein.session import work_path
 from skein.sources.tables import table_path
 
@@ -60,6 +60,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), similarity=0.85)
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from those that are not held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return language_model.score_texts(docs, docs.filter(~_held_out(5, 1))).select(
+        "doc_id", _held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = _table(spark, data_dir, "embeddings")
