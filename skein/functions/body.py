@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from skein.functions.json_text import whole_json
 from skein.schema import BODY_KEY_KINDS, POSTS_COLUMNS, POSTS_SCHEMA
 
 NOT_JSON = "not_json"
@@ -67,11 +68,10 @@ def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     in the JVM.
     """
     keep = df.columns
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(body)))
+    parsed = df.withColumn("_v", whole_json(F.col(body)))
     typed = parsed.select(
         *keep, "_v",
-        (F.coalesce(F.schema_of_variant("_v").startswith("OBJECT<"), F.lit(False))
-         & F.rtrim(F.col(body)).endswith("}")).alias("_obj"),
+        F.coalesce(F.schema_of_variant("_v").startswith("OBJECT<"), F.lit(False)).alias("_obj"),
         *[_key_type(F.col("_v"), k).alias(f"_t_{k}") for k in POSTS_COLUMNS],
     )
     v, is_object = F.col("_v"), F.col("_obj")

@@ -10,78 +10,69 @@ stray ``<`` in a title cannot swallow the start of the body.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column, functions as F
 
 TOKEN_PATTERN = "[a-z0-9]+[+#]*"
 TAG_PATTERN = "<[^>]*>"
 
-# Named entities whose character is ASCII, as name -> character.  Any other
-# recognised entity decodes to a character that cannot be part of a token, so it
-# is replaced by a space.
-ASCII_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "num": "#",
-    "plus": "+", "excl": "!", "dollar": "$", "percnt": "%", "lpar": "(",
-    "rpar": ")", "ast": "*", "comma": ",", "period": ".", "sol": "/",
-    "colon": ":", "semi": ";", "equals": "=", "quest": "?", "commat": "@",
-    "lsqb": "[", "rsqb": "]", "bsol": "\\", "lowbar": "_", "grave": "`",
-    "lcub": "{", "rcub": "}", "verbar": "|", "Hat": "^", "Tab": "\t",
-    "NewLine": "\n",
-}
-
-# Common named entities for non-ASCII characters (punctuation, symbols and
-# spaces); accented letters are recognised by their suffix instead.
-NON_ASCII_ENTITIES = [
-    "nbsp", "ensp", "emsp", "thinsp", "zwnj", "zwj", "shy", "ndash", "mdash",
-    "hellip", "lsquo", "rsquo", "sbquo", "ldquo", "rdquo", "bdquo", "laquo",
-    "raquo", "lsaquo", "rsaquo", "bull", "middot", "copy", "reg", "trade",
-    "deg", "plusmn", "times", "divide", "micro", "para", "sect", "cent",
-    "pound", "yen", "euro", "curren", "iexcl", "iquest", "dagger", "Dagger",
-    "permil", "prime", "Prime", "larr", "rarr", "uarr", "darr", "harr", "rArr",
-    "lArr", "hArr", "le", "ge", "ne", "asymp", "infin", "sum", "minus",
-    "radic", "frac12", "frac14", "frac34", "sup1", "sup2", "sup3", "ordf",
-    "ordm", "not", "macr", "acute", "cedil", "uml", "brvbar", "szlig", "eth",
-    "ETH", "thorn", "THORN", "alpha", "beta", "gamma", "delta", "pi", "sigma",
-    "omega", "lambda", "mu", "hearts", "spades", "clubs", "diams", "check",
-]
-ACCENTED_LETTER = "^[A-Za-z]{1,2}(acute|grave|circ|uml|tilde|ring|cedil|slash|lig)$"
-
-_ENTITY_HEAD = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});"
-
-
-def _entity_map() -> Column:
-    pairs = []
-    for name, char in ASCII_ENTITIES.items():
-        pairs += [F.lit(name), F.lit(char)]
-    for name in NON_ASCII_ENTITIES:
-        pairs += [F.lit(name), F.lit(" ")]
-    return F.create_map(*pairs)
+# What tokenization sees of each named entity: ASCII characters as they are, all
+# others as a space, since they cannot be part of a token.  Lower-casing first keeps
+# the two that have an ASCII lower-case form.
+_SEEN = {name: "".join(c if ord(c) < 128 else " " for c in value.lower()) for name, value in html5.items()}
+_ASCII_NAMES = {name: seen for name, seen in _SEEN.items() if seen.strip(" ")}
+# One text to search in, since a list of two thousand literals takes seconds to plan.
+_SPACE_NAMES = " " + " ".join(sorted(_SEEN.keys() - _ASCII_NAMES.keys())) + " "
+# Older names are also recognised without a closing semicolon, the longest first.
+_OPEN_NAMES = "^(" + "|".join(sorted((n for n in _SEEN if not n.endswith(";")), key=len, reverse=True)) + ")"
+
+_NUMERIC = "^(#(?:[0-9]+|[xX][0-9a-fA-F]+);?)"
+_BEYOND_UNICODE = 0x110000
+
+
+def _number(piece: Column) -> Column:
+    """Code point of a numeric entity at the start of ``piece``, else NULL."""
+    decimal = F.regexp_extract(piece, "^#0*([0-9]+)", 1)
+    hexadecimal = F.regexp_extract(piece, "^#[xX]0*([0-9a-fA-F]+)", 1)
+    return (F.when(F.length(decimal) > 7, F.lit(_BEYOND_UNICODE)).when(decimal != "", decimal.try_cast("int"))
+            .when(F.length(hexadecimal) > 6, F.lit(_BEYOND_UNICODE))
+            .when(hexadecimal != "", F.conv(hexadecimal, 16, 10).try_cast("int")))
+
+
+def _character(code: Column) -> Column:
+    """What tokenization sees of a code point; HTML drops control and non-characters."""
+    dropped = (code.between(1, 8) | (code == 11) | code.between(14, 31) | (code == 127) | code.between(0xFDD0, 0xFDEF)
+               | ((code < _BEYOND_UNICODE) & (code.bitwiseAND(F.lit(0xFFFE)) == 0xFFFE)))
+    return (F.when(dropped, F.lit("")).when(code.between(1, 127), F.chr(code))
+            .when(code == 0x212A, F.lit("k")).when(code == 0x130, F.lit("i ")).otherwise(F.lit(" ")))
 
 
 def _decode_piece(piece: Column) -> Column:
     """Decode the entity at the start of the text that followed an '&'."""
-    head = F.regexp_extract(piece, _ENTITY_HEAD, 1)
-    rest = F.substring(piece, F.length(head) + 2, 1 << 30)
-    dec = F.regexp_extract(head, "^#([0-9]+)$", 1)
-    hexa = F.regexp_extract(head, "^#[xX]([0-9a-fA-F]+)$", 1)
-    code = (F.when(dec != "", dec.cast("long"))
-            .when(hexa != "", F.conv(hexa, 16, 10).cast("long")))
-    # Characters past ASCII cannot be part of a token; a space keeps tokens apart.
-    numeric = F.when((code > 0) & (code < 128), F.chr(code)).otherwise(F.lit(" "))
-    named = F.coalesce(
-        _entity_map()[head],
-        F.when(head.rlike(ACCENTED_LETTER), F.lit(" ")),
-    )
-    return (F.when(head == "", F.concat(F.lit("&"), piece))
-            .when(code.isNotNull(), F.concat(numeric, rest))
-            .when(named.isNotNull(), F.concat(named, rest))
-            .otherwise(F.concat(F.lit("&"), piece)))
+    known = F.create_map(*(F.lit(x) for pair in _ASCII_NAMES.items() for x in pair))
+    closed = F.regexp_extract(piece, "^([A-Za-z][A-Za-z0-9]*;)", 1)
+    opened = F.regexp_extract(piece, _OPEN_NAMES, 1)
+
+    def seen(name: Column) -> Column:
+        return F.coalesce(F.try_element_at(known, name), F.when(F.contains(F.lit(_SPACE_NAMES), F.concat(F.lit(" "), name, F.lit(" "))), F.lit(" ")))
+
+    def rest(head: Column) -> Column:
+        return F.substring(piece, F.length(head) + 1, F.length(piece))
+
+    code = _number(piece)
+    return F.coalesce(
+        F.when(code.isNotNull(), F.concat(_character(code), rest(F.regexp_extract(piece, _NUMERIC, 1)))),
+        F.concat(seen(closed), rest(closed)),
+        F.concat(seen(opened), rest(opened)),
+        F.concat(F.lit("&"), piece))
 
 
 def decode_entities(s: Column) -> Column:
     """Decode HTML entities, one pass, as far as tokenization needs.
 
-    Named and numeric entities for ASCII characters become those characters;
-    entities for other characters become a space; unknown names stay as text.
+    All names and numbers that HTML defines are recognised.  Those for ASCII
+    characters become those characters, others a space; unknown names stay as text.
     Strings without '&' skip the work.
     """
     parts = F.split(s, "&", -1)

@@ -4,12 +4,15 @@ session time zone is."""
 from pyspark.sql import Column, functions as F
 
 SECONDS_PER_DAY = 86400
+# 0001-01-01 and 9999-12-31 in days since 1970-01-01.
+FIRST_DAY, LAST_DAY = -719162, 2932896
 MICROS_PER_HOUR = 3_600_000_000
 
 
 def utc_date(epoch_seconds: Column) -> Column:
-    """UTC calendar date of an epoch-seconds column."""
-    return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).cast("int"))
+    """UTC calendar date of an epoch-seconds column; NULL outside the years 1 to 9999."""
+    days = F.floor(epoch_seconds / SECONDS_PER_DAY)
+    return F.when(days.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(days.try_cast("int")))
 
 
 def month_start(epoch_seconds: Column) -> Column:

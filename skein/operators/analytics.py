@@ -297,19 +297,15 @@ def weekly_rhythm(items: DataFrame) -> DataFrame:
 
 def posts_by_type_month(posts: DataFrame) -> DataFrame:
     """Monthly items by type over distinct ids (deleted and dead included); an
-    id's row is its smallest time, then smallest type."""
-    w = Window.partitionBy("id").orderBy(F.col("time").asc_nulls_last(), F.col("type").asc_nulls_last())
+    id's row is its smallest time, then smallest type, then one that is deleted or dead."""
+    flags = [F.coalesce(c, F.lit(False)) for c in ("deleted", "dead")]
+    w = Window.partitionBy("id").orderBy("time", F.col("type").asc_nulls_last(), *(f.desc() for f in flags))
     one = (posts.filter(F.col("time").isNotNull())
            .withColumn("_r", F.row_number().over(w)).filter("_r = 1"))
-    ids = posts.groupBy("id").agg(
-        F.max(F.coalesce("deleted", F.lit(False))).alias("any_deleted"),
-        F.max(F.coalesce("dead", F.lit(False))).alias("any_dead"))
-    return (one.select("id", "type", month_start(F.col("time")).alias("month"))
-            .join(ids, "id")
-            .groupBy("month", "type")
+    return (one.groupBy(month_start(F.col("time")).alias("month"), "type")
             .agg(F.count("*").cast("long").alias("items"),
-                 F.count_if("any_deleted").cast("long").alias("deleted"),
-                 F.count_if("any_dead").cast("long").alias("dead")))
+                 F.count_if(flags[0]).cast("long").alias("deleted"),
+                 F.count_if(flags[1]).cast("long").alias("dead")))
 
 
 def poll_results(items: DataFrame) -> DataFrame:

@@ -216,8 +216,8 @@ def snapshot_diff(stored: DataFrame, log: DataFrame) -> DataFrame:
 
 def refetch_drift(log: DataFrame) -> DataFrame:
     """Per id with valid attempts at two or more start times: change of score,
-    descendants and kid count from the first to the last attempt, and whether
-    it became deleted."""
+    descendants and kid count from the first to the last attempt (NULL beyond 32
+    bits), and whether it became deleted."""
     valid = valid_attempts(log)
     snap = F.struct("score", "descendants", F.size("kids").alias("n_kids"),
                     F.when(F.col("kids").isNull(), F.lit(None)).otherwise(F.lit(1)).alias("has_kids"),
@@ -235,8 +235,8 @@ def refetch_drift(log: DataFrame) -> DataFrame:
     kids_l = F.when(F.col("l.has_kids").isNotNull(), F.col("l.n_kids"))
     return per_id.select(
         "id",
-        (F.col("l.score") - F.col("f.score")).cast("int").alias("score_change"),
-        (F.col("l.descendants") - F.col("f.descendants")).cast("int").alias("descendants_change"),
+        F.try_subtract("l.score", "f.score").alias("score_change"),
+        F.try_subtract("l.descendants", "f.descendants").alias("descendants_change"),
         (kids_l - kids_f).cast("int").alias("kids_change"),
         (~F.coalesce(F.col("f.deleted"), F.lit(False)) & F.coalesce(F.col("l.deleted"), F.lit(False)))
         .alias("became_deleted"),

@@ -276,15 +276,13 @@ FROM live GROUP BY 1, 2, 3
 
 POSTS_BY_TYPE_MONTH_SQL = """
 WITH one AS (
-  SELECT * FROM (SELECT id, type, "time", row_number() OVER (PARTITION BY id ORDER BY "time" NULLS LAST,
-                 type NULLS LAST) AS rn FROM posts WHERE "time" IS NOT NULL) WHERE rn = 1
-),
-flags AS (SELECT id, bool_or(coalesce(deleted, false)) AS d, bool_or(coalesce(dead, false)) AS x
-          FROM posts GROUP BY id)
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "time", type NULLS LAST, coalesce(deleted, false) DESC,
+         coalesce(dead, false) DESC) AS rn FROM posts WHERE "time" IS NOT NULL
+)
 SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor("time" / 86400) AS INTEGER)) AS DATE) AS month,
-       type, count(*)::BIGINT AS items, count(*) FILTER (WHERE d)::BIGINT AS deleted,
-       count(*) FILTER (WHERE x)::BIGINT AS dead
-FROM one JOIN flags USING (id) GROUP BY 1, 2
+       type, count(*)::BIGINT AS items, count(*) FILTER (WHERE deleted)::BIGINT AS deleted,
+       count(*) FILTER (WHERE dead)::BIGINT AS dead
+FROM one WHERE rn = 1 GROUP BY 1, 2
 """
 
 APPROX_ACTIVE_AUTHORS_SQL = f"""

@@ -29,7 +29,7 @@ from skein.plans.sql_fragments import PARSED_CTE, tokens_sql
 from skein.schema import FETCH_LOG_SCHEMA, POSTS_COLUMNS
 from skein.session import work_path
 from skein.sources.tables import Archive
-from skein.streaming.state import KeyedBestState, SnapshotTable, batch_folder, read_batches, write_once
+from skein.streaming.state import KeyedBestState, SnapshotTable
 
 TEN_MINUTES_MICROS = 600_000_000
 CHUNK_SIZE = 1000
@@ -39,13 +39,14 @@ def log_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     """The fetch log as a stream, with its fixed schema.
 
     ``path`` is a glob such as ``logs/*`` (every file or table the downloader
-    has added to a folder), or a table path, which is read as the glob
-    ``<path>*`` so that it matches a single Parquet file as well."""
+    has added to a folder), or the path of one table, a folder or a single file."""
     reader = spark.readStream.schema(FETCH_LOG_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if not any(ch in path for ch in "*?[{"):
-        path = path.rstrip("/") + "*"
+        # A stream reads a single file only by a glob; this one matches just the path.
+        path = path.rstrip("/")
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
@@ -132,27 +133,14 @@ def item_stream(spark: SparkSession, data_dir: str, cursor: int = 0,
 def ingest_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                   max_files: int | None = None) -> DataFrame:
     """Insert each new id's first valid attempt into the stored table as the
-    log streams in; a restarted stream adds no id twice.  Each batch's rows go
-    to the table folder ``batch=<id>``; the ids already stored are the base
-    table plus the folders of earlier batches."""
+    log streams in; a restarted stream adds no id twice.  The first attempt of each
+    id is kept as state, so one that arrives late still replaces a re-fetch that was
+    read before it; the ids already stored are left as they are."""
     archive = Archive(spark, data_dir)
-    work = work or work_path(spark, "ingest-stream")
-    table_root = f"{work}/posts"
-    base = archive.path("posts")
-
-    def stored_before(batch_id: int) -> DataFrame:
-        stored = store_ops.read_posts_path(spark, base)
-        earlier = read_batches(spark, table_root, before=batch_id)
-        if earlier is not None:
-            stored = stored.unionByName(earlier.select(*POSTS_COLUMNS))
-        return stored
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = store_ops.rows_to_insert(stored_before(batch_id), batch)
-        write_once(rows, batch_folder(table_root, batch_id))
-
-    run_to_end(log_stream(spark, archive.path("fetch_log"), max_files), f"{work}/checkpoint", handle)
-    return stored_before(1 << 62)
+    job = FirstAttemptJob(spark, work or work_path(spark, "ingest-stream"))
+    job.run(archive.path("fetch_log"), max_files)
+    stored = archive.posts()
+    return stored.unionByName(job.items().join(stored.select("id"), "id", "left_anti").select(*POSTS_COLUMNS))
 
 
 def _term_delta(terms: DataFrame):

@@ -1,24 +1,24 @@
 """Restart-safe state for micro-batch jobs, kept as Parquet folders.
 
-Each micro-batch ``b`` writes only into folders named ``batch=b``, and only
-once: when a batch is replayed after a crash and its folder was already
-committed (it holds Spark's ``_SUCCESS`` marker), the folder is reused as it
-is.  Reads of earlier state take folders with ``batch < b``.  A replayed batch
+Each micro-batch ``b`` writes below folders named ``batch=b``, every try into a
+new folder of its own, and is done once a try is committed (it holds Spark's
+``_SUCCESS`` marker): when a batch is replayed after a crash, a committed try is
+reused as it is, and what a failed try left is passed over.  Reads of earlier state take folders with ``batch < b``.  A replayed batch
 therefore sees exactly what it saw the first time, a restart never counts a
 row twice, and nothing written earlier is ever deleted.  The stream's
 checkpoint commits the offset only after the batch's folders are written.
-A folder left uncommitted by a crash during its own commit makes the replay
-fail instead of being overwritten.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from skein.operators.common import committed, first_by_order
+from skein.operators.common import first_by_order
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -26,24 +26,37 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
-def write_once(df: DataFrame, folder: str) -> None:
-    """Write ``df`` to ``folder`` unless a completed write is already there."""
-    if not committed(df.sparkSession, folder):
-        df.write.parquet(folder)
+def committed_tries(spark: SparkSession, root: str, level: str) -> dict[int, str]:
+    """The completed write of each folder ``<level>=<number>`` under ``root``, by number."""
+    # Spark's readers hide files whose names begin with "_", so Hadoop lists the markers.
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{level}=*/try=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(marks)
+    paths = sorted(f.getPath().getParent().toString() for f in found or ())
+    return {int(re.search(rf"/{level}=(\d+)/try=[^/]+$", p)[1]): p for p in reversed(paths)}
+
+
+def write_once(df: DataFrame, folder: str) -> str:
+    """Write ``df`` below ``folder`` unless a completed write is already there; return
+    the folder of the completed write.
+
+    Each try has a folder of its own, so what a failed one left behind is never read
+    and never in the way."""
+    root, _, name = folder.rstrip("/").rpartition("/")
+    level, _, number = name.partition("=")
+    done = committed_tries(df.sparkSession, root, level).get(int(number))
+    if done is None:
+        done = f"{folder}/try={uuid.uuid4().hex}"
+        df.write.parquet(done)
+    return done
 
 
 def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """All batch folders under ``root`` (those below ``before`` if given), or
     None when nothing was written yet."""
-    try:
-        df = spark.read.parquet(root)
-    except AnalysisException:
+    done = {b: path for b, path in committed_tries(spark, root, "batch").items() if before is None or b < before}
+    if not done:
         return None
-    if "batch" not in df.columns:
-        return None
-    if before is not None:
-        df = df.filter(F.col("batch") < before)
-    return df
+    return spark.read.option("basePath", root).parquet(*done.values()).drop("try")
 
 
 class KeyedBestState:
@@ -70,17 +83,8 @@ class KeyedBestState:
 
     def _latest_compaction(self, before: int | None) -> int | None:
         """The newest committed compaction covering only batches below ``before``."""
-        try:
-            marks = self.spark.read.parquet(self._compacted_root())
-        except AnalysisException:
-            return None
-        if before is not None:
-            marks = marks.filter(F.col("upto") < before)
-        done = sorted((r[0] for r in marks.select("upto").distinct().collect()), reverse=True)
-        for upto in done:
-            if committed(self.spark, f"{self._compacted_root()}/upto={upto}"):
-                return upto
-        return None
+        done = committed_tries(self.spark, self._compacted_root(), "upto")
+        return max((upto for upto in done if before is None or upto < before), default=None)
 
     def current(self, before: int | None = None, id_range: tuple | None = None) -> DataFrame | None:
         """Best row per key over the batches written so far (those below
@@ -93,7 +97,7 @@ class KeyedBestState:
         upto = self._latest_compaction(before)
         rows = rows.drop("batch") if upto is None else rows.filter(F.col("batch") > upto).drop("batch")
         if upto is not None:
-            base = self.spark.read.parquet(f"{self._compacted_root()}/upto={upto}")
+            base = self.spark.read.parquet(committed_tries(self.spark, self._compacted_root(), "upto")[upto])
             rows = base.unionByName(rows)
         if id_range is not None and id_range[0] is not None:
             rows = rows.filter(F.col("id").between(*id_range))
@@ -127,9 +131,8 @@ class KeyedBestState:
             joined = best.join(renamed, self.keys, "left")
             improved = joined.filter(F.col("_has_prev").isNull() | self.better()).select(*best.columns)
             replaced = prev.join(improved.select(*self.keys), self.keys, "left_semi")
-        folder = batch_folder(self.root, batch_id)
         # Sorted by key, so later batches can skip this folder's row groups.
-        write_once(improved.sortWithinPartitions(*self.keys), folder)
+        folder = write_once(improved.sortWithinPartitions(*self.keys), batch_folder(self.root, batch_id))
         improved = self.spark.read.parquet(folder)
         if replaced is not None:
             replaced = replaced.select(*improved.columns)

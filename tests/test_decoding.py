@@ -86,3 +86,14 @@ def test_url_host(spark):
     df = spark.createDataFrame([(u,) for u in urls], "u string")
     got = [r[0] for r in df.select(url_host(F.col("u"))).collect()]
     assert got == ["example.com", "sub.example.org", None, "bücher.example", None, None]
+
+
+def test_only_one_complete_value_counts(spark):
+    """Bodies and kids texts made up for the test, with white space or more text around the value."""
+    cases = [('{"id":1}\n', None), ('\t{"id":1} ', None), ('{"id":1}{"id":2}', "not_json"), ('{"id":1} junk}', "not_json"),
+             ('{"id":1},{"id":2}', "not_json"), ('{"id":1}] ,[{"id":2}', "not_json"), ('[{"id":1}]', "not_json"), ("", "not_json")]
+    df = spark.createDataFrame([(i, b) for i, (b, _) in enumerate(cases)], "n int, body string")
+    got = {r["n"]: r["reason"] for r in decode_bodies(df).select("n", "reason").collect()}
+    assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
+    kids = spark.createDataFrame([("[1,2]abc",), ("[1,2],[3]",), ("[1, 2]\n",), ("[1][2]",)], "t string")
+    assert [r[0] for r in kids.select(decode_kids(F.col("t"))).collect()] == [None, None, [1, 2], None]

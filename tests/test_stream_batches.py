@@ -3,11 +3,14 @@ files, end equal to the answer over the whole log."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skein.schema import FETCH_LOG_SCHEMA
-from skein.streaming import jobs
+from skein.streaming import jobs, state
 from skein.plans import store
 from tests.conftest import TABLES, assert_same_rows, duck
 
@@ -32,7 +35,7 @@ def split_archive(spark, sample_dir, tmp_path_factory):
 
 CASES = [
     ("item_stream", lambda s, d: jobs.item_stream(s, d, max_files=1), store.REBUILD_POSTS_SQL),
-    ("ingest_stream", lambda s, d: jobs.ingest_stream(s, d, max_files=PARTS), store.FULL_DOWNLOAD_SQL),
+    ("ingest_stream", lambda s, d: jobs.ingest_stream(s, d, max_files=1), store.FULL_DOWNLOAD_SQL),
     ("term_counts_stream", lambda s, d: jobs.term_counts_stream(s, d, max_files=1), jobs.TERM_COUNTS_STREAM_SQL),
     ("author_score_stream", lambda s, d: jobs.author_score_stream(s, d, max_files=1), jobs.AUTHOR_SCORE_STREAM_SQL),
     ("ingest_rate_stream", lambda s, d: jobs.ingest_rate_stream(s, d, max_files=1), jobs.INGEST_RATE_STREAM_SQL),
@@ -47,6 +50,32 @@ def test_stream_over_several_batches(spark, split_archive, name, job, sql):
     assert_same_rows(job(spark, split_archive), duck(split_archive), sql, name)
 
 
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_restart_after_failed_write(spark, split_archive, tmp_path, monkeypatch, name, job, sql):
+    """A batch that fails during its write leaves files behind; the next run completes it."""
+    work, write, calls = str(tmp_path / "w"), state.write_once, []
+
+    def failing(df, folder):
+        calls.append(folder)
+        if len(calls) == 2:
+            df.limit(1).write.parquet(f"{folder}/try=broken")
+            os.remove(f"{folder}/try=broken/_SUCCESS")
+            raise OSError("made up for the test: the write broke off")
+        return write(df, folder)
+
+    run = getattr(jobs, name)
+    monkeypatch.setattr(state, "write_once", failing)
+    with pytest.raises(StreamingQueryException):
+        run(spark, split_archive, work=work, max_files=1)
+    assert_same_rows(run(spark, split_archive, work=work, max_files=1), duck(split_archive), sql, name)
+
+
+def test_stream_reads_only_the_named_table(spark, split_archive):
+    log = spark.read.parquet(f"{split_archive}/fetch_log.parquet")
+    log.write.parquet(f"{split_archive}/fetch_log.parquet_backup")
+    assert_same_rows(jobs.error_burst_stream(spark, split_archive), duck(split_archive), jobs.ERROR_BURST_STREAM_SQL)
+
+
 def test_restart_gives_same_result(spark, split_archive, tmp_path):
     work = str(tmp_path / "w")
     first = jobs.author_score_stream(spark, split_archive, work=work, max_files=1)

@@ -3,48 +3,24 @@ generated HTML-like text (tags, entities, language names, non-ASCII)."""
 
 from __future__ import annotations
 
+import html
 import re
+from html.entities import html5
 
 from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from skein.functions.text import (
-    ACCENTED_LETTER, ASCII_ENTITIES, NON_ASCII_ENTITIES, TOKEN_PATTERN, item_tokens,
-)
+from skein.functions.text import TOKEN_PATTERN, item_tokens
 
 PIECES = ["C++", "c#", "F#", "JavaScript", "java", "Go", " ", "<p>", "<i>", "</i>", "<a href=\"x\">",
           "<", ">", "&amp;", "&quot;", "&#x27;", "&#x2F;", "&#43;", "&#x23;", "&#67;", "&eacute;",
-          "&nbsp;", "&bogus;", "&", "&#;", "&amp;#x27;", "é", "日本", "Ünïcode", "x86", "2024",
+          "&nbsp;", "&bogus;", "&ampD", "&scaron;", "&#8490;", "&#x0000130;", "&#1;", "&#99999999;", "&#65", "&notit;", "&", "&#;", "&amp;#x27;", "é", "日本", "Ünïcode", "x86", "2024",
           "node.js", "a+b", "##", "\n", "\t", "—"]
 
-_HEAD = re.compile(r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});")
-
-
-def _decode(s: str) -> str:
-    parts = s.split("&")
-    out = [parts[0]]
-    for p in parts[1:]:
-        m = _HEAD.match(p)
-        if not m:
-            out.append("&" + p)
-            continue
-        head, rest = m.group(1), p[m.end():]
-        if head.startswith("#"):
-            code = int(head[2:], 16) if head[1] in "xX" else int(head[1:])
-            out.append((chr(code) if 0 < code < 128 else " ") + rest)
-        elif head in ASCII_ENTITIES:
-            out.append(ASCII_ENTITIES[head] + rest)
-        elif head in NON_ASCII_ENTITIES or re.match(ACCENTED_LETTER, head):
-            out.append(" " + rest)
-        else:
-            out.append("&" + p)
-    return "".join(out)
-
-
 def python_tokens(s: str | None) -> list[str]:
     if s is None:
         return []
-    return re.findall(TOKEN_PATTERN, _decode(re.sub(r"<[^>]*>", " ", s)).lower())
+    return re.findall(TOKEN_PATTERN, html.unescape(re.sub(r"<[^>]*>", " ", s)).lower())
 
 
 texts = st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=40, max_size=40)
@@ -58,3 +34,11 @@ def test_tokens_match_python_rules(spark, titles, bodies):
     got = [r[0] for r in df.select(item_tokens(F.col("title"), F.col("text"))).collect()]
     want = [python_tokens(t) + python_tokens(b) for t, b in rows]
     assert got == want
+
+
+def test_every_entity_name(spark):
+    """Each name HTML defines, between letters and alone, decodes as the standard says."""
+    texts = [f"a&{name}b &{name} c&{name}" for name in html5]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r[0] for r in df.select(item_tokens(F.lit(None).cast("string"), F.col("text"))).collect()]
+    assert got == [python_tokens(t) for t in texts]
