@@ -60,12 +60,14 @@ def _decode_piece(piece: Column) -> Column:
     def rest(head: Column) -> Column:
         return F.substring(piece, F.length(head) + 1, F.length(piece))
 
-    code = _number(piece)
-    return F.coalesce(
-        F.when(code.isNotNull(), F.concat(_character(code), rest(F.regexp_extract(piece, _NUMERIC, 1)))),
-        F.concat(seen(closed), rest(closed)),
-        F.concat(seen(opened), rest(opened)),
-        F.concat(F.lit("&"), piece))
+    def once(value: Column, use) -> Column:
+        """``use`` applied to ``value``, which is then computed a single time."""
+        return F.element_at(F.transform(F.array(value), use), 1)
+
+    number = F.concat(once(_number(piece), _character), rest(F.regexp_extract(piece, _NUMERIC, 1)))
+    name = F.coalesce(*(once(head, lambda h: F.concat(seen(h), rest(h))) for head in (closed, opened)))
+    return F.coalesce(F.when(piece.rlike("^#[xX]?[0-9a-fA-F]") & _number(piece).isNotNull(), number),
+                      F.when(piece.rlike("^[A-Za-z]"), name), F.concat(F.lit("&"), piece))
 
 
 def decode_entities(s: Column) -> Column:
