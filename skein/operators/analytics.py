@@ -20,10 +20,10 @@ from skein.operators.common import broadcast_if_small
 POST_TYPES = ("story", "job", "poll")
 
 
-def item_token_rows(items: DataFrame, *extra: str) -> DataFrame:
-    """(id, month, token, extra...) for every token occurrence of every item."""
+def item_token_rows(items: DataFrame) -> DataFrame:
+    """(id, month, token) for every token occurrence of every item."""
     return items.select(
-        "id", month_start(F.col("time")).alias("month"), *extra,
+        "id", month_start(F.col("time")).alias("month"),
         F.explode(item_tokens(F.col("title"), F.col("text"))).alias("token"),
     )
 
@@ -43,11 +43,11 @@ def alias_table(aliases: DataFrame) -> DataFrame:
 EMBEDDED_LIST_MAX = 100_000
 
 
-def embedded_tokens(table: DataFrame, column: str) -> list[str] | None:
+def embedded_tokens(table: DataFrame, column: str, most: int = EMBEDDED_LIST_MAX) -> list[str] | None:
     """The distinct values of a small lookup column, or None when it has more
-    than ``EMBEDDED_LIST_MAX`` of them (callers then join instead)."""
-    values = table.select(column).distinct().limit(EMBEDDED_LIST_MAX + 1).collect()
-    if len(values) > EMBEDDED_LIST_MAX:
+    than ``most`` of them (callers then join instead)."""
+    values = table.select(column).distinct().limit(most + 1).collect()
+    if len(values) > most:
         return None
     return sorted(r[0] for r in values if r[0] is not None)
 
@@ -92,13 +92,12 @@ def term_frequency_from_hits(items: DataFrame) -> DataFrame:
             .agg(F.sum("h.n").cast("long").alias("occurrences"), F.count("*").cast("long").alias("items")))
 
 
-def language_mentions_from_hits(items: DataFrame, aliases: DataFrame, *extra: str) -> DataFrame:
-    """Distinct (id, month, language, extra...) from items carrying ``hits``
-    (their alias tokens)."""
+def language_mentions_from_hits(items: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Distinct (id, month, language) from items carrying ``hits`` (their alias
+    tokens)."""
     lookup = broadcast_if_small(alias_table(aliases))
-    rows = items.select("id", month_start(F.col("time")).alias("month"), *extra,
-                        F.explode("hits").alias("token"))
-    return rows.join(lookup, "token").select("id", "month", "language", *extra).distinct()
+    rows = items.select("id", month_start(F.col("time")).alias("month"), F.explode("hits").alias("token"))
+    return rows.join(lookup, "token").select("id", "month", "language").distinct()
 
 
 def term_frequency(items: DataFrame, terms: DataFrame) -> DataFrame:
@@ -111,11 +110,11 @@ def term_frequency(items: DataFrame, terms: DataFrame) -> DataFrame:
             .select("month", "term", F.col("occurrences").cast("long"), F.col("items").cast("long")))
 
 
-def language_mentions(items: DataFrame, aliases: DataFrame, *extra: str) -> DataFrame:
-    """Distinct (id, month, language, extra...) for items naming a language."""
+def language_mentions(items: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Distinct (id, month, language) for items naming a language."""
     lookup = broadcast_if_small(alias_table(aliases))
-    hits = item_token_rows(items, *extra).join(lookup, "token")
-    return hits.select("id", "month", "language", *extra).distinct()
+    hits = item_token_rows(items).join(lookup, "token")
+    return hits.select("id", "month", "language").distinct()
 
 
 def monthly_language_share(mentions: DataFrame) -> DataFrame:
@@ -158,15 +157,14 @@ def language_trend_of(mentions: DataFrame) -> DataFrame:
     """language_trend from (id, month, language) mentions."""
     shares = monthly_language_share(mentions).withColumn(
         "x", months_since_2023(F.col("month")).cast("double"))
-    months = shares.select("x").distinct()
-    g = months.agg(F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx")).first()
-    n, sx, sxx = g["n"], g["sx"] or 0.0, g["sxx"] or 0.0
-    per = shares.groupBy("language").agg(
-        F.sum("share").alias("sy"), F.sum(F.col("share") * F.col("x")).alias("sxy"))
-    denom = n * sxx - sx * sx
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(denom) if (n >= 2 and denom != 0) \
-        else F.lit(None).cast("double")
-    return per.select("language", F.lit(n).cast("long").alias("months"), slope.cast("double").alias("slope"))
+    # The window holds one row per month and language.
+    per = shares.withColumn("all", F.collect_set("x").over(Window.partitionBy())).groupBy("language").agg(
+        F.sum("share").alias("sy"), F.sum(F.col("share") * F.col("x")).alias("sxy"), F.first("all").alias("all"))
+    n = F.size("all")
+    sx = F.aggregate("all", F.lit(0.0), lambda total, x: total + x)
+    sxx = F.aggregate("all", F.lit(0.0), lambda total, x: total + x * x)
+    slope = F.try_divide(n * F.col("sxy") - sx * F.col("sy"), n * sxx - sx * sx)
+    return per.select("language", n.cast("long").alias("months"), slope.alias("slope"))
 
 
 def language_cooccurrence(items: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -189,22 +187,13 @@ def language_cooccurrence_of(mentions: DataFrame) -> DataFrame:
             .agg(F.count("*").cast("long").alias("items")))
 
 
-def thread_languages(items: DataFrame, aliases: DataFrame, roots: DataFrame,
-                     story_ids: DataFrame) -> DataFrame:
-    """Per story root and language: live items of its thread mentioning it."""
-    return thread_languages_of(language_mentions(story_threads(items, roots, story_ids), aliases, "root_id"))
-
-
-def story_threads(items: DataFrame, roots: DataFrame, story_ids: DataFrame) -> DataFrame:
-    """Items with the ``root_id`` of their thread, kept when the root is a story."""
-    with_root = items.join(roots.select("id", "root_id").filter(F.col("root_id").isNotNull()), "id")
-    return with_root.join(story_ids.withColumnRenamed("id", "root_id"), "root_id", "left_semi")
-
-
-def thread_languages_of(mentions: DataFrame) -> DataFrame:
-    """Per story root and language: items of the thread mentioning it, from
-    (id, month, language, root_id) mentions."""
-    return mentions.groupBy("root_id", "language").agg(F.count("*").cast("long").alias("items"))
+def thread_languages(mentions: DataFrame, roots: DataFrame, story_ids: DataFrame) -> DataFrame:
+    """Per story root and language: live items of its thread mentioning it,
+    from (id, month, language) mentions.  Items are counted per root before the
+    roots are matched with the stories, so a huge thread is a few rows there."""
+    placed = mentions.join(roots.filter(F.col("root_id").isNotNull()).select("id", "root_id"), "id")
+    counts = placed.groupBy("root_id", "language").agg(F.count("*").cast("long").alias("items"))
+    return counts.join(story_ids.withColumnRenamed("id", "root_id"), "root_id", "left_semi")
 
 
 def post_category() -> F.Column:
@@ -219,18 +208,19 @@ def post_category() -> F.Column:
 
 
 def popular_categories(items: DataFrame, k: int = 1000) -> DataFrame:
-    """Count and total score by category among the ``k`` highest-scoring
-    posts (ties by smaller id)."""
+    """Count and total score by ``category`` (see ``post_category``) among the
+    ``k`` highest-scoring posts (ties by smaller id)."""
     posts = items.filter(F.col("type").isin(*POST_TYPES) & F.col("score").isNotNull())
     top = posts.orderBy(F.desc("score"), "id").limit(k)
-    return (top.groupBy(post_category().alias("category"))
+    return (top.groupBy("category")
             .agg(F.count("*").cast("long").alias("posts"), F.sum("score").cast("long").alias("total_score")))
 
 
 def category_share_by_month(items: DataFrame) -> DataFrame:
-    """Posts per category and month, with the category's share of the month."""
+    """Posts per ``category`` (see ``post_category``) and month, with the
+    category's share of the month."""
     posts = items.filter(F.col("type").isin(*POST_TYPES))
-    per = (posts.groupBy(month_start(F.col("time")).alias("month"), post_category().alias("category"))
+    per = (posts.groupBy(month_start(F.col("time")).alias("month"), "category")
            .agg(F.count("*").alias("posts")))
     total = F.sum("posts").over(Window.partitionBy("month"))
     return per.select("month", "category", F.col("posts").cast("long"),
@@ -238,12 +228,13 @@ def category_share_by_month(items: DataFrame) -> DataFrame:
 
 
 def top_stories_per_month(items: DataFrame, k: int = 10) -> DataFrame:
-    """The k highest-scoring stories of each month (ties by id), ranked."""
+    """The k highest-scoring stories of each month (ties by id), ranked, without
+    their titles."""
     stories = items.filter((F.col("type") == "story") & F.col("score").isNotNull()).select(
-        month_start(F.col("time")).alias("month"), "id", "score", "title")
+        month_start(F.col("time")).alias("month"), "id", "score")
     rank = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("score"), "id"))
     return (stories.withColumn("rank", rank).filter(F.col("rank") <= k)
-            .select("month", F.col("rank").cast("int"), "id", "score", "title"))
+            .select("month", F.col("rank").cast("int"), "id", "score"))
 
 
 def top_domains(items: DataFrame, k: int = 100) -> DataFrame:
@@ -327,13 +318,13 @@ def poll_results(items: DataFrame) -> DataFrame:
 
 def reply_pairs(items: DataFrame) -> DataFrame:
     """How often each author replied directly to each other author: live items
-    joined to their live parent item on ``parent = id`` (ids are unique after
-    the choice of one copy, so the join key is never hot), both authors
-    present.  Replies to one's own items are counted too."""
+    joined to their live parent item on ``parent = id``, both authors present.
+    Replies to one's own items are not counted.  An author's replies to one item
+    are added up before the join."""
     replies = (items.filter(F.col("parent").isNotNull() & F.col("by").isNotNull())
-               .select("parent", F.col("by").alias("replier")))
+               .groupBy("parent", F.col("by").alias("replier")).agg(F.count("*").alias("n")))
     parents = (items.filter(F.col("by").isNotNull())
                .select(F.col("id").alias("parent"), F.col("by").alias("parent_author")))
-    return (replies.join(parents, "parent")
+    return (replies.join(parents, "parent").filter(F.col("replier") != F.col("parent_author"))
             .groupBy("replier", "parent_author")
-            .agg(F.count("*").cast("long").alias("replies")))
+            .agg(F.sum("n").cast("long").alias("replies")))

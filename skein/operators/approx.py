@@ -43,20 +43,14 @@ def approx_latency_quantiles(log: DataFrame) -> DataFrame:
                     *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p95", "p99"])]))
 
 
-def top_tokens(items: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` tokens used by most items.  Each item contributes its
-    distinct tokens once; counts combine map-side before the shuffle on the
-    token, and the top-k is a bounded per-partition selection."""
-    return top_tokens_of(items.select(distinct_tokens().alias("tokens")), k)
-
-
 def distinct_tokens() -> F.Column:
     """An item's distinct tokens, a per-row summary to shuffle instead of its body."""
     return F.array_distinct(item_tokens(F.col("title"), F.col("text")))
 
 
-def top_tokens_of(items: DataFrame, k: int = 100) -> DataFrame:
-    """top_tokens over items carrying their distinct ``tokens``."""
+def top_tokens(items: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` tokens used by most items, from items carrying their distinct
+    ``tokens``.  Counts combine map-side before the shuffle on the token."""
     toks = items.select(F.explode("tokens").alias("token"))
     return (toks.groupBy("token").agg(F.count("*").cast("long").alias("items"))
             .orderBy(F.desc("items"), "token").limit(k))
@@ -64,10 +58,11 @@ def top_tokens_of(items: DataFrame, k: int = 100) -> DataFrame:
 
 def approx_distinct_threads_per_author(items: DataFrame, min_items: int = 100) -> DataFrame:
     """Per author with at least ``min_items`` items: items and estimated
-    distinct threads (a comment's thread is its parent, else its own id)."""
+    distinct threads (a comment's thread is its parent, else its own id).
+    Items are counted first, so that only those authors get a sketch."""
     thread = F.when(F.col("type") == "comment", F.col("parent")).otherwise(F.col("id"))
-    return (items.filter(F.col("by").isNotNull())
+    prolific = items.groupBy("by").agg(F.count("*").alias("_n")).filter(F.col("_n") >= min_items).select("by")
+    return (items.join(prolific, "by", "left_semi")
             .groupBy("by")
             .agg(F.count("*").cast("long").alias("items"),
-                 F.approx_count_distinct(thread, DISTINCT_RSD).cast("long").alias("threads"))
-            .filter(F.col("items") >= min_items))
+                 F.approx_count_distinct(thread, DISTINCT_RSD).cast("long").alias("threads")))

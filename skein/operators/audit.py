@@ -244,9 +244,14 @@ def retry_outcomes(log: DataFrame) -> DataFrame:
 
 
 def log_repeats(log: DataFrame) -> DataFrame:
-    """Log rows written more than once (all six columns equal, NULLs equal)."""
+    """Log rows written more than once (all six columns equal, NULLs equal).
+
+    Rows are first counted by the hash of their body; only those that then seem
+    repeated are compared, and shuffled, whole."""
     cols = ["id", "status", "body", "worker_id", "started_at", "finished_at"]
-    return (log.groupBy(*cols).agg(F.count("*").alias("copies"))
+    hashed = log.select(*cols, F.xxhash64(*cols).alias("_hash"))
+    seen = hashed.groupBy("_hash").agg(F.count("*").alias("_n")).filter("_n > 1").select("_hash")
+    return (hashed.join(seen, "_hash", "left_semi").groupBy(*cols).agg(F.count("*").alias("copies"))
             .filter(F.col("copies") > 1)
             .select(*cols, F.col("copies").cast("long")))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from skein.operators.common import first_by_order, flag_true, input_partitions, spread
+from skein.operators.common import first_by_order, flag_true
 
 
 # Columns whose presence marks a more complete copy of an item; all of them
@@ -67,17 +67,8 @@ def _with_derived(df: DataFrame, derived: dict[str, F.Column]) -> DataFrame:
     return df
 
 
-def fits_one_split_per_core(df: DataFrame) -> bool:
-    """True when ``df`` is read in fewer input partitions than the cluster
-    runs at once: a table that small costs less to shuffle whole than to
-    summarize in extra stages."""
-    sizes = input_partitions(df)
-    return sizes is not None and sizes[0] < sizes[1]
-
-
 def canonical_items(posts: DataFrame, columns: list[str] | None = None,
-                    derived: dict[str, F.Column] | None = None,
-                    narrow: bool | None = None) -> DataFrame:
+                    derived: dict[str, F.Column] | None = None) -> DataFrame:
     """One live row per id: the chosen snapshot, unless it is deleted, dead or
     has no time.
 
@@ -89,22 +80,16 @@ def canonical_items(posts: DataFrame, columns: list[str] | None = None,
     ``derived`` adds columns computed from each copy before the shuffle (such
     as the tracked terms found in its body), so a body's small summary moves
     instead of the body.  Names starting with ``_`` are intermediate and are
-    not returned.  ``narrow`` forces (True) or forbids (False) that path;
-    by default it is taken for tables larger than one split per core.
+    not returned.
 
-    Either path returns the same rows."""
+    Without ``columns`` whole rows are returned, and shuffled; the rows chosen
+    are the same."""
     derived = derived or {}
     public = [n for n in derived if not n.startswith("_")]
     if columns is None or "text" in columns or "title" in columns:
-        narrow = False
-    elif narrow is None:
-        narrow = not fits_one_split_per_core(posts)
-    if not narrow:
         best = _with_derived(first_by_order(posts, ["id"], analysis_order()), derived)
         return _live(best.drop(*[n for n in derived if n not in public]))
     keep = list(dict.fromkeys(["id", *columns, "time", "deleted", "dead"]))
-    if derived:
-        posts = spread(posts)  # the summaries are computed per copy, before the shuffle
     base = [*dict.fromkeys([*keep, *COMPLETENESS_COLUMNS, "score"])]
     by_id = Window.partitionBy("id")
     lead = by_id.orderBy(F.col("score").desc_nulls_last(), F.col("_nk").desc_nulls_last())

@@ -35,25 +35,6 @@ def round_percent(part: Column, total: Column) -> Column:
     return F.round(ratio, 2).cast("double")
 
 
-def input_partitions(df: DataFrame) -> tuple[int, int] | None:
-    """(partitions of ``df``, tasks the cluster runs at once), or None where
-    the session does not expose them (a remote session)."""
-    try:
-        return df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism
-    except Exception:  # remote sessions have no RDD or SparkContext
-        return None
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over all cores before costly per-row work when it arrives
-    in fewer partitions than the cluster runs in parallel (a table stored as a
-    few large row groups); a large, many-file input is left as it is."""
-    sizes = input_partitions(df)
-    if sizes is not None and sizes[0] < sizes[1]:
-        return df.repartition(sizes[1])
-    return df
-
-
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds a completed Spark write (its ``_SUCCESS``)."""
     try:

@@ -61,30 +61,11 @@ def rows_to_append(log: DataFrame) -> DataFrame:
     return conform(valid_attempts(log))
 
 
-# Largest number of ids a top-k scan may bring to the driver.
-TOP_IDS_CAP = 1_000_000
-
-
 def nth_smallest_id(ids: DataFrame, cursor: int, n: int) -> int | None:
     """The largest of the ``n`` smallest distinct ids above ``cursor`` (None
-    when there is none), so that those ids are exactly (cursor, bound].
-
-    Uses top-k scans, which keep k ids per partition and merge them, instead
-    of a shuffle of every id; k grows only while repeated ids hide distinct
-    ones, up to ``TOP_IDS_CAP``, beyond which a distinct aggregation decides."""
-    if n <= 0:
-        return None
-    above = ids.select("id").filter(F.col("id") > cursor)
-    k = n
-    while k <= TOP_IDS_CAP:
-        got = [r[0] for r in above.orderBy("id").limit(k).collect()]
-        distinct = sorted(set(got))
-        if len(distinct) >= n:
-            return distinct[n - 1]
-        if len(got) < k:
-            return distinct[-1] if distinct else None
-        k *= 4
-    return above.distinct().orderBy("id").limit(n).agg(F.max("id").alias("b")).first()["b"]
+    when there is none), so that those ids are exactly (cursor, bound]."""
+    above = ids.select("id").filter(F.col("id") > cursor).distinct()
+    return above.orderBy("id").limit(n).agg(F.max("id").alias("bound")).first()["bound"]
 
 
 def rows_after_cursor(log: DataFrame, cursor: int, n: int) -> DataFrame:
@@ -203,7 +184,7 @@ def snapshot_diff(stored: DataFrame, log: DataFrame) -> DataFrame:
     with the attempt's value as text."""
     first = first_valid_attempts(log).select(
         "id", *[F.col(c).alias(f"a_{c}") for c in COMPARED_COLUMNS])
-    rows = stored.join(first.select("id"), "id", "left_semi").join(first, "id")
+    rows = stored.join(first, "id")
     per_id = rows.groupBy("id").agg(
         *[F.max(F.col(c).eqNullSafe(F.col(f"a_{c}"))).alias(f"eq_{c}") for c in COMPARED_COLUMNS],
         *[F.first(F.col(f"a_{c}").cast("string")).alias(f"v_{c}") for c in COMPARED_COLUMNS],

@@ -34,25 +34,18 @@ def listed_kids(posts: DataFrame, item_id: int) -> DataFrame:
     return rows.select(F.explode("kids").alias("id")).distinct()
 
 
-# Up to this many listed kids are also pushed into the scan as an id list.
-PUSHED_ID_LIST_MAX = 10_000
-
-
 def children_of(posts: DataFrame, item_id: int) -> DataFrame:
     """Stored rows of the direct replies listed in ``item_id``'s kids (a
     semi-join: a kid listed twice yields its rows once, an unstored kid
     nothing, an id stored twice both rows).
 
-    The kid ids' range, and the ids themselves when there are few, are pushed
-    into the Parquet scan so row groups outside them are skipped; the
-    semi-join keeps the result exact either way."""
+    The kid ids' range is pushed into the Parquet scan so row groups outside it
+    are skipped; the semi-join keeps the result exact."""
     kids = listed_kids(posts, item_id)
-    bounds = kids.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("n")).first()
-    if not bounds["n"]:
+    bounds = kids.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    if bounds["lo"] is None:
         return posts.limit(0)
     rows = posts.filter(F.col("id").between(bounds["lo"], bounds["hi"]))
-    if bounds["n"] <= PUSHED_ID_LIST_MAX:
-        rows = rows.filter(F.col("id").isin([r["id"] for r in kids.collect()]))
     return rows.join(broadcast_if_small(kids), "id", "left_semi")
 
 
@@ -246,9 +239,10 @@ def depth_by_root_type(posts: DataFrame, roots: DataFrame) -> DataFrame:
     """Items per depth below their root, split by the root's type (the
     smallest non-NULL type over the root's rows); ids on a cycle excluded."""
     root_type = posts.groupBy("id").agg(F.min("type").alias("root_type")).withColumnRenamed("id", "root_id")
-    placed = roots.filter(F.col("depth").isNotNull()).join(root_type, "root_id", "left")
-    return (placed.groupBy("root_type", "depth")
-            .agg(F.count("*").cast("long").alias("items"))
+    # Counted per root first, so a huge thread joins as a few rows.
+    counted = roots.filter(F.col("depth").isNotNull()).groupBy("root_id", "depth").agg(F.count("*").alias("items"))
+    return (counted.join(root_type, "root_id", "left").groupBy("root_type", "depth")
+            .agg(F.sum("items").cast("long").alias("items"))
             .select("root_type", F.col("depth").cast("int"), "items"))
 
 

@@ -2,74 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from skein.operators import analytics, approx, threads
-from skein.operators.canonical import canonical_items, fits_one_split_per_core
+from skein.operators.canonical import canonical_items
 from skein.plans.sql_fragments import (
     ALIAS_MENTIONS_CTE, CATEGORY_SQL, ITEM_TOKENS_SQL, LIVE_ITEMS_CTE, TOKENS_CTE,
 )
 from skein.sources.tables import Archive
 
 
-def _items(spark: SparkSession, data_dir: str,
-           columns: list[str] | None = None) -> tuple[Archive, DataFrame]:
-    """The archive and its live items; ``columns`` narrows what the caller
-    reads, which lets the choice between copies skip moving bodies."""
-    archive = Archive(spark, data_dir)
-    return archive, canonical_items(archive.posts(), columns)
+def _items(spark: SparkSession, data_dir: str, columns: list[str],
+           derived: dict[str, Column] | None = None) -> DataFrame:
+    """The archive's live items with the ``columns`` that the caller reads and the
+    ``derived`` ones, so that the choice between copies moves no bodies."""
+    return canonical_items(Archive(spark, data_dir).posts(), columns, derived)
 
 
-def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracked terms are matched in each stored copy before the shuffle that
+def term_frequency(spark: SparkSession, data_dir: str,
+                   embedded: int = analytics.EMBEDDED_LIST_MAX) -> DataFrame:
+    """Occurrences of each tracked term, and items using it, per month.  Up to
+    ``embedded`` terms are matched in each stored copy before the shuffle that
     picks one copy per id, so only the matches move, not the bodies."""
     archive = Archive(spark, data_dir)
-    posts = archive.posts()
-    wanted = None
-    if not fits_one_split_per_core(posts):
-        wanted = analytics.embedded_tokens(analytics.tracked_terms(archive.watch_terms()), "term")
+    wanted = analytics.embedded_tokens(analytics.tracked_terms(archive.watch_terms()), "term", embedded)
     if wanted is None:
-        return analytics.term_frequency(canonical_items(posts), archive.watch_terms())
-    items = canonical_items(posts, ["time"], analytics.token_counts(wanted), narrow=True)
-    return analytics.term_frequency_from_hits(items)
+        return analytics.term_frequency(canonical_items(archive.posts()), archive.watch_terms())
+    return analytics.term_frequency_from_hits(
+        canonical_items(archive.posts(), ["time"], analytics.token_counts(wanted)))
 
 
-def _mentions(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
-              threads_of: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """(id, month, language[, root_id]) language mentions of live items; alias
-    tokens are matched in each copy before the one-copy-per-id shuffle."""
+def language_mentions(spark: SparkSession, data_dir: str,
+                      embedded: int = analytics.EMBEDDED_LIST_MAX) -> DataFrame:
+    """(id, month, language) for each language a live item mentions; up to
+    ``embedded`` alias tokens are matched in each copy before one is chosen per id."""
     archive = Archive(spark, data_dir)
     aliases = archive.language_aliases()
-    posts = archive.posts()
-    wanted = None
-    if not fits_one_split_per_core(posts):
-        wanted = analytics.embedded_tokens(analytics.alias_table(aliases), "token")
-    extra = ["root_id"] if threads_of else []
+    wanted = analytics.embedded_tokens(analytics.alias_table(aliases), "token", embedded)
     if wanted is None:
-        items = canonical_items(posts)
-        if threads_of:
-            items = analytics.story_threads(items, *threads_of)
-        return analytics.language_mentions(items, aliases, *extra)
-    items = canonical_items(posts, ["time", *(columns or [])],
-                            {"hits": analytics.token_hits(wanted)}, narrow=True)
-    if threads_of:
-        items = analytics.story_threads(items, *threads_of)
-    return analytics.language_mentions_from_hits(items, aliases, *extra)
+        return analytics.language_mentions(canonical_items(archive.posts()), aliases)
+    items = canonical_items(archive.posts(), ["time"], {"hits": analytics.token_hits(wanted)})
+    return analytics.language_mentions_from_hits(items, aliases)
 
 
 def language_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's share of the month's mentions and its rank, per month."""
-    return analytics.language_popularity_of(_mentions(spark, data_dir))
+    return analytics.language_popularity_of(language_mentions(spark, data_dir))
 
 
 def language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares slope of each language's monthly share (0 in months it is not mentioned)."""
-    return analytics.language_trend_of(_mentions(spark, data_dir))
+    return analytics.language_trend_of(language_mentions(spark, data_dir))
 
 
 def language_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items mentioning both languages of a pair."""
-    return analytics.language_cooccurrence_of(_mentions(spark, data_dir))
+    return analytics.language_cooccurrence_of(language_mentions(spark, data_dir))
 
 
 def thread_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,47 +65,51 @@ def thread_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = Archive(spark, data_dir).posts()
     roots = threads.thread_roots(posts)
     stories = threads.ids_with_type(posts, "story")
-    return analytics.thread_languages_of(_mentions(spark, data_dir, threads_of=(roots, stories)))
+    return analytics.thread_languages(language_mentions(spark, data_dir), roots, stories)
 
 
 def popular_categories(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
     """Count and total score by category among the k highest-scoring posts."""
-    return analytics.popular_categories(_items(spark, data_dir)[1], k)
+    return analytics.popular_categories(
+        _items(spark, data_dir, ["type", "score"], {"category": analytics.post_category()}), k)
 
 
 def category_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix of post categories (job, poll, ask, show, link, text) per month."""
-    return analytics.category_share_by_month(_items(spark, data_dir)[1])
+    return analytics.category_share_by_month(
+        _items(spark, data_dir, ["type"], {"category": analytics.post_category()}))
 
 
 def top_stories_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest-scoring stories of each month."""
-    return analytics.top_stories_per_month(_items(spark, data_dir)[1])
+    """The ten highest-scoring stories of each month; only their titles are read."""
+    top = analytics.top_stories_per_month(_items(spark, data_dir, ["type", "score"]))
+    copies = Archive(spark, data_dir).posts().join(top.select("id"), "id", "left_semi")
+    return top.join(canonical_items(copies).select("id", "title"), "id").select("month", "rank", "id", "score", "title")
 
 
 def top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 hosts most linked by stories, with their total score."""
-    return analytics.top_domains(_items(spark, data_dir, ["type", "url", "score"])[1])
+    return analytics.top_domains(_items(spark, data_dir, ["type", "url", "score"]))
 
 
 def top_users(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k authors with the highest total score."""
-    return analytics.top_users(_items(spark, data_dir, ["by", "score"])[1], k)
+    return analytics.top_users(_items(spark, data_dir, ["by", "score"]), k)
 
 
 def author_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items, stories, comments and score gained per author and month."""
-    return analytics.author_monthly_activity(_items(spark, data_dir, ["by", "type", "score"])[1])
+    return analytics.author_monthly_activity(_items(spark, data_dir, ["by", "type", "score"]))
 
 
 def new_authors_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors whose first item falls in each month, and authors active in it."""
-    return analytics.new_authors_per_month(_items(spark, data_dir, ["by"])[1])
+    return analytics.new_authors_per_month(_items(spark, data_dir, ["by"]))
 
 
 def weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items by type, UTC weekday and hour."""
-    return analytics.weekly_rhythm(_items(spark, data_dir, ["type"])[1])
+    return analytics.weekly_rhythm(_items(spark, data_dir, ["type"]))
 
 
 def posts_by_type_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,12 +119,12 @@ def posts_by_type_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct authors per month (HyperLogLog)."""
-    return approx.approx_active_authors(_items(spark, data_dir, ["by"])[1])
+    return approx.approx_active_authors(_items(spark, data_dir, ["by"]))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile score per type."""
-    return approx.approx_score_quantiles(_items(spark, data_dir, ["type", "score"])[1])
+    return approx.approx_score_quantiles(_items(spark, data_dir, ["type", "score"]))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,27 +134,23 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 tokens used by most items, to discover terms worth tracking."""
-    posts = Archive(spark, data_dir).posts()
-    if fits_one_split_per_core(posts):
-        return approx.top_tokens(canonical_items(posts))
-    items = canonical_items(posts, ["time"], {"tokens": approx.distinct_tokens()}, narrow=True)
-    return approx.top_tokens_of(items)
+    return approx.top_tokens(_items(spark, data_dir, ["time"], {"tokens": approx.distinct_tokens()}))
 
 
 def approx_distinct_threads_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct threads per author with at least 100 items."""
     return approx.approx_distinct_threads_per_author(
-        _items(spark, data_dir, ["by", "type", "parent"])[1])
+        _items(spark, data_dir, ["by", "type", "parent"]))
 
 
 def poll_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote share and rank of each option within its poll."""
-    return analytics.poll_results(_items(spark, data_dir)[1])
+    return analytics.poll_results(_items(spark, data_dir, ["type", "score", "parent"]))
 
 
 def reply_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each author replied directly to each other author."""
-    return analytics.reply_pairs(_items(spark, data_dir, ["by", "parent"])[1])
+    return analytics.reply_pairs(_items(spark, data_dir, ["by", "parent"]))
 
 
 # --- expected-result SQL (DuckDB) stating the results of the jobs above ---------
@@ -312,6 +300,6 @@ REPLY_PAIRS_SQL = f"""
 WITH {LIVE_ITEMS_CTE}
 SELECT r."by" AS replier, p."by" AS parent_author, count(*)::BIGINT AS replies
 FROM live r JOIN live p ON r.parent = p.id
-WHERE r."by" IS NOT NULL AND p."by" IS NOT NULL
+WHERE r."by" <> p."by"
 GROUP BY 1, 2
 """
