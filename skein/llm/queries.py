@@ -27,7 +27,7 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_path(spark, "warc")
     captures = warc.plan_revisits(_table(spark, data_dir, "pages"))
     read = warc.read_warc(warc.write_warc(captures, folder), folder, payloads=False)
-    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    page = lambda c: F.substring_index(c, ":", -1).try_cast("long")  # null for a page without an id
     return read.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                        page("refers_to").alias("refers_to"), "target_uri")
 
