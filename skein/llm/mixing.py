@@ -17,7 +17,7 @@ BLOCK_CHARS = 1 << 16
 #: Shares are rounded to this many parts; the schedule repeats after about as many slots.
 PARTS = 1000
 #: Documents are numbered within a source in groups of about this many.
-GROUP_ROWS = 100_000
+GROUP_ROWS = 10_000
 
 
 def source_parts(totals: DataFrame, weights: dict[str, float] | None) -> DataFrame:
