@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skein.llm.exact_dedup import exact_duplicates
+from skein.llm import exact_dedup
 from skein.llm.mixing import mix_sources
 from skein.llm.near_dedup import near_duplicates
 from skein.llm.packing import pack_documents
@@ -33,8 +33,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each text."""
-    return exact_duplicates(docs.withColumn("_all", F.struct(*docs.columns)).select("doc_id", "text", "_all")).filter(
-        "kept").select("_all.*")
+    return exact_dedup.distinct_texts(docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -85,3 +85,14 @@ def exact_duplicates(docs: DataFrame, *, keep: str = "smallest", id_col: str = "
     marked = marked.withColumn("text_sha256", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
     out = marked.join(owners.drop("n_bytes"), "text_sha256", "left")
     return out.withColumn("kept", F.col("keep_id").eqNullSafe(F.col(id_col)))
+
+
+def distinct_texts(docs: DataFrame, *, keep: str = "smallest", id_col: str = "doc_id", text_col: str = "text",
+                   budget: int = TRIE_BYTES) -> DataFrame:
+    """The rows of ``docs`` that ``exact_duplicates`` marks as kept, with their own columns.
+
+    Rows are picked by id and text hash together, so the copies of a very frequent text
+    spread over all tasks."""
+    owners = text_owners(docs, keep=keep, id_col=id_col, text_col=text_col, budget=budget)
+    sha = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
+    return docs.join(owners, docs[id_col].eqNullSafe(owners["keep_id"]) & (sha == owners["text_sha256"]), "left_semi")

@@ -66,6 +66,11 @@ def test_exact_duplicates(spark, rows, budget):
         keep = max((i for i in own if i is not None), default=None)
         assert (r["keep_id"], r["group_size"], r["kept"]) == (keep, len(own), r["doc_id"] == keep)
         assert r["text_sha256"] == hashlib.sha256((r["text"] or "").encode()).hexdigest()
+    # The table may have columns named like the results.
+    docs = table(spark, rows).withColumn("keep_id", F.lit("x"))
+    stay = exact_dedup.distinct_texts(docs, keep="largest", budget=budget)
+    assert stay.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in stay.collect()) == Counter((r["doc_id"], r["text"]) for r in got if r["kept"])
 
 
 @pytest.mark.parametrize("block_docs", [4, 1000])
