@@ -152,15 +152,17 @@ def thread_roots(posts: DataFrame, partitions: int | None = None,
         F.col("parent").isNull().alias("done"),
     )
     state = state.repartition(n, "id").checkpoint()
-    pending = state.filter(~F.col("done")).count()
-    while pending > 0:
-        stepped = _jump(state.filter(~F.col("done")), state, hot_rows, pending)
-        state = state.filter(F.col("done")).unionByName(stepped).repartition(n, "id").checkpoint()
-        still = state.filter(~F.col("done")).count()
-        if still == pending:
+    finished, pending = state.filter("done"), state.filter("not done")
+    left = pending.count()
+    while left > 0:
+        # Finished rows are written in the round that finishes them and only read after it.
+        stepped = _jump(pending, finished.unionByName(pending), hot_rows, left).repartition(n, "id").checkpoint()
+        finished, pending = finished.unionByName(stepped.filter("done")), stepped.filter("not done")
+        still = pending.count()
+        if still == left:
             break  # only ids whose path cycles are left
-        pending = still
-    return state.select(
+        left = still
+    return finished.unionByName(pending).select(
         "id",
         F.when(F.col("done"), F.col("nxt")).alias("root_id"),
         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),
