@@ -3,9 +3,8 @@
 The stored table is Parquet, which has no key.  Uniqueness comes from the
 write path: rows whose id is already stored are removed with an anti-join
 before appending, and within a batch the first valid attempt per id wins.
-That is correct for one writer at a time.  The stored side of the anti-join is
-limited to the batch's id range so the Parquet scan can skip row groups by
-their min/max statistics.
+That is correct for one writer at a time.  Of the stored table the anti-join
+reads the id column only, and the incoming rows are computed once.
 """
 
 from __future__ import annotations
@@ -24,23 +23,9 @@ def conform(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in POSTS_SCHEMA.fields])
 
 
-def id_bounds(df: DataFrame) -> tuple[int | None, int | None]:
-    """Smallest and largest id of a DataFrame (one small aggregate)."""
-    row = df.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
-def stored_ids_in_range(stored: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
-    """Distinct stored ids within [lo, hi]; the range is pushed to the scan."""
-    if lo is None:
-        return stored.select("id").limit(0)
-    return stored.select("id").filter(F.col("id").between(lo, hi)).distinct()
-
-
 def unstored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows whose id has no stored row."""
-    lo, hi = id_bounds(rows)
-    return rows.join(stored_ids_in_range(stored, lo, hi), "id", "left_anti")
+    return rows.join(stored.select("id"), "id", "left_anti")
 
 
 def new_posts(stored: DataFrame, log: DataFrame) -> DataFrame:
@@ -70,13 +55,9 @@ def nth_smallest_id(ids: DataFrame, cursor: int, n: int) -> int | None:
 
 def rows_after_cursor(log: DataFrame, cursor: int, n: int) -> DataFrame:
     """First valid attempts of the ``n`` smallest ids above ``cursor`` that have
-    a valid attempt; only those ids reach the per-id selection."""
+    a valid attempt, from one pass over the log."""
     valid = valid_attempts(log).filter(F.col("id") > cursor)
-    bound = nth_smallest_id(valid, cursor, n)
-    if bound is None:
-        return conform(valid.limit(0))
-    chosen = valid.filter(F.col("id") <= bound)
-    return conform(first_by_order(chosen, ["id"], first_attempt_order()))
+    return conform(first_by_order(valid, ["id"], first_attempt_order())).orderBy("id").limit(n)
 
 
 def next_id(stored: DataFrame) -> DataFrame:
@@ -153,6 +134,18 @@ class StoredTable:
         self.base = []
 
 
+def publish(spark: SparkSession, name: str, location: str) -> None:
+    """Make the item rows at ``location`` the whole content of the catalog table
+    ``name``, which is created when missing.  Files that the table read before are
+    left in place for their owner."""
+    if spark.catalog.tableExists(name):
+        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=location, source="parquet", schema=POSTS_SCHEMA)
+
+
 def read_posts_path(spark: SparkSession, path: str) -> DataFrame:
     """A stored-table folder read with the fixed schema."""
     return spark.read.schema(POSTS_SCHEMA).parquet(path).select(*POSTS_COLUMNS)

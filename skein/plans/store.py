@@ -9,7 +9,6 @@ deployment where the posts table itself is writable, pass its path as
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skein.functions.kids import decode_kids as decode_kids_expr
@@ -177,14 +176,12 @@ def full_download(spark: SparkSession, data_dir: str, table: str | None = None,
     archive = Archive(spark, data_dir)
     log = archive.fetch_log()
     target = _table(spark, archive, table)
-    # Decoded once for both outputs; released before returning.
-    parsed = responses.parsed_responses(log).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        responses.quarantined_from(parsed).write.mode("append").parquet(
-            quarantine or work_path(spark, "quarantine"))
-        target.append(store.rows_to_insert(target.read(), log, parsed))
-    finally:
-        parsed.unpersist()
+    # Decoded once for both outputs, on shared storage so that a lost executor costs nothing.
+    decoded = work_path(spark, "decoded")
+    responses.parsed_responses(log).write.parquet(decoded)
+    parsed = spark.read.parquet(decoded)
+    responses.quarantined_from(parsed).write.mode("append").parquet(quarantine or work_path(spark, "quarantine"))
+    target.append(store.rows_to_insert(target.read(), log, parsed))
     after = target.read()
     lo, hi = campaign_range(archive.chunk_queue())
     coverage = audit.chunk_coverage(spark, after, log, lo, hi)
@@ -205,26 +202,39 @@ def resume_from_tail(spark: SparkSession, data_dir: str, table: str | None = Non
     return batch
 
 
-def rebuild_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Rebuild the stored table from the fetch log alone.  The table is
-    created at ``table`` when that folder does not exist yet; an existing
-    table is neither read nor deleted, and the rebuilt one goes to a new
-    folder, which the returned DataFrame reads."""
+def rebuild_posts(spark: SparkSession, data_dir: str, table: str | None = None,
+                  catalog_table: str | None = None) -> DataFrame:
+    """Rebuild the stored table from the fetch log alone.
+
+    The catalog table ``catalog_table``, if named, holds exactly the rebuilt rows
+    afterwards.  As a plain folder the table is created at ``table`` when that does
+    not exist yet; files of an existing one are neither read nor deleted, and the
+    rebuilt table goes to a new folder, which the returned DataFrame reads."""
     archive = Archive(spark, data_dir)
     rows = store.conform(responses.first_valid_attempts(archive.fetch_log()))
     location = table if table and not committed(spark, table) else work_path(spark, "posts")
     rows.write.parquet(location)
+    if catalog_table:
+        store.publish(spark, catalog_table, location)
     return store.read_posts_path(spark, location)
 
 
-def dedupe_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Replace the stored table with one row per id, the newest snapshot.  The
-    result goes to a new folder, which the returned table reads; the old files
-    are left in place for the owner to remove."""
-    archive = Archive(spark, data_dir)
-    target = _table(spark, archive, table)
-    target.replace(canonical.newest_snapshot(target.read()), work_path(spark, "posts"))
-    return target.read()
+def dedupe_posts(spark: SparkSession, data_dir: str, table: str | None = None,
+                 catalog_table: str | None = None) -> DataFrame:
+    """Replace the stored table with one row per id, the newest snapshot.
+
+    The catalog table ``catalog_table``, if named, is read when it exists and holds
+    exactly the result afterwards.  The result goes to a new folder, which the returned
+    DataFrame reads; the old files are left in place for the owner to remove."""
+    if catalog_table and spark.catalog.tableExists(catalog_table):
+        rows = spark.table(catalog_table)
+    else:
+        rows = _table(spark, Archive(spark, data_dir), table).read()
+    location = work_path(spark, "posts")
+    store.conform(canonical.newest_snapshot(rows)).write.parquet(location)
+    if catalog_table:
+        store.publish(spark, catalog_table, location)
+    return store.read_posts_path(spark, location)
 
 
 def migrate_legacy_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -44,6 +44,14 @@ def http_transport(url_template: str, timeout: float = 10.0) -> Transport:
     return get
 
 
+def http_newest(url: str, timeout: float = 10.0) -> Callable[[], int]:
+    """A function that asks ``url``, which answers with one number, for the newest id."""
+    def newest() -> int:
+        with urllib.request.urlopen(url, timeout=timeout) as resp:
+            return int(resp.read())
+    return newest
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 

@@ -180,6 +180,28 @@ def test_rebuild_creates_a_missing_table_and_never_replaces_files(spark, sample_
     assert store.read_posts_path(spark, target).count() == first.count()
 
 
+def test_rebuild_and_dedupe_replace_a_catalog_table(spark, sample_dir, tmp_path):
+    from skein.plans import store as jobs
+    old = str(tmp_path / "old posts")
+    posts_rows(spark, [(1, "story"), (1, "story"), (2, "job")]).write.parquet(old)
+    store.publish(spark, "stored_posts", old)
+    try:
+        assert spark.table("stored_posts").count() == 3
+        jobs.dedupe_posts(spark, sample_dir, catalog_table="stored_posts")
+        assert sorted(r["id"] for r in spark.table("stored_posts").collect()) == [1, 2]
+        rebuilt = jobs.rebuild_posts(spark, sample_dir, catalog_table="stored_posts")
+        assert sorted(r["id"] for r in spark.table("stored_posts").collect()) == sorted(r["id"] for r in rebuilt.collect())
+        assert store.read_posts_path(spark, old).count() == 3  # earlier files stay
+    finally:
+        spark.sql("DROP TABLE stored_posts")
+
+
+def test_newest_id_of_a_service(tmp_path):
+    from skein.sources.fetch import http_newest
+    (tmp_path / "newest").write_text("41000123\n")  # made-up answer
+    assert http_newest((tmp_path / "newest").as_uri())() == 41000123
+
+
 def test_nth_smallest_id_with_many_copies(spark):
     ids = spark.createDataFrame([(1,)] * 50 + [(2,)] * 30 + [(5,), (9,), (9,)], "id long")
     assert store.nth_smallest_id(ids, 0, 1) == 1
