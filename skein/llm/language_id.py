@@ -138,8 +138,9 @@ def fit_languages(docs: DataFrame, *, train_docs: int = TRAIN_DOCS) -> LanguageM
         if rows:
             yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(LanguageModel(np.array(rows), langs))]})
 
-    # train_docs bounds this task.
-    model = sample.mapInArrow(read, "lang string, shares binary").repartition(1).mapInArrow(fit, "model binary").first()
+    # train_docs bounds this task; sorted rows give the same model in every run.
+    inputs = sample.mapInArrow(read, "lang string, shares binary").repartition(1).sortWithinPartitions("lang", "shares")
+    model = inputs.mapInArrow(fit, "model binary").first()
     return pickle.loads(model[0]) if model else None
 
 

@@ -133,7 +133,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, train_docs: int = TRAIN_D
             yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(machine)]})
 
     inputs = sample.mapInArrow(read, "quality int, index array<int>, value array<float>")
-    model = inputs.repartition(1).mapInArrow(fit, "model binary").first()  # train_docs bounds this task
+    # train_docs bounds this task; sorted rows give the same machine in every run.
+    model = inputs.repartition(1).sortWithinPartitions(*inputs.columns).mapInArrow(fit, "model binary").first()
     return pickle.loads(model[0]) if model else None
 
 
