@@ -124,15 +124,6 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         conform(rows).write.mode("append").parquet(self.location)
 
-    def replace(self, rows: DataFrame, location: str) -> None:
-        """Make ``rows`` the table's whole content by writing them to the new
-        folder ``location``, which the table reads from then on.  The previous
-        files are neither read again nor deleted, so ``rows`` may be computed
-        from the table itself."""
-        conform(rows).write.parquet(location)
-        self.location = location
-        self.base = []
-
 
 def publish(spark: SparkSession, name: str, location: str) -> None:
     """Make the item rows at ``location`` the whole content of the catalog table
