@@ -3,7 +3,8 @@
 Vectors fall into cells: a few random projections, each cut into steps of one width.
 A query visits its own cell and those around it in the order in which they are likeliest
 to hold a near vector, in several tables, and ranks all vectors found there by their
-exact inner product.
+exact inner product.  Vectors of very different length have cells of their own, and a
+query that finds too few vectors is compared with all of them.
 """
 
 from __future__ import annotations
@@ -23,23 +24,25 @@ TABLES, PROJECTIONS, WIDTH, PROBES = 2, 4, 2.0, 32
 CELL_ROWS = 20_000
 
 _STEPS = np.array(list(itertools.product((0, -1, 1), repeat=PROJECTIONS)))
+#: Distance between the keys of the same cell in neighbouring ranges of length.
+_RANGE_KEYS = TABLES * 4093 ** PROJECTIONS
 
 
 class _Cells:
-    """Cells of vectors scaled to a largest length of 1, in every table."""
+    """Cells of vectors in every table, apart for each range of length.
 
-    def __init__(self, dimension: int, longest: float, width: float, seed: int = 7):
+    ``longest`` has the length of the longest vector of each range in ascending order;
+    the vectors of a range are scaled by it to a largest length of 1."""
+
+    def __init__(self, dimension: int, longest: list[float], width: float, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.longest, self.width = longest, width
+        self.longest, self.width = np.array(longest), width
         # The last row belongs to a coordinate that gives all vectors length 1, so that
         # the largest inner product is the smallest distance.
         self.lines = rng.normal(size=(TABLES, dimension + 1, PROJECTIONS))
         self.shifts = rng.uniform(0, width, (TABLES, PROJECTIONS))
 
-    def _places(self, x: np.ndarray, is_query: bool) -> np.ndarray:
-        length = np.sqrt((x ** 2).sum(1, keepdims=True))
-        x = x / (length if is_query else self.longest)
-        rest = np.zeros_like(length) if is_query else np.sqrt(np.maximum(0, 1 - (length / self.longest) ** 2))
+    def _places(self, x: np.ndarray, rest: np.ndarray) -> np.ndarray:
         return (np.einsum("nd,tdk->ntk", np.hstack([x, rest]), self.lines) + self.shifts) / self.width
 
     @staticmethod
@@ -52,15 +55,20 @@ class _Cells:
         return out
 
     def own(self, x: np.ndarray) -> np.ndarray:
-        return self._keys(self._places(x, False))
+        length = np.sqrt((x ** 2).sum(1, keepdims=True))
+        # The longest vector of a range may come out longer by a rounding error.
+        at = np.minimum(np.searchsorted(self.longest * (1 + 1e-9), length), len(self.longest) - 1)
+        x, length = x / self.longest[at], length / self.longest[at]
+        return self._keys(np.floor(self._places(x, np.sqrt(np.maximum(0, 1 - length ** 2))))) + at * _RANGE_KEYS
 
     def visited(self, x: np.ndarray, probes: int) -> np.ndarray:
-        """Cells to visit, likeliest first: the nearer the walls to cross, the likelier."""
-        place = self._places(x, True)[:, :, None, :]
+        """Cells to visit in each range, likeliest first: the nearer the walls to cross, the likelier."""
+        length = np.sqrt((x ** 2).sum(1, keepdims=True))
+        place = self._places(x / length, np.zeros_like(length))[:, :, None, :]
         inside = place - np.floor(place)
         cost = (np.where(_STEPS == 0, 0, np.where(_STEPS > 0, 1 - inside, inside)) ** 2).sum(-1)
         steps = _STEPS[np.argsort(cost, axis=-1, kind="stable")[..., :probes]]
-        return self._keys(np.floor(place) + steps)
+        return self._keys(np.floor(place) + steps)[..., None] + np.arange(len(self.longest)) * _RANGE_KEYS
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -108,8 +116,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, p
                        width: float = WIDTH, cell_rows: int = CELL_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the ``k`` vectors of largest inner product found.
 
-    Both tables have (vec_id, embedding).  A query is not its own neighbour; equal scores
-    are ranked by vec_id.  Vectors that are null, zero or hold a null or a number that is
+    Every query gets ``k`` vectors, or all if there are fewer.      Both tables have
+    (vec_id, embedding).  A query is not its own neighbour; equal scores are ranked by vec_id.  Vectors that are null, zero or hold a null or a number that is
     not finite take no part, nor do those without an id or whose dimension is not the
     usual one.  A repeated vector counts once."""
     def usable(df: DataFrame) -> DataFrame:
@@ -119,14 +127,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, p
             "vec_id is not null and squares > 0 and squares < double('infinity')").withColumn("size", F.size("embedding"))
 
     vectors, queries = usable(vectors), usable(queries)
-    dimension, longest = vectors.agg(F.mode("size"), F.max("squares")).first()
-    cells = _Cells(dimension or 1, float(np.sqrt(longest or 1.0)), width)
+    dimension = vectors.agg(F.mode("size")).first()[0] or 1
+    usual = F.col("size") == F.lit(dimension)
+    vectors, queries = vectors.filter(usual), queries.filter(usual)
+    steps = vectors.groupBy(F.floor(4 * F.log2("squares"))).agg(F.max("squares"), F.count("*")).collect()
+    longest: list[float] = []
+    for length in sorted((float(np.sqrt(r[1])) for r in steps), reverse=True):
+        if not longest or length < longest[-1] / 2:  # lengths within a factor of about two share a range
+            longest.append(length)
+    cells = _Cells(dimension, longest[::-1] or [1.0], width)
+    at_once = max(1, 1000 // len(cells.longest))
 
     def place(is_query: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 1000):
-                    part = batch.slice(at, 1000)
+                for at in range(0, batch.num_rows, at_once):
+                    part = batch.slice(at, at_once)
                     x = _matrix(part.column("embedding"))
                     keys = (cells.visited(x, probes) if is_query else cells.own(x)).reshape(len(x), -1)
                     keys = [np.unique(row) for row in keys]
@@ -135,16 +151,33 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, p
                                                      names=["cell", "vec_id", "embedding"])
         return run, "cell long, vec_id long, embedding array<double>"
 
-    usual = F.col("size") == F.lit(dimension)
-    held = vectors.filter(usual).select("vec_id", "embedding").mapInArrow(*place(False))
-    asked = queries.filter(usual).select("vec_id", "embedding").mapInArrow(*place(True))
+    def search(held: DataFrame, asked: DataFrame) -> DataFrame:
+        """The best of each part of a cell, from (cell, part, vec_id, embedding) of vectors and queries."""
+        columns = ["cell", "part", "is_query", "vec_id", "embedding"]
+        both = held.withColumn("is_query", F.lit(False)).select(columns).union(asked.withColumn("is_query", F.lit(True)).select(columns))
+        return both.repartition("cell", "part").sortWithinPartitions("cell", "part", "is_query").mapInArrow(*_search(k))
+
+    def ranked(found: DataFrame) -> DataFrame:
+        # A vector found in several tables has the same score and so the same rank.
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.dense_rank().over(order)).filter(F.col("rank") <= k).dropDuplicates(
+            ["query_id", "rank"]).select("query_id", "rank", "vec_id", "score")
+
+    part_of = lambda parts: F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias("part")
+    every_part = lambda parts: F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
+    held = vectors.select("vec_id", "embedding").mapInArrow(*place(False))
+    asked = queries.select("vec_id", "embedding").mapInArrow(*place(True))
     parts = held.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("parts"))
-    held = held.join(parts, "cell").select("cell", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"),
-                                           F.lit(False).alias("is_query"), "vec_id", "embedding")
-    asked = asked.join(parts, "cell").select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                                             F.lit(True).alias("is_query"), "vec_id", "embedding")
-    found = held.union(asked).repartition("cell", "part").sortWithinPartitions("cell", "part", "is_query").mapInArrow(*_search(k))
-    # A vector found in several tables has the same score and so the same rank.
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.dense_rank().over(order)).filter(F.col("rank") <= k).dropDuplicates(
-        ["query_id", "rank"]).select("query_id", "rank", "vec_id", "score")
+    near = ranked(search(held.join(parts, "cell").select("cell", part_of(F.col("parts")), "vec_id", "embedding"),
+                         asked.join(parts, "cell").select("cell", every_part(F.col("parts")), "vec_id", "embedding"))).checkpoint()
+
+    # The cells around a query may hold fewer than k vectors; then all vectors are compared.
+    served = near.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = queries.join(served, "vec_id", "left_anti").select("vec_id", "embedding")
+    if short.isEmpty():
+        return near
+    blocks = F.lit(max(1, -(-sum(r[2] for r in steps) // cell_rows)))
+    cell = F.lit(0).cast("long").alias("cell")
+    exact = search(vectors.dropDuplicates(["vec_id", "embedding"]).select(cell, part_of(blocks), "vec_id", "embedding"),
+                   short.select(cell, every_part(blocks), "vec_id", "embedding"))
+    return near.join(served, near["query_id"] == served["vec_id"], "left_semi").union(ranked(exact))

@@ -223,6 +223,23 @@ def test_nearest_vectors(spark):
     assert hits / (20 * (ids % 20 == 0).sum()) >= 0.9
 
 
+def test_nearest_vectors_of_any_length(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(400, 16))
+    x[7] *= 1e4  # one vector far longer than the rest
+    for own in (x, x[:12]):
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(own)], "vec_id long, embedding array<double>")
+        got = defaultdict(list)
+        for r in nearest.nearest_neighbours(df, df.filter("vec_id % 4 = 0")).orderBy("query_id", "rank").collect():
+            got[r["query_id"]].append(r["vec_id"])
+        hits = 0
+        for i in range(0, len(own), 4):
+            want = [j for j in np.argsort(-(own @ own[i])) if j != i][:20]
+            assert len(got[i]) == len(want)
+            hits += len(set(got[i]) & set(want)) / len(want)
+        assert hits / len(range(0, len(own), 4)) >= (0.9 if len(own) > 20 else 1)
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     machine = quality.fit_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
