@@ -10,7 +10,9 @@ smallest hash.  Equal windows pick the same start, so they meet under one leadin
    as a whole.  Spans that share the token but differ, and those at the edge of a
    partition, stay open.
 2. The text of the open spans is dealt out by leading token.  There all their suffixes
-   are sorted byte by byte, and equal neighbours are compared by place.
+   are sorted byte by byte, and equal neighbours are compared by place.  The windows of
+   very frequent tokens are matched by two hashes instead, so that a passage with
+   different text around it in each document needs no task that holds all of them.
 """
 
 from __future__ import annotations
@@ -19,13 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from skein.llm.textbytes import pieces, span_hashes
 
 LENGTH = 100
 TOKEN = 32
-#: Open spans of a more frequent leading token are dealt out window by window.
+#: Open spans of a more frequent leading token are compared window by window.
 FREQUENT = 5000
 #: Suffixes that a task sorts at a time.
 SORTED_AT_ONCE = 1_000_000
@@ -96,25 +98,48 @@ def _resolve(length: int):
     return run, "doc_id long, start long, end long, lead long"
 
 
-def _cut_open(length: int):
-    """Task function: the text of each document's open spans, or their single windows."""
+def _cut_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each document's open spans, without those of frequent tokens."""
+    for part, texts in pieces(batches):
+        rows = [(span["lead"], doc, span["start"], text[span["start"]:span["end"]])
+                for doc, text, spans in zip(part.column("doc_id").to_pylist(), texts, part.column("spans").to_pylist())
+                for span in spans or () if not span["frequent"]]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
+                pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["token", "doc_id", "start", "part"])
+
+
+def _windows(length: int):
+    """Task function: two independent hashes of every window in open spans of frequent tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in pieces(batches):
-            rows = []
             for doc, text, spans in zip(part.column("doc_id").to_pylist(), texts, part.column("spans").to_pylist()):
-                for span in spans or ():
-                    start, end = span["start"], span["end"]
-                    if not span["frequent"]:
-                        rows.append((span["lead"], doc, start, text[start:end]))
-                        continue
-                    at = np.arange(start, end - length + 1)
-                    keys = span_hashes(np.frombuffer(text[start:end], np.uint8), at - start, at - start + length).view(np.int64)
-                    rows += [(k, doc, i, text[i:i + length]) for k, i in zip(keys.tolist(), at.tolist())]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                    pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["token", "doc_id", "start", "part"])
-
-    return run, "token long, doc_id long, start long, part binary"
+                own = [(s["start"], s["end"]) for s in spans or () if s["frequent"]]
+                if not own:
+                    continue
+                data = np.frombuffer(b"".join(text[a:b] for a, b in own), np.uint8)
+                begins = np.cumsum([0, *(b - a for a, b in own[:-1])])
+                at = np.concatenate([np.arange(i, i + b - a - length + 1) for i, (a, b) in zip(begins, own)])
+                start = np.concatenate([np.arange(a, b - length + 1) for a, b in own])
+                hashes = [span_hashes(d, at, at + length).view(np.int64) for d in (data, data ^ np.uint8(0xA5))]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, hashes), pa.array(np.full(len(at), doc)), pa.array(start)],
+                                                 names=["token", "check", "doc_id", "start"])
+
+    return run, "token long, check long, doc_id long, start long"
+
+
+def later_windows(windows: DataFrame, parts: int) -> DataFrame:
+    """The rows of ``windows`` (token, check, doc_id, start) whose hashes also occur earlier.
+
+    The occurrences of a window are dealt to ``parts`` groups.  All but the first of
+    each group repeat; only the firsts, one a group, meet to find the first of all."""
+    place = F.struct("doc_id", "start")
+    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts))
+    dealt = windows.withColumn("_group", group).withColumn("_first", F.min(place).over(Window.partitionBy("token", "check", "_group")))
+    # -1 is the group of the firsts; the others stay in theirs.
+    dealt = dealt.withColumn("_next", F.when(F.col("_first") == place, F.lit(-1)).otherwise(F.col("_group")))
+    first = F.min(place).over(Window.partitionBy("token", "check", "_next"))
+    return dealt.withColumn("_first", first).filter((F.col("_next") >= 0) | (F.col("_first") != place)).select(*windows.columns)
 
 
 def equal_suffixes(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -220,9 +245,12 @@ def remove_repeats(docs: DataFrame, *, length: int = LENGTH, frequent: int = FRE
     spans = unclear.join(common, "lead", "left").groupBy("doc_id").agg(F.collect_list(
         F.struct("start", "end", "lead", F.coalesce("frequent", F.lit(False)).alias("frequent"))).alias("spans"))
     # Both joins with the texts are outer ones, so that they share one shuffle of the texts.
-    cut = docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(*_cut_open(length))
+    unresolved = docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    cut = unresolved.mapInArrow(_cut_open, "token long, doc_id long, start long, part binary")
     compared = cut.repartition("token").sortWithinPartitions("token").mapInArrow(*_compare_open(length))
-    removed = found.filter("lead is null").select("doc_id", "start", "end").union(compared)
+    later = later_windows(unresolved.mapInArrow(*_windows(length)), parts)
+    removed = found.filter("lead is null").select("doc_id", "start", "end").union(compared).union(
+        later.select("doc_id", "start", F.col("start") + length))
     removed = removed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return docs.join(removed, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")

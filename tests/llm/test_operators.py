@@ -112,6 +112,16 @@ def test_repeated_passages(spark, rows, frequent):
     assert bytes(got[None]["kept"]) == b"no id here"
 
 
+def test_frequent_windows_are_dealt_out(spark):
+    # One window in 4,000 documents, and one that occurs once.
+    rows = [(1, 2, i, i % 7) for i in range(4000)] + [(1, 2, 0, 0), (3, 4, 9, 9)]
+    later = suffix_dedup.later_windows(spark.createDataFrame(rows, "token long, check long, doc_id long, start long"), 16)
+    assert sorted(r["doc_id"] for r in later.collect()) == [*range(1, 4000)]
+    plan = later._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert dealt and all("_group" in keys or "_next" in keys for keys in dealt)  # never by the window alone
+
+
 def test_web_archive_round_trip(spark, tmp_path):
     pages = [(1, "http://a/é\r\nX: y", "<p>ü</p>"), (2, None, None), (3, "http://b", "<p>ü</p>"), (4, "u", ""), (5, "u", LONG)]
     folder = f"file://{tmp_path}/warc"
