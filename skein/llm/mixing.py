@@ -1,9 +1,11 @@
-"""Mixing sources to target weights by Pfair scheduling.
+"""Mixing sources to target weights by hierarchical Pfair scheduling.
 
-Each source is cut into blocks of text.  With a share w of the mix, its block j may
-not start before slot floor(j / w) and must be done by slot ceil((j + 1) / w).  One
-block runs per slot, of those that may start the one due first; then every source
-stays within one block of its share at every point, as long as it lasts.
+Each source is cut into blocks of text, one block a slot.  The sources are the leaves
+of a binary tree.  Of the slots of a node, each child gets its exact share, rounded to
+the nearest whole number at every point; for two children that is a Pfair schedule and
+has a closed form.  So the slot of a block follows from its number and the path of its
+source alone, and every source stays within two blocks of its share at every point, as
+long as it lasts.
 
 Everything here is built-in DataFrame functions.
 """
@@ -14,54 +16,58 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: Characters of text in a block.
 BLOCK_CHARS = 1 << 16
-#: Shares are rounded to this many parts; the schedule repeats after about as many slots.
-PARTS = 1000
+#: Shares are whole numbers of this many parts, about as exact as the weights themselves.
+PARTS = 10 ** 15
+#: A source with fewer parts, less than one block in a billion, comes after all others.
+LEAST_PARTS = 10 ** 6
+#: Levels of the tree, enough to part any two sources of that size.
+LEVELS = 32
 #: Documents are numbered within a source in groups of about this many.
 GROUP_ROWS = 10_000
 
 
 def source_parts(totals: DataFrame, weights: dict[str, float] | None) -> DataFrame:
-    """(source, n_docs, parts): the share of each source in whole parts, one at least.
+    """``totals`` with the share of each source in whole ``parts``, 0 if it is to come last.
 
     Without ``weights`` a source weighs the square root of its text, which lifts small
-    sources.  Sources that ``weights`` leaves out share nothing beyond their one part."""
+    sources.  Sources that ``weights`` leaves out have no share."""
     if not weights:
         weight = F.sqrt(F.col("chars") + 1.0)
     else:
         given = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
         weight = F.coalesce(F.try_element_at(given, F.col("source")).cast("double"), F.lit(0.0))
     whole = F.sum(weight).over(Window.partitionBy())  # over one row per source
-    parts = F.greatest(F.lit(1), F.round(PARTS * F.try_divide(weight, whole))).cast("long")
-    return totals.select("source", "n_docs", F.coalesce(parts, F.lit(1)).alias("parts"))
+    parts = F.round(PARTS * F.try_divide(weight, whole)).cast("long")
+    return totals.withColumn("parts", F.when(parts >= LEAST_PARTS, parts).otherwise(F.lit(0).cast("long")))
 
 
-def schedule(parts: DataFrame) -> DataFrame:
-    """One period of the schedule: (source, turn, slot, parts, period).
+def _slot(block: str, path: str = "path", start: str = "start") -> Column:
+    """The slot of a source's block, from the columns that ``source_paths`` gives the source."""
+    return F.expr(f"""{start} + aggregate({path}, cast({block} as bigint), (turn, split) ->
+        (cast(2 * turn + 1 as decimal(20, 0)) * split.whole - split.is_left) div (2 * split.own))""")
 
-    ``turn`` counts the source's blocks in the period.  The input is one row per
-    source, so the schedule is made from a single row of bounded size."""
-    row = parts.groupBy().agg(F.sort_array(F.collect_list(F.struct("source", "parts"))).alias("who"),
-                              F.sum("parts").alias("period")).filter("period > 0")
 
-    def pick(state: Column, slot: Column) -> Column:
-        # next[i] is the number of blocks that source i has had so far.
-        due = F.transform(F.col("who"), lambda s, i: F.when(
-            F.floor(state["next"][i] * F.col("period") / s["parts"]) <= slot,
-            F.struct(F.ceil((state["next"][i] + 1) * F.col("period") / s["parts"]).alias("due"), i.alias("i"))))
-        return F.struct(state["next"].alias("next"), F.array_min(due)["i"].alias("i"), state["picks"].alias("picks"))
+def source_paths(parts: DataFrame, block_chars: int) -> DataFrame:
+    """(source, path, start): the splits from each source up to the root, and its first slot.
 
-    def step(state: Column, slot: Column) -> Column:
-        chosen = pick(state, slot)
-        return F.transform(F.array(chosen), lambda c: F.struct(
-            F.transform(c["next"], lambda n, i: F.when(i == c["i"], n + 1).otherwise(n)).alias("next"),
-            F.concat(c["picks"], F.array(F.struct(c["i"].alias("i"), c["next"][c["i"]].alias("turn")))).alias("picks")))[0]
+    ``parts`` has one row per source: source, chars and parts.  Sources lie side by side
+    by size, and halving that line again and again gives the tree."""
+    everyone = Window.partitionBy()
+    before = F.sum("parts").over(everyone.orderBy(F.desc("parts"), "source").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    middle = F.try_divide(2.0 * before - F.col("parts"), 2.0 * F.sum("parts").over(everyone))
+    nodes = parts.withColumn("middle", middle).withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(LEVELS)))).withColumn(
+        "node", F.floor(F.col("middle") * F.pow(F.lit(2.0), "level"))).withColumn("above", F.floor(F.col("node") / 2))
+    share = lambda node: F.sum("parts").over(Window.partitionBy("level", node)).cast("decimal(17,0)")
+    split = F.struct((-F.col("level")).alias("up"), "own", "whole", (1 - F.col("node") % 2).alias("is_left"))
+    paths = nodes.withColumn("own", share("node")).withColumn("whole", share("above")).groupBy("source", "chars", "parts").agg(
+        F.sort_array(F.collect_list(F.when(F.col("own") < F.col("whole"), split))).alias("path"))
 
-    start = F.struct(F.transform("who", lambda s: F.lit(0).cast("long")).alias("next"),
-                     F.expr("cast(array() as array<struct<i:int,turn:bigint>>)").alias("picks"))
-    picks = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("period") - 1), start, step, lambda s: s["picks"])
-    return row.withColumn("picks", picks).select("who", "period", F.posexplode("picks").alias("slot", "pick")).select(
-        F.col("who")[F.col("pick.i")]["source"].alias("source"), F.col("pick.turn").alias("turn"), "slot",
-        F.col("who")[F.col("pick.i")]["parts"].alias("parts"), "period")
+    # Sources without a share follow the last block of the others, one after the other.
+    paths = paths.withColumn("start", F.lit(0).cast("long")).withColumn("last", F.floor(F.col("chars") / block_chars))
+    end = F.coalesce(F.max(F.when(F.col("parts") > 0, _slot("last") + 1)).over(everyone), F.lit(0))
+    blocks = F.when(F.col("parts") == 0, F.col("last") + 1).otherwise(0)
+    earlier = F.coalesce(F.sum(blocks).over(everyone.orderBy("source").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return paths.withColumn("start", F.when(F.col("parts") == 0, end + earlier).otherwise(0)).select("source", "path", "start")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *, block_chars: int = BLOCK_CHARS,
@@ -95,11 +101,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *, blo
     at = F.col("_base") + F.col("_within")
     rows = rows.withColumn("block", F.floor(at / block_chars)).withColumn("block_offset", at % block_chars).drop("_source")
 
-    turns = schedule(parts).select(F.col("source").alias("_source"), "turn", F.col("slot").alias("_slot"))
-    cycle = parts.select(F.col("source").alias("_source2"), "parts", F.sum("parts").over(Window.partitionBy()).alias("period"))
-    rows = rows.join(F.broadcast(cycle), F.col(source_col).eqNullSafe(F.col("_source2")), "left")
-    rows = rows.join(F.broadcast(turns), F.col(source_col).eqNullSafe(F.col("_source"))
-                     & (F.col("block") % F.col("parts") == F.col("turn")), "left")
-    slot = F.floor(F.col("block") / F.col("parts")) * F.col("period") + F.col("_slot")
-    return rows.withColumn("slot", slot).select(*[c for c in docs.columns if c not in ("block", "slot", "block_offset")],
-                                                "block", "slot", "block_offset")
+    paths = source_paths(parts, block_chars).select(F.col("source").alias("_source"), F.struct("path", "start").alias("_path"))
+    rows = rows.join(F.broadcast(paths), F.col(source_col).eqNullSafe(F.col("_source")), "left")
+    return rows.withColumn("slot", _slot("block", "_path.path", "_path.start")).select(*[c for c in docs.columns if c not in ("block", "slot", "block_offset")],
+                                                          "block", "slot", "block_offset")

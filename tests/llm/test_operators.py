@@ -140,12 +140,29 @@ def test_web_archive_round_trip(spark, tmp_path):
         warc.read_warc(archives.limit(1), folder).collect()
 
 
+def sources_by_slot(spark, counts, weights=None):
+    """The source of each slot, in a mix of so many one-letter documents that fill a block each."""
+    docs = [(i, "x", source) for source, n in counts for i in range(n)]
+    got = mixing.mix_sources(table(spark, docs), weights, block_chars=1).select("slot", "source").collect()
+    assert len({r["slot"] for r in got}) == len(docs)
+    return {r["slot"]: r["source"] for r in got}
+
+
 def test_mix_stays_within_a_block(spark):
-    parts = spark.createDataFrame([("a", 500), ("b", 300), (None, 150), ("d", 50)], "source string, parts long")
-    slots = [r["source"] for r in mixing.schedule(parts).orderBy("slot").collect()]
+    # The square roots of these counts and one are as 50 to 30 to 15 to 5.
+    slots = sources_by_slot(spark, [("a", 9999), ("b", 3599), (None, 899), ("d", 99)])
     for source, share in (("a", 0.5), ("b", 0.3), (None, 0.15), ("d", 0.05)):
-        had = np.cumsum([s == source for s in slots])
-        assert np.abs(had - share * np.arange(1, len(slots) + 1)).max() < 1
+        had = np.cumsum([slots[i] == source for i in range(1900)])
+        assert np.abs(had - share * np.arange(1, 1901)).max() < 1
+
+
+def test_mix_keeps_exact_shares(spark):
+    shares = {"large": 0.9896, "small": 0.0004} | {f"tiny{i}": 0.0001 for i in range(100)}
+    slots = sources_by_slot(spark, [("large", 12000), ("small", 9), ("none", 5), *((f"tiny{i}", 2) for i in range(100))], shares)
+    for source, share in shares.items():
+        had = np.cumsum([slots[i] == source for i in range(12000)])
+        assert np.abs(had - share * np.arange(1, 12001)).max() < 2
+    assert [slots[i] for i in sorted(slots)[-5:]] == ["none"] * 5
 
 
 def test_mix_keeps_every_row(spark, rows):
