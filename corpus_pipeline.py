@@ -48,8 +48,10 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into training sequences, near their place in the mix."""
-    return pack_documents(docs)
+    """Pack the tokens of all documents into training sequences, numbered in the order of the mix.
+
+    Files are not read in the order in which they were written, so the order is made again."""
+    return pack_documents(mix_sources(docs).orderBy("slot", "block_offset"))
 
 
 STAGES = [

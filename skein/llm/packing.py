@@ -120,8 +120,9 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, *, capacity: i
     row per piece: its number and first token in the document, its length, the CRC-32
     of its ids, its sequence and its place there, and the ids unless ``ids`` is False.
     Rows that repeat an id are packed one by one.  Each task packs its own documents,
-    which keeps their order near and needs no shuffle; at most a few sequences per
-    task stay partly empty.
+    which needs no shuffle, and numbers its sequences in the order of their first
+    pieces, so sorted input gives sequences in nearly the same order; at most a few
+    sequences per task stay partly empty.
 
     ``tokenizer`` is the tokenizer's file; the default is word_bpe_49k.json in the
     folder that the environment variable TOKENIZER_DIR names."""
@@ -139,12 +140,15 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, *, capacity: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, first = SumOfSquares(capacity), TaskContext.get().partitionId() << 40
         held: list[tuple] = []
+        numbers: dict[int, int] = {}  # of the packer's bins, in the order of their first pieces
 
         def place() -> Iterator[pa.RecordBatch]:
-            held.sort(key=lambda row: -row[3])
+            placed = [(0, 0)] * len(held)
+            for i in sorted(range(len(held)), key=lambda i: -held[i][3]):
+                placed[i] = packer.place(held[i][3])
             for at in range(0, len(held), 2000):
                 rows = held[at:at + 2000]
-                spots = [packer.place(row[3]) for row in rows]
+                spots = [(numbers.setdefault(s, len(numbers)), o) for s, o in placed[at:at + 2000]]
                 doc, piece, start, length, crc, data = zip(*rows)
                 tokens = pa.ListArray.from_arrays(
                     np.cumsum([0, *length], dtype=np.int32), np.frombuffer(b"".join(data), "<u4").astype(np.int32)

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from skein.llm.mixing import mix_sources
 
 
 def test_stages(spark, tmp_path):
@@ -16,3 +21,13 @@ def test_stages(spark, tmp_path):
         f"{tmp_path}/labels.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {*range(60)} <= {r["doc_id"] for r in packed.collect()} <= {*range(60), 102}
+
+
+def test_sequences_follow_the_mix(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [(i, "some words " * rng.randrange(100, 3000), "a" if i < 300 else "b") for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    packed = corpus_pipeline.training_sequences(spark, docs, "").join(mix_sources(docs).select("doc_id", "slot"), "doc_id")
+    first = [r["slot"] for r in packed.groupBy("sequence_id").agg(F.min("slot").alias("slot")).orderBy("sequence_id").collect()]
+    assert len(first) > 100 and first == sorted(first)
