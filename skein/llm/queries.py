@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from skein.llm import exact_dedup, language_id, language_model, mixing, near_dedup, nearest, packing, quality, suffix_dedup, warc
+from skein.llm import (exact_dedup, language_id, language_model, mixing, near_dedup, nearest, packing, quality,
+                       suffix_dedup, warc, whitening)
 from skein.session import work_path
 from skein.sources.tables import table_path
 
@@ -90,3 +91,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens that hold all documents."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), ids=False)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading components of every vector, each with variance 1 and uncorrelated.
+
+    Entries are whole numbers of 1/64, shifted by a million; one too large for that counts as
+    not finite.  ``deviation`` is null where it exceeds 64 bits."""
+    entry = lambda c: F.when(F.abs(c) < float(1 << 50), F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = whitening.usable_vectors(_table(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", entry).alias("embedding")))
+    fitted = whitening.fit_whitening(vectors)
+    out = whitening.whiten(vectors, fitted)
+    n, sums = F.lit(fitted.n).cast("long"), F.array(*(F.lit(int(s)).cast("long") for s in fitted.sums))
+    apart = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.array(*(F.lit(float(v / fitted.trace)) for v in fitted.values)).cast("array<double>")
+    return out.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(whitening.identity_error(out)).alias("identity_error"))
