@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from skein.llm import (exact_dedup, language_id, language_model, mixing, near_dedup, nearest, packing, quality,
-                       suffix_dedup, warc, whitening)
+                       quality_rules, suffix_dedup, warc, whitening)
 from skein.session import work_path
 from skein.sources.tables import table_path
 
@@ -110,3 +110,10 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(whitening.identity_error(out)).alias("identity_error"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules count in every document, and whether it is kept."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    return quality_rules.apply_rules(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
