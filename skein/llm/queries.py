@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from skein.llm import (exact_dedup, language_id, language_model, mixing, near_dedup, nearest, packing, quality,
-                       quality_rules, suffix_dedup, warc, whitening)
+from skein.llm import (exact_dedup, hard_negatives, language_id, language_model, mixing, near_dedup, nearest,
+                       packing, quality, quality_rules, suffix_dedup, warc, whitening)
 from skein.session import work_path
 from skein.sources.tables import table_path
 
@@ -117,3 +117,15 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
     return quality_rules.apply_rules(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector and its five best of the same label, the ten best others of
+    a label not its own that score 30 to 90 % as high.
+
+    Every seventh vector gets a wrong label first, and entries are whole numbers of 1/256."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    entry = lambda c: F.when(F.abs(c) < float(1 << 50), F.floor(256 * c.cast("double")).cast("double"))
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", label.alias("label"), F.transform("embedding", entry).alias("embedding"))
+    return hard_negatives.hard_negatives(vectors, vectors.filter("vec_id % 100 = 0")).select(
+        "anchor_id", "positive_id", "rank", "negative_id", *(F.col(c).try_cast("long").alias(c) for c in ("positive_score", "negative_score")))
