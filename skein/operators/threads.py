@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
 from skein.operators.common import broadcast_if_small, flag_true
-from skein.session import checkpoint_root
+from skein.session import checkpoint_root, saved
 
 FRONTIER_BROADCAST_ROWS = 2_000_000
 
@@ -136,27 +136,23 @@ def _jump(todo: DataFrame, look: DataFrame, hot_rows: int, pending: int) -> Data
     return cold.unionByName(step(todo.join(hot, "nxt", "left_semi"), hot_targets))
 
 
-def thread_roots(posts: DataFrame, partitions: int | None = None,
-                 hot_rows: int = HOT_TARGET_ROWS) -> DataFrame:
-    """Per stored id: ``root_id``, the last id reached following stored parent
-    links, and ``depth``, the links followed.  Ids whose path never ends (on or
-    leading into a cycle) get NULL for both."""
-    spark = posts.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = parent_links(posts)
+def climb(links: DataFrame, partitions: int | None = None, hot_rows: int = HOT_TARGET_ROWS) -> DataFrame:
+    """Follow the links of (id, parent, step) up to the end, by pointer jumping: per id
+    ``root_id``, the last id reached, and ``total``, the steps added up on the way (0 for a
+    root, which has no parent).  Ids whose path never ends get NULL for both."""
+    n = partitions or int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     state = links.select(
         "id",
         F.coalesce("parent", "id").alias("nxt"),
-        F.when(F.col("parent").isNotNull(), 1).otherwise(0).alias("dist"),
+        F.when(F.col("parent").isNotNull(), F.col("step")).otherwise(0).alias("dist"),
         F.col("parent").isNull().alias("done"),
     )
-    state = state.repartition(n, "id").checkpoint()
+    state = saved(state.repartition(n, "id"), "climb")
     finished, pending = state.filter("done"), state.filter("not done")
     left = pending.count()
     while left > 0:
         # Finished rows are written in the round that finishes them and only read after it.
-        stepped = _jump(pending, finished.unionByName(pending), hot_rows, left).repartition(n, "id").checkpoint()
+        stepped = saved(_jump(pending, finished.unionByName(pending), hot_rows, left).repartition(n, "id"), "climb")
         finished, pending = finished.unionByName(stepped.filter("done")), stepped.filter("not done")
         still = pending.count()
         if still == left:
@@ -165,10 +161,19 @@ def thread_roots(posts: DataFrame, partitions: int | None = None,
     return finished.unionByName(pending).select(
         "id",
         F.when(F.col("done"), F.col("nxt")).alias("root_id"),
-        F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),
+        F.when(F.col("done"), F.col("dist")).alias("total"),
     )
 
 
+def thread_roots(posts: DataFrame, partitions: int | None = None,
+                 hot_rows: int = HOT_TARGET_ROWS) -> DataFrame:
+    """Per stored id: ``root_id``, the last id reached following stored parent
+    links, and ``depth``, the links followed.  Ids whose path never ends (on or
+    leading into a cycle) get NULL for both."""
+    roots = climb(parent_links(posts).withColumn("step", F.lit(1)), partitions, hot_rows)
+    return roots.select("id", "root_id", F.col("total").cast("int").alias("depth"))
+
+
 def thread_of(posts: DataFrame, item_id: int) -> DataFrame:
     """Every stored id reachable downward from ``item_id`` through parent links
     (any row's non-NULL parent), with its fewest-link depth; ``item_id`` itself

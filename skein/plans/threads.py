@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skein.operators import threads
+from skein.operators import influence, threads
+from skein.operators import reading_order as order
 from skein.plans.sql_fragments import POST_COLUMNS_SQL
 from skein.sources.tables import Archive
 
@@ -98,6 +99,16 @@ def first_reply_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.first_reply_delay(Archive(spark, data_dir).posts())
 
 
+def reading_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored item's place in its discussion as a reader sees it."""
+    return order.reading_order(Archive(spark, data_dir).posts())
+
+
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors by the discussion they draw: votes received from repliers and influence."""
+    return influence.author_influence(influence.reply_votes(Archive(spark, data_dir).posts()))
+
+
 # --- expected-result SQL (DuckDB) stating the results of the jobs above ---------
 
 DEFAULT_ITEM_SQL = "(SELECT min(id) FROM posts WHERE len(kids) >= 3)"
@@ -205,3 +216,22 @@ t AS (SELECT id AS root_id, min(type) AS root_type FROM posts GROUP BY id)
 SELECT t.root_type, r.depth, count(*)::BIGINT AS items
 FROM r LEFT JOIN t USING (root_id) WHERE r.depth IS NOT NULL GROUP BY 1, 2
 """
+
+READING_ORDER_SQL = """
+WITH RECURSIVE nodes AS (SELECT id, min(parent) AS parent FROM posts GROUP BY id),
+lists AS (SELECT id, kids FROM (SELECT id, kids, row_number() OVER (PARTITION BY id ORDER BY len(kids) DESC, kids) AS rn
+                                FROM posts WHERE len(kids) > 0) WHERE rn = 1),
+places AS (SELECT parent, id, min(place) AS place
+           FROM (SELECT id AS parent, unnest(kids) AS id, generate_subscripts(kids, 1) AS place FROM lists) GROUP BY 1, 2),
+links AS (SELECT n.id, n.parent, coalesce(p.place, 1000000000000 + n.id) AS place
+          FROM nodes n JOIN nodes up ON n.parent = up.id LEFT JOIN places p ON p.parent = n.parent AND p.id = n.id),
+walk AS (
+  SELECT id, id AS root_id, 0 AS depth, CAST([] AS BIGINT[]) AS path FROM nodes
+  WHERE parent IS NULL OR parent NOT IN (SELECT id FROM nodes)
+  UNION ALL
+  SELECT l.id, w.root_id, w.depth + 1, list_append(w.path, CAST(l.place AS BIGINT)) FROM walk w JOIN links l ON l.parent = w.id
+)
+SELECT n.id, w.root_id, CAST(w.depth AS INTEGER) AS depth,
+       CASE WHEN w.id IS NOT NULL THEN CAST(row_number() OVER (PARTITION BY w.root_id ORDER BY w.path) - 1 AS BIGINT) END AS position
+FROM nodes n LEFT JOIN walk w USING (id)
+"""

@@ -70,6 +70,7 @@ CASES = [
     ("thread_sizes", threads.thread_sizes, threads.THREAD_SIZES_SQL),
     ("busiest_threads", threads.busiest_threads, threads.BUSIEST_THREADS_SQL),
     ("thread_of", threads.thread_of, threads.THREAD_OF_SQL),
+    ("reading_order", threads.reading_order, threads.READING_ORDER_SQL),
     ("item_stream", streams.item_stream, store.REBUILD_POSTS_SQL),
     ("ingest_stream", streams.ingest_stream, store.FULL_DOWNLOAD_SQL),
     ("poll_results", analysis.poll_results, analysis.POLL_RESULTS_SQL),
