@@ -11,16 +11,19 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from skein.functions.kids import decode_kids
 from skein.operators.common import first_by_order
-from skein.operators.responses import first_attempt_order, first_valid_attempts, valid_attempts
+from skein.operators.responses import (
+    first_attempt_order, first_valid_attempts, last_attempt_order, valid_attempts,
+)
 from skein.schema import POSTS_COLUMNS, POSTS_SCHEMA
 
 
-def conform(rows: DataFrame) -> DataFrame:
-    """The 13 columns in table order with the table's types."""
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in POSTS_SCHEMA.fields])
+def conform(rows: DataFrame, schema: StructType = POSTS_SCHEMA) -> DataFrame:
+    """The columns of a table, by default the 13 of items, in table order with the table's types."""
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def unstored(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -72,6 +75,23 @@ def rows_from_tail(stored: DataFrame, log: DataFrame) -> DataFrame:
     return conform(first_by_order(valid, ["id"], first_attempt_order()))
 
 
+def latest_rows(stored: DataFrame, log: DataFrame, legacy: DataFrame) -> DataFrame:
+    """One row per id of all three sources: from its latest valid attempt, even if deleted
+    since; without one from a stored row, and else from the older export.
+
+    Among several stored or exported rows the newest snapshot is taken: highest score, most
+    kids, highest descendants (NULL lowest), smallest text and title, then the smallest row
+    column by column."""
+    fetched = valid_attempts(log)
+    times = ["finished_at", "started_at", "body"]
+    rows = fetched.select(F.lit(0).alias("_rank"), *POSTS_COLUMNS, *times)
+    for rank, source in ((1, stored), (2, convert_legacy(legacy))):
+        rows = rows.unionByName(source.select(F.lit(rank).alias("_rank"), *POSTS_COLUMNS), allowMissingColumns=True)
+    order = [F.col("_rank"), *last_attempt_order(), F.col("score").desc_nulls_last(), F.size("kids").desc_nulls_last(),
+             F.col("descendants").desc_nulls_last(), *(F.col(c).asc_nulls_last() for c in ("text", "title", *POSTS_COLUMNS))]
+    return conform(first_by_order(rows, ["id"], order))
+
+
 def convert_legacy(legacy: DataFrame) -> DataFrame:
     """Older export rows in current types: kids text to an array (NULL unless a
     non-empty integer array), false flags to NULL; ``kids_text`` kept."""
@@ -100,29 +120,31 @@ def legacy_rows_to_add(stored: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 class StoredTable:
-    """The stored item table: optional read-only Parquet layers plus the
-    writable folder that appends and rewrites go to.
+    """The stored item table, or another of the archive by its ``schema``: optional
+    read-only Parquet layers plus the writable folder that appends and rewrites go to.
 
     Pointing ``location`` at the table itself (no base layers) is the normal
     deployment.  Base layers let a job run against a read-only copy of the
     table: they are read as part of the table but never written.
     """
 
-    def __init__(self, spark: SparkSession, location: str, base: list[str] | tuple = ()):
+    def __init__(self, spark: SparkSession, location: str, base: list[str] | tuple = (),
+                 schema: StructType = POSTS_SCHEMA):
         self.spark = spark
         self.location = location
         self.base = list(base)
+        self.schema = schema
         self.create_if_missing()
 
     def create_if_missing(self) -> None:
-        self.spark.createDataFrame([], POSTS_SCHEMA).write.mode("ignore").parquet(self.location)
+        self.spark.createDataFrame([], self.schema).write.mode("ignore").parquet(self.location)
 
     def read(self) -> DataFrame:
-        return (self.spark.read.schema(POSTS_SCHEMA)
-                .parquet(*self.base, self.location).select(*POSTS_COLUMNS))
+        return (self.spark.read.schema(self.schema)
+                .parquet(*self.base, self.location).select(*self.schema.names))
 
     def append(self, rows: DataFrame) -> None:
-        conform(rows).write.mode("append").parquet(self.location)
+        conform(rows, self.schema).write.mode("append").parquet(self.location)
 
 
 def publish(spark: SparkSession, name: str, location: str) -> None:

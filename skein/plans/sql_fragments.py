@@ -143,3 +143,7 @@ first_valid AS (
 
 POST_COLUMNS_SQL = ('id, type, "by", "time", "text", url, title, score, descendants, parent, '
                     'kids, deleted, dead')
+
+# Status of a recorded answer ``r``, as the downloader logs it.
+ANSWER_STATUS_SQL = r"""CASE WHEN r.http_status IS NULL OR r.http_status >= 400 OR r.body IS NULL OR regexp_full_match(r.body, '\s*') THEN 'error'
+     WHEN regexp_full_match(r.body, '\s*null\s*') THEN 'absent' ELSE 'ok' END"""

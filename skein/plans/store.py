@@ -406,19 +406,19 @@ SELECT {POST_COLUMNS_SQL} FROM (
   FROM posts) WHERE rn = 1
 """
 
-_LEGACY_KIDS_OK = ("json_valid(kids) AND json_type(kids) = 'ARRAY' AND json_array_length(kids) > 0 "
+LEGACY_KIDS_OK = ("json_valid(kids) AND json_type(kids) = 'ARRAY' AND json_array_length(kids) > 0 "
                    "AND list_bool_and(list_transform(CAST(CAST(kids AS JSON) AS JSON[]), "
                    "lambda x: json_type(x) IN ('BIGINT', 'UBIGINT')))")
 
 DECODE_KIDS_SQL = f"""
-SELECT id, CASE WHEN {_LEGACY_KIDS_OK} THEN CAST(CAST(kids AS JSON) AS BIGINT[]) END AS kids
+SELECT id, CASE WHEN {LEGACY_KIDS_OK} THEN CAST(CAST(kids AS JSON) AS BIGINT[]) END AS kids
 FROM (SELECT id, CASE WHEN json_valid(kids) THEN kids END AS kids FROM legacy_posts)
 """
 
 MIGRATE_LEGACY_POSTS_SQL = f"""
 WITH conv AS (
   SELECT id, type, "by", "time", "text", url, title, score, descendants, parent,
-         CASE WHEN {_LEGACY_KIDS_OK} THEN CAST(CAST(kids AS JSON) AS BIGINT[]) END AS kids,
+         CASE WHEN {LEGACY_KIDS_OK} THEN CAST(CAST(kids AS JSON) AS BIGINT[]) END AS kids,
          CASE WHEN deleted THEN true END AS deleted, CASE WHEN dead THEN true END AS dead,
          raw_kids
   FROM (SELECT * REPLACE (CASE WHEN json_valid(kids) THEN kids END AS kids), kids AS raw_kids

@@ -58,6 +58,20 @@ LANGUAGE_ALIASES_SCHEMA = T.StructType([
     T.StructField("language", T.StringType()),
 ])
 
+# What the service answers for an id, recorded so that a download can be replayed.
+RECORDED_RESPONSES_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
+# Checks of the newest id that the service has published.
+NEWEST_IDS_SCHEMA = T.StructType([
+    T.StructField("check_id", T.LongType()),
+    T.StructField("checked_at", T.TimestampType()),
+    T.StructField("newest_id", T.LongType()),
+])
+
 WATCH_TERMS_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()),
     T.StructField("topic", T.StringType()),

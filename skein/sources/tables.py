@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skein.schema import (
     CHUNK_QUEUE_SCHEMA, FETCH_LOG_SCHEMA, LANGUAGE_ALIASES_SCHEMA,
-    LEGACY_POSTS_SCHEMA, POSTS_COLUMNS, POSTS_SCHEMA, WATCH_TERMS_SCHEMA,
+    LEGACY_POSTS_SCHEMA, POSTS_COLUMNS, POSTS_SCHEMA, RECORDED_RESPONSES_SCHEMA, WATCH_TERMS_SCHEMA,
 )
 
 
@@ -51,6 +51,11 @@ def read_watch_terms(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(WATCH_TERMS_SCHEMA).parquet(path)
 
 
+def read_recorded_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Recorded answers of the service, one row per id."""
+    return spark.read.schema(RECORDED_RESPONSES_SCHEMA).parquet(path)
+
+
 class Archive:
     """The tables of one archive folder, read on demand with their schemas."""
 
@@ -78,3 +83,6 @@ class Archive:
 
     def watch_terms(self) -> DataFrame:
         return read_watch_terms(self.spark, self.path("watch_terms"))
+
+    def recorded_responses(self) -> DataFrame:
+        return read_recorded_responses(self.spark, self.path("recorded_responses"))

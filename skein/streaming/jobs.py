@@ -1,46 +1,49 @@
-"""Streaming jobs over the fetch log.
-
-The log is read with Structured Streaming's file source and processed in
-micro-batches until it is drained (``availableNow``), or continuously when run
-with another trigger.  Progress is kept in a checkpoint folder, so a stopped
-job resumes where it left off; the batch-keyed state of ``state.py`` makes a
-replayed batch harmless.
-
-Each id counts once, by its first valid attempt.  Because log rows can arrive
-late, the first attempt seen is not always the first attempt made: the
-``KeyedBestState`` keeps the best attempt per id and every aggregate is updated
-by deltas (add the new best, retract the one it replaces), so the result after
-draining equals the batch answer for the whole log.
+"""Streaming jobs over the fetch log and over checks of the newest published id.
+
+Tables are read with Structured Streaming's file source and processed in micro-batches
+until they are drained (``availableNow``).  Aggregates are Spark's own streaming
+aggregates: their state and the offsets are in the checkpoint folder, so a stopped job
+resumes where it left off.  Each micro-batch hands on the rows that it changed, marked
+with its number; the latest change of a key is its current value, so a batch that is
+replayed after a crash changes nothing.
+
+Each id counts once, by its first valid attempt.  Log rows can arrive late, so the first
+attempt is itself a streaming aggregate, and what is counted from it equals the answer
+for the whole log once the stream has drained.  For very large logs, choose Spark's
+RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from skein.functions.text import item_tokens
 from skein.functions.timecols import hour_start, month_start, truncate_micros
 from skein.operators import store as store_ops
 from skein.operators.analytics import tracked_terms
 from skein.operators.common import broadcast_if_small, flag_true
-from skein.operators.responses import ABSENT, ERROR, OK, first_attempt_order, valid_attempts
-from skein.plans.sql_fragments import PARSED_CTE, tokens_sql
-from skein.schema import FETCH_LOG_SCHEMA, POSTS_COLUMNS
+from skein.operators.responses import ABSENT, ERROR, OK, valid_attempts
+from skein.plans.sql_fragments import ANSWER_STATUS_SQL, PARSED_CTE, tokens_sql
+from skein.schema import FETCH_LOG_SCHEMA, NEWEST_IDS_SCHEMA, POSTS_COLUMNS
 from skein.session import work_path
+from skein.sources.fetch import RecordedService, Transport, fetch_items
 from skein.sources.tables import Archive
-from skein.streaming.state import KeyedBestState, SnapshotTable
 
 TEN_MINUTES_MICROS = 600_000_000
 CHUNK_SIZE = 1000
 
 
-def log_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The fetch log as a stream, with its fixed schema.
+def table_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A table as a stream, with its fixed schema.
 
-    ``path`` is a glob such as ``logs/*`` (every file or table the downloader
-    has added to a folder), or the path of one table, a folder or a single file."""
-    reader = spark.readStream.schema(FETCH_LOG_SCHEMA)
+    ``path`` is a glob such as ``logs/*`` (every file or table that was added to a
+    folder), or the path of one table, a folder or a single file."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if not any(ch in path for ch in "*?[{"):
@@ -50,69 +53,40 @@ def log_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     return reader.parquet(path)
 
 
-def run_to_end(stream: DataFrame, checkpoint: str,
-               handle: Callable[[DataFrame, int], None]) -> None:
-    """Process everything available in micro-batches, then stop."""
-    query = (stream.writeStream.foreachBatch(handle)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def _attempt_better() -> Column:
-    """Candidate attempt is earlier than the stored best (NULLs last)."""
-    cand = F.struct(F.col("finished_at").isNull(), "finished_at",
-                    F.col("started_at").isNull(), "started_at", "body")
-    prev = F.struct(F.col("prev_finished_at").isNull(), F.col("prev_finished_at"),
-                    F.col("prev_started_at").isNull(), F.col("prev_started_at"), F.col("prev_body"))
-    return cand < prev
-
-
-def first_attempt_state(spark: SparkSession, root: str) -> KeyedBestState:
-    """Best (first) valid attempt per id, kept under ``root``."""
-    return KeyedBestState(spark, root, ["id"], first_attempt_order(), _attempt_better)
-
-
-class FirstAttemptJob:
-    """Keeps each id's first valid attempt current and feeds the changes, as
-    (added, retracted) rows, to an aggregate."""
-
-    def __init__(self, spark: SparkSession, work: str,
-                 on_change: Callable[[int, DataFrame, DataFrame | None], None] | None = None,
-                 row_filter: Callable[[DataFrame], DataFrame] | None = None):
-        self.spark = spark
-        self.work = work
-        self.state = first_attempt_state(spark, f"{work}/first_attempts")
-        self.on_change = on_change
-        self.row_filter = row_filter
+def append_changes(rows: DataFrame, folder: str) -> None:
+    """Add the rows that a micro-batch changed."""
+    rows.write.mode("append").parquet(folder)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        cands = valid_attempts(batch)
-        if self.row_filter is not None:
-            cands = self.row_filter(cands)
-        added, retracted = self.state.merge(batch_id, cands)
-        if self.on_change is not None:
-            self.on_change(batch_id, added, retracted)
 
-    def run(self, log_path: str, max_files: int | None = None) -> None:
-        run_to_end(log_stream(self.spark, log_path, max_files), f"{self.work}/checkpoint", self.handle)
-
-    def items(self) -> DataFrame:
-        cur = self.state.current()
-        if cur is None:
-            return self.spark.createDataFrame([], store_ops.POSTS_SCHEMA)
-        return store_ops.conform(cur)
+def kept_current(totals: DataFrame, keys: list[str], work: str) -> DataFrame:
+    """Run the streaming aggregate ``totals``, one row per ``keys``, until its input is drained,
+    and return its current rows.  ``work`` holds its state and its changes between runs."""
+    spark, folder = totals.sparkSession, f"{work}/changes"
+    schema = StructType([*totals.schema.fields, StructField("_batch", LongType())])
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+    query = (totals.writeStream.outputMode("update")
+             .foreachBatch(lambda rows, batch: append_changes(rows.withColumn("_batch", F.lit(batch).cast("long")), folder))
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    values = F.struct(*(c for c in totals.columns if c not in keys))
+    return (spark.read.schema(schema).parquet(folder).groupBy(*keys)
+            .agg(F.max_by(values, "_batch").alias("_now")).select(*keys, "_now.*"))
 
 
-def _signed(added: DataFrame, retracted: DataFrame | None) -> DataFrame:
-    rows = added.withColumn("_sign", F.lit(1))
-    if retracted is not None:
-        rows = rows.unionByName(retracted.withColumn("_sign", F.lit(-1)))
-    return rows
+def first_attempts(spark: SparkSession, log_path: str, work: str, max_files: int | None = None,
+                   cursor: int | None = None, **columns: Column) -> DataFrame:
+    """Each id past ``cursor`` with ``columns`` of its first valid attempt, kept current as the
+    log streams in."""
+    rows = valid_attempts(table_stream(spark, log_path, FETCH_LOG_SCHEMA, max_files))
+    if cursor is not None:
+        rows = rows.filter(F.col("id") > cursor)
+    made = F.struct(F.col("finished_at").isNull(), "finished_at", F.col("started_at").isNull(), "started_at", "body")
+    first = rows.groupBy("id").agg(F.min_by(F.struct(*(c.alias(name) for name, c in columns.items())), made).alias("_first"))
+    return kept_current(first.select("id", "_first.*"), ["id"], work)
 
 
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.filter(~flag_true(F.col("deleted")) & ~flag_true(F.col("dead")))
+def _live() -> Column:
+    return ~flag_true(F.col("deleted")) & ~flag_true(F.col("dead"))
 
 
 # --- jobs -----------------------------------------------------------------
@@ -123,138 +97,114 @@ def item_stream(spark: SparkSession, data_dir: str, cursor: int = 0,
     """Items past ``cursor``, one per id from its first valid attempt, read from
     the log as a resumable stream; ids without a valid attempt are passed over
     while the offset still advances past them."""
-    archive = Archive(spark, data_dir)
-    job = FirstAttemptJob(spark, work or work_path(spark, "item-stream"),
-                          row_filter=lambda rows: rows.filter(F.col("id") > cursor))
-    job.run(archive.path("fetch_log"), max_files)
-    return job.items()
+    items = first_attempts(spark, Archive(spark, data_dir).path("fetch_log"), work or work_path(spark, "item-stream"),
+                           max_files, cursor, **{c: F.col(c) for c in POSTS_COLUMNS if c != "id"})
+    return store_ops.conform(items)
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                  max_files: int | None = None) -> DataFrame:
-    """Insert each new id's first valid attempt into the stored table as the
-    log streams in; a restarted stream adds no id twice.  The first attempt of each
-    id is kept as state, so one that arrives late still replaces a re-fetch that was
-    read before it; the ids already stored are left as they are."""
-    archive = Archive(spark, data_dir)
-    job = FirstAttemptJob(spark, work or work_path(spark, "ingest-stream"))
-    job.run(archive.path("fetch_log"), max_files)
-    stored = archive.posts()
-    return stored.unionByName(job.items().join(stored.select("id"), "id", "left_anti").select(*POSTS_COLUMNS))
+                  max_files: int | None = None, table: str | None = None) -> DataFrame:
+    """Append each new id's first valid attempt to the posts table as the log streams in.
 
-
-def _term_delta(terms: DataFrame):
-    def delta(added: DataFrame, retracted: DataFrame | None) -> DataFrame:
-        rows = _live(_signed(added, retracted)).filter(F.col("time").isNotNull())
-        toks = rows.select("id", "_sign", month_start(F.col("time")).alias("month"),
-                           F.explode(F.array_distinct(item_tokens(F.col("title"), F.col("text")))).alias("term"))
-        hits = toks.join(terms, "term")
-        return hits.groupBy("month", "term").agg(F.sum("_sign").alias("items"))
-    return delta
+    Rows are appended once the log is drained, since only then the first attempt of an id is
+    known, and only for ids that the table lacks: a run that stopped anywhere is continued by
+    the next, and adds no id twice.  ``table`` is the posts table itself; without it, new rows
+    go to a folder beside the archive's table.  Returns the whole table."""
+    archive = Archive(spark, data_dir)
+    work = work or work_path(spark, "ingest-stream")
+    posts = store_ops.StoredTable(spark, table or f"{work}/posts", [] if table else [archive.path("posts")])
+    items = first_attempts(spark, archive.path("fetch_log"), work, max_files, **{c: F.col(c) for c in POSTS_COLUMNS if c != "id"})
+    posts.append(store_ops.unstored(items, posts.read()))
+    return posts.read()
+
+
+def item_feed(spark: SparkSession, data_dir: str, transport: Transport | RecordedService | None = None,
+              cursor: int | None = None, work: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The service's answer for every id after ``cursor``, by default the newest stored item, up
+    to the newest id that the checks of the service name.
+
+    The checks are a stream, and the last id asked for is its state.  A check that failed or
+    names an older id asks for nothing; failed and absent ids are passed like all others.  Spark
+    commits that state and the written answers together, so a restart neither loses nor repeats
+    an id.  ``transport`` is by default the archive's recorded answers."""
+    archive = Archive(spark, data_dir)
+    work = work or work_path(spark, "item-feed")
+    if cursor is None:
+        cursor = archive.posts().agg(F.max("id").alias("last")).first()["last"] or 0
+    start = cursor
+
+    def advance(key: tuple, checks: Iterator[pd.DataFrame], reached: GroupState) -> Iterator[pd.DataFrame]:
+        last = reached.get[0] if reached.exists else start
+        newest = max(int(part["newest_id"].max()) for part in checks)
+        if newest > last:
+            reached.update((newest,))
+            yield pd.DataFrame({"lo": [last + 1], "hi": [newest]})
+
+    checks = table_stream(spark, archive.path("newest_ids"), NEWEST_IDS_SCHEMA, max_files).filter("newest_id is not null")
+    asked = checks.withColumn("service", F.lit(0)).groupBy("service").applyInPandasWithState(
+        advance, "lo long, hi long", "reached long", "append", GroupStateTimeout.NoTimeout)
+    # Cut into chunks first, which spreads a long range over all tasks.
+    chunks = asked.select(F.explode(F.sequence("lo", "hi", F.lit(CHUNK_SIZE))).alias("lo"), "hi").repartition("lo")
+    ids = chunks.select(F.explode(F.sequence("lo", F.least("hi", F.col("lo") + CHUNK_SIZE - 1))).alias("id"))
+    answers = fetch_items(ids, transport or RecordedService(archive.recorded_responses()))
+    (answers.writeStream.format("parquet").option("path", f"{work}/answers").option("checkpointLocation", f"{work}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(FETCH_LOG_SCHEMA).parquet(f"{work}/answers").select("id", "status", "body")
 
 
 def term_counts_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                        max_files: int | None = None) -> DataFrame:
     """Monthly items per tracked term, kept current as attempts arrive."""
     archive = Archive(spark, data_dir)
-    work = work or work_path(spark, "term-counts")
-    terms = broadcast_if_small(tracked_terms(archive.watch_terms()))
-    counts = SnapshotTable(spark, f"{work}/counts", ["month", "term"], ["items"])
-    delta = _term_delta(terms)
-    job = FirstAttemptJob(spark, work, lambda b, add, ret: counts.apply(b, delta(add, ret)))
-    job.run(archive.path("fetch_log"), max_files)
-    return counts.result("month date, term string, items long").select(
-        "month", "term", F.col("items").cast("long"))
+    items = first_attempts(spark, archive.path("fetch_log"), work or work_path(spark, "term-counts"), max_files,
+                           live=_live(), month=month_start(F.col("time")),
+                           terms=F.array_distinct(item_tokens(F.col("title"), F.col("text"))))
+    used = items.filter("live and month is not null").select("month", F.explode("terms").alias("term"))
+    return (used.join(broadcast_if_small(tracked_terms(archive.watch_terms())), "term")
+            .groupBy("month", "term").agg(F.count("*").alias("items")))
 
 
 def author_score_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Items and cumulative score per author as items are ingested."""
-    archive = Archive(spark, data_dir)
-    work = work or work_path(spark, "author-score")
-    totals = SnapshotTable(spark, f"{work}/authors", ["by"], ["items", "total_score"])
-
-    def on_change(batch_id: int, added: DataFrame, retracted: DataFrame | None) -> None:
-        rows = _live(_signed(added, retracted)).filter(
-            F.col("by").isNotNull() & F.col("score").isNotNull())
-        delta = rows.groupBy("by").agg(F.sum("_sign").alias("items"),
-                                       F.sum(F.col("_sign") * F.col("score")).alias("total_score"))
-        totals.apply(batch_id, delta)
-
-    FirstAttemptJob(spark, work, on_change).run(archive.path("fetch_log"), max_files)
-    out = totals.result("by string, items long, total_score long")
-    return out.filter(F.col("items") > 0).select("by", F.col("items").cast("long"),
-                                                  F.col("total_score").cast("long"))
+    items = first_attempts(spark, Archive(spark, data_dir).path("fetch_log"), work or work_path(spark, "author-score"),
+                           max_files, live=_live(), by=F.col("by"), score=F.col("score"))
+    return (items.filter(F.col("live") & F.col("by").isNotNull() & F.col("score").isNotNull())
+            .groupBy("by").agg(F.count("*").alias("items"), F.sum("score").alias("total_score")))
 
 
 def ingest_rate_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                        max_files: int | None = None) -> DataFrame:
     """New items per UTC hour of their first valid attempt's finish, late
     rows counted in their own hour."""
-    archive = Archive(spark, data_dir)
-    work = work or work_path(spark, "ingest-rate")
-    hours = SnapshotTable(spark, f"{work}/hours", ["hour"], ["items"])
-
-    def on_change(batch_id: int, added: DataFrame, retracted: DataFrame | None) -> None:
-        rows = _signed(added, retracted).filter(F.col("finished_at").isNotNull())
-        hours.apply(batch_id, rows.groupBy(hour_start(F.col("finished_at")).alias("hour"))
-                    .agg(F.sum("_sign").alias("items")))
-
-    FirstAttemptJob(spark, work, on_change).run(archive.path("fetch_log"), max_files)
-    return hours.result("hour timestamp, items long").select("hour", F.col("items").cast("long"))
+    items = first_attempts(spark, Archive(spark, data_dir).path("fetch_log"), work or work_path(spark, "ingest-rate"),
+                           max_files, hour=hour_start(F.col("finished_at")))
+    return items.filter("hour is not null").groupBy("hour").agg(F.count("*").alias("items"))
 
 
 def error_burst_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                        max_files: int | None = None) -> DataFrame:
     """Per worker and 10-minute window of request start: attempts, errors and
     whether most requests failed.  Late rows update their own window."""
-    archive = Archive(spark, data_dir)
-    work = work or work_path(spark, "error-bursts")
-    windows = SnapshotTable(spark, f"{work}/windows", ["worker_id", "window_start"], ["attempts", "errors"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = (batch.groupBy("worker_id", truncate_micros(F.col("started_at"), TEN_MINUTES_MICROS)
-                               .alias("window_start"))
-                 .agg(F.count("*").alias("attempts"), F.count_if(F.col("status") == ERROR).alias("errors")))
-        windows.apply(batch_id, delta)
-
-    run_to_end(log_stream(spark, archive.path("fetch_log"), max_files), f"{work}/checkpoint", handle)
-    out = windows.result("worker_id int, window_start timestamp, attempts long, errors long")
-    return out.select("worker_id", "window_start", F.col("attempts").cast("long"),
-                      F.col("errors").cast("long"),
-                      ((F.col("attempts") >= 5) & (F.col("errors") * 2 > F.col("attempts"))).alias("burst"))
-
-
-def _settled_better() -> Column:
-    return F.col("settled") & ~F.col("prev_settled")
+    log = table_stream(spark, Archive(spark, data_dir).path("fetch_log"), FETCH_LOG_SCHEMA, max_files)
+    windows = log.groupBy("worker_id", truncate_micros(F.col("started_at"), TEN_MINUTES_MICROS).alias("window_start")).agg(
+        F.count("*").alias("attempts"), F.count_if(F.col("status") == ERROR).alias("errors"))
+    now = kept_current(windows, ["worker_id", "window_start"], work or work_path(spark, "error-bursts"))
+    return now.withColumn("burst", (F.col("attempts") >= 5) & (F.col("errors") * 2 > F.col("attempts")))
 
 
 def settled_chunks_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                           max_files: int | None = None) -> DataFrame:
-    """Per chunk of 1,000 ids: attempted, settled and error-only ids, kept
-    current as attempts arrive.  Per-id state records whether an id was seen
-    and settled; each batch adds only the ids that are new or newly settled."""
-    archive = Archive(spark, data_dir)
-    work = work or work_path(spark, "settled-chunks")
-    ids = KeyedBestState(spark, f"{work}/ids", ["id"], [F.col("settled").desc()], _settled_better)
-    chunks = SnapshotTable(spark, f"{work}/chunks", ["chunk"], ["attempted", "settled"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        per_id = batch.groupBy("id").agg(F.max(F.col("status").isin(OK, ABSENT)).alias("settled"))
-        added, replaced = ids.merge(batch_id, per_id)
-        rows = added.select("id", F.lit(1).alias("attempted"), F.col("settled").cast("int").alias("settled"))
-        if replaced is not None:
-            rows = rows.unionByName(replaced.select(
-                "id", F.lit(-1).alias("attempted"), (-F.col("settled").cast("int")).alias("settled")))
-        delta = rows.groupBy(F.floor((F.col("id") - 1) / CHUNK_SIZE).alias("chunk")).agg(
-            F.sum("attempted").alias("attempted"), F.sum("settled").alias("settled"))
-        chunks.apply(batch_id, delta)
-
-    run_to_end(log_stream(spark, archive.path("fetch_log"), max_files), f"{work}/checkpoint", handle)
-    out = chunks.result("chunk long, attempted long, settled long")
-    return out.select(F.col("chunk").cast("long"), F.col("attempted").cast("long"),
-                      F.col("settled").cast("long"),
-                      (F.col("attempted") - F.col("settled")).cast("long").alias("errors_only"))
+    """Per chunk of 1,000 ids: attempted, settled and error-only ids, kept current as
+    attempts arrive.  The state of a chunk is one bit for each of its ids."""
+    log = table_stream(spark, Archive(spark, data_dir).path("fetch_log"), FETCH_LOG_SCHEMA, max_files)
+    place = F.pmod(F.col("id") - 1, F.lit(CHUNK_SIZE))
+    seen = log.groupBy(F.floor((F.col("id") - 1) / CHUNK_SIZE).alias("chunk")).agg(
+        F.bitmap_construct_agg(place).alias("attempted"),
+        F.bitmap_construct_agg(F.when(F.col("status").isin(OK, ABSENT), place)).alias("settled"))
+    now = kept_current(seen, ["chunk"], work or work_path(spark, "settled-chunks"))
+    return now.select("chunk", F.bitmap_count("attempted").alias("attempted"), F.bitmap_count("settled").alias("settled")).withColumn(
+        "errors_only", F.col("attempted") - F.col("settled"))
 
 
 # --- expected-result SQL (DuckDB) stating the drained results of the jobs above ---
@@ -305,3 +255,9 @@ SELECT ((id - 1) // 1000)::BIGINT AS chunk, count(*)::BIGINT AS attempted,
        count(*) FILTER (WHERE NOT settled)::BIGINT AS errors_only
 FROM per GROUP BY 1
 """
+
+ITEM_FEED_SQL = f"""
+WITH ids AS (SELECT unnest(range((SELECT coalesce(max(id), 0) + 1 FROM posts),
+                                 (SELECT coalesce(max(newest_id), 0) + 1 FROM newest_ids))) AS id)
+SELECT id, {ANSWER_STATUS_SQL} AS status, r.body FROM ids LEFT JOIN recorded_responses r USING (id)
+"""

@@ -16,7 +16,8 @@ import pytest
 
 from skein.session import build_session
 
-TABLES = ["posts", "fetch_log", "chunk_queue", "legacy_posts", "language_aliases", "watch_terms"]
+TABLES = ["posts", "fetch_log", "chunk_queue", "legacy_posts", "language_aliases", "watch_terms",
+          "recorded_responses", "newest_ids"]
 
 
 def data_root() -> str:

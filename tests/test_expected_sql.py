@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from skein.plans import analysis, audit, store, threads
+from skein.plans import analysis, audit, download, store, threads
 from skein.streaming import jobs as streams
 from tests.conftest import assert_same_rows, duck
 
@@ -71,6 +71,10 @@ CASES = [
     ("busiest_threads", threads.busiest_threads, threads.BUSIEST_THREADS_SQL),
     ("thread_of", threads.thread_of, threads.THREAD_OF_SQL),
     ("reading_order", threads.reading_order, threads.READING_ORDER_SQL),
+    ("fetch_items", lambda *at: download.fetch_items(*at).select("id", "status", "body"), download.FETCHED_ITEMS_SQL),
+    ("resume_download", download.resume_download, download.RESUME_DOWNLOAD_SQL),
+    ("refresh_posts", download.refresh_posts, download.REFRESH_POSTS_SQL),
+    ("item_feed", streams.item_feed, streams.ITEM_FEED_SQL),
     ("item_stream", streams.item_stream, store.REBUILD_POSTS_SQL),
     ("ingest_stream", streams.ingest_stream, store.FULL_DOWNLOAD_SQL),
     ("poll_results", analysis.poll_results, analysis.POLL_RESULTS_SQL),

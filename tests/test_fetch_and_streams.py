@@ -8,10 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from skein.operators import audit, responses, store
-from skein.schema import FETCH_LOG_SCHEMA
+from skein.schema import FETCH_LOG_SCHEMA, POSTS_COLUMNS
 from skein.sources.fetch import download, fetch_items, id_range
 from skein.streaming import jobs
-from skein.streaming.state import KeyedBestState
 
 
 class FlakyService:
@@ -71,28 +70,11 @@ def test_first_attempt_state_converges_under_late_rows_and_restart(spark, tmp_pa
     folder = str(tmp_path / "logdir")
     log = split_log(spark, small_dir, folder, 4)
     work = str(tmp_path / "work")
-    job = jobs.FirstAttemptJob(spark, work)
-    # one file per micro-batch; a second run resumes from the checkpoint
-    job.run(folder + "/*", max_files=1)
-    got = {r["id"]: tuple(r) for r in job.items().collect()}
     want = {r["id"]: tuple(r) for r in store.conform(responses.first_valid_attempts(log)).collect()}
-    assert got == want
-    job2 = jobs.FirstAttemptJob(spark, work)
-    job2.run(folder + "/*", max_files=1)
-    assert {r["id"]: tuple(r) for r in job2.items().collect()} == want
-
-
-def test_replayed_batch_does_not_double_count(spark, tmp_path):
-    state = KeyedBestState(spark, str(tmp_path / "s"), ["id"], [F.col("v").asc()],
-                           lambda: F.col("v") < F.col("prev_v"))
-    batch = spark.createDataFrame([(1, 5), (2, 3)], "id long, v long")
-    state.merge(0, batch)
-    again = spark.createDataFrame([(1, 4), (3, 1)], "id long, v long")
-    first_try = sorted(tuple(r) for r in state.merge(1, again)[0].collect())
-    added2, replaced2 = state.merge(1, again)  # the same batch after a crash
-    assert sorted(tuple(r) for r in added2.collect()) == first_try == [(1, 4), (3, 1)]
-    assert sorted(tuple(r) for r in state.current().collect()) == [(1, 4), (2, 3), (3, 1)]
-    assert [tuple(r) for r in replaced2.collect()] == [(1, 5)]
+    # one file per micro-batch; a second run resumes from the checkpoint
+    for _ in range(2):
+        items = jobs.first_attempts(spark, folder + "/*", work, 1, **{c: F.col(c) for c in POSTS_COLUMNS if c != "id"})
+        assert {r["id"]: tuple(r) for r in store.conform(items).collect()} == want
 
 
 def test_item_feed_resumes_without_refetching(spark, tmp_path):
@@ -118,16 +100,3 @@ def test_item_feed_resumes_without_refetching(spark, tmp_path):
     assert ids == list(range(1, 34))
     statuses = {r["id"]: r["status"] for r in second.collect()}
     assert statuses[14] == "absent" and statuses[10] == "error" and statuses[11] == "ok"
-
-
-def test_compacted_state_equals_uncompacted(spark, tmp_path):
-    def run(root, every):
-        state = KeyedBestState(spark, str(tmp_path / root), ["id"], [F.col("v").asc()],
-                               lambda: F.col("v") < F.col("prev_v"), compact_every=every)
-        batches = [[(1, 9), (2, 5)], [(1, 7), (3, 3)], [(2, 6), (4, 1)], [(1, 8), (2, 2)], [(5, 5), (3, 0)]]
-        for b, rows in enumerate(batches):
-            state.merge(b, spark.createDataFrame(rows, "id long, v long"))
-        return sorted(tuple(r) for r in state.current().collect())
-    plain, compacted = run("plain", 0), run("compacted", 2)
-    assert plain == compacted == [(1, 7), (2, 2), (3, 0), (4, 1), (5, 5)]
-    assert os.path.isdir(tmp_path / "compacted" / "_compacted" / "upto=3")

@@ -3,14 +3,12 @@ files, end equal to the answer over the whole log."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skein.schema import FETCH_LOG_SCHEMA
-from skein.streaming import jobs, state
+from skein.streaming import jobs
 from skein.plans import store
 from tests.conftest import TABLES, assert_same_rows, duck
 
@@ -52,19 +50,18 @@ def test_stream_over_several_batches(spark, split_archive, name, job, sql):
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_restart_after_failed_write(spark, split_archive, tmp_path, monkeypatch, name, job, sql):
-    """A batch that fails during its write leaves files behind; the next run completes it."""
-    work, write, calls = str(tmp_path / "w"), state.write_once, []
+    """A batch that fails during its write leaves rows behind; the next run completes it."""
+    work, write, calls = str(tmp_path / "w"), jobs.append_changes, []
 
-    def failing(df, folder):
+    def failing(rows, folder):
         calls.append(folder)
         if len(calls) == 2:
-            df.limit(1).write.parquet(f"{folder}/try=broken")
-            os.remove(f"{folder}/try=broken/_SUCCESS")
+            write(rows.limit(1), folder)
             raise OSError("made up for the test: the write broke off")
-        return write(df, folder)
+        write(rows, folder)
 
     run = getattr(jobs, name)
-    monkeypatch.setattr(state, "write_once", failing)
+    monkeypatch.setattr(jobs, "append_changes", failing)
     with pytest.raises(StreamingQueryException):
         run(spark, split_archive, work=work, max_files=1)
     assert_same_rows(run(spark, split_archive, work=work, max_files=1), duck(split_archive), sql, name)
@@ -82,3 +79,31 @@ def test_restart_gives_same_result(spark, split_archive, tmp_path):
     before = sorted(tuple(r) for r in first.collect())
     again = jobs.author_score_stream(spark, split_archive, work=work, max_files=1)
     assert sorted(tuple(r) for r in again.collect()) == before
+
+
+def test_ingest_stream_appends_to_the_table(spark, split_archive, tmp_path):
+    table, work = str(tmp_path / "posts"), str(tmp_path / "w")
+    spark.read.parquet(f"{split_archive}/posts.parquet").write.parquet(table)
+    for _ in range(2):  # the second run finds nothing to add
+        jobs.ingest_stream(spark, split_archive, work=work, max_files=1, table=table)
+        assert_same_rows(store.store.read_posts_path(spark, table), duck(split_archive), store.FULL_DOWNLOAD_SQL)
+
+
+def test_item_feed_follows_the_checks(spark, split_archive, tmp_path):
+    """Failed, stale and repeated checks in several batches and runs: every id once."""
+    folder, work, checks = str(tmp_path / "feed"), str(tmp_path / "w"), [[None, 12], [9, 15], [None], [15, 14], [2040]]
+    rows = [(i, 200, f'{{"id": {i}}}') for i in range(1, 2000) if i != 13] + [(14_000, 200, "never asked for")]
+    spark.createDataFrame(rows[:10] + [(11, 200, " \n"), (12, 500, "broken")] + [r for r in rows[10:] if r[0] > 12],
+                          "id long, http_status int, body string").write.parquet(f"{folder}/recorded_responses.parquet")
+    spark.createDataFrame([(5,), (3,)], "id long").write.parquet(f"{folder}/posts.parquet")
+    newest = []
+    for i, ids in enumerate(checks):
+        spark.createDataFrame([(10 * i + k, None, n) for k, n in enumerate(ids)], "check_id long, checked_at timestamp, newest_id long") \
+            .coalesce(1).write.mode("append").parquet(f"{folder}/newest_ids.parquet")
+        newest += [n for n in ids if n]
+        if i in (0, 2, 4):
+            got = {r["id"]: (r["status"], r["body"]) for r in jobs.item_feed(spark, folder, work=work, max_files=1).collect()}
+            assert sorted(got) == list(range(6, max(newest) + 1))
+    assert [got[i][0] for i in (10, 11, 12, 13, 14, 2000)] == ["ok", "error", "error", "error", "ok", "error"] and got[12][1] == "broken"
+    assert jobs.item_feed(spark, folder, work=work).count() == 2035
+    assert jobs.item_feed(spark, folder, cursor=5000).count() == 0
