@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skein.operators import audit, responses, store
 from skein.operators.common import committed, first_by_order
+from skein.operators.ranges import RANGE_IDS, RangeTable
 from skein.plans.sql_fragments import ANSWER_STATUS_SQL, PARSED_CTE, POST_COLUMNS_SQL
 from skein.plans.store import LEGACY_KIDS_OK
 from skein.schema import FETCH_LOG_SCHEMA
@@ -122,6 +123,18 @@ def refresh_posts(spark: SparkSession, data_dir: str, catalog_table: str | None
     return store.read_posts_path(spark, location)
 
 
+def partition_posts(spark: SparkSession, data_dir: str, table: str | None = None, size: int = RANGE_IDS) -> DataFrame:
+    """Lay the posts table out by id range at ``table``, unless that exists, and insert there every
+    fetched id that it lacks.  Returns the rows of each range: ``stored`` before and ``inserted``."""
+    archive = Archive(spark, data_dir)
+    ranges = RangeTable(spark, table or work_path(spark, "posts-by-range"), size)
+    ranges.create(archive.posts())
+    new = ranges.insert(responses.first_valid_attempts(archive.fetch_log())).groupBy("start_id").agg(F.count("*").alias("inserted"))
+    inserted = F.coalesce("inserted", F.lit(0)).cast("long")
+    return ranges.read().groupBy("start_id").agg(F.count("*").alias("rows")).join(new, "start_id", "left").select(
+        "start_id", (F.col("rows") - inserted).alias("stored"), inserted.alias("inserted"))
+
+
 # --- expected-result SQL (DuckDB) stating the results of the jobs above ---------
 
 _CAMPAIGN_IDS = "campaign AS (SELECT DISTINCT unnest(range(start_id, end_id + 1)) AS id FROM chunk_queue)"
@@ -161,3 +174,10 @@ SELECT {POST_COLUMNS_SQL} FROM (
          "text" NULLS LAST, title NULLS LAST, type NULLS LAST, "by" NULLS LAST, "time" NULLS LAST, url NULLS LAST,
          parent NULLS LAST, kids NULLS LAST, deleted NULLS LAST, dead NULLS LAST) AS rn FROM every) WHERE rn = 1
 """
+
+PARTITION_POSTS_SQL = f"""
+WITH {PARSED_CTE},
+every AS (SELECT id, 1 AS stored FROM posts UNION ALL SELECT id, 0 FROM first_valid WHERE id NOT IN (SELECT id FROM posts))
+SELECT (id - 1) // 10000 * 10000 + 1 AS start_id, sum(stored)::BIGINT AS stored, sum(1 - stored)::BIGINT AS inserted
+FROM every GROUP BY 1
+"""

@@ -73,6 +73,7 @@ CASES = [
     ("reading_order", threads.reading_order, threads.READING_ORDER_SQL),
     ("fetch_items", lambda *at: download.fetch_items(*at).select("id", "status", "body"), download.FETCHED_ITEMS_SQL),
     ("resume_download", download.resume_download, download.RESUME_DOWNLOAD_SQL),
+    ("partition_posts", download.partition_posts, download.PARTITION_POSTS_SQL),
     ("refresh_posts", download.refresh_posts, download.REFRESH_POSTS_SQL),
     ("item_feed", streams.item_feed, streams.ITEM_FEED_SQL),
     ("item_stream", streams.item_stream, store.REBUILD_POSTS_SQL),
