@@ -1,10 +1,11 @@
 """Log-probabilities of texts under a hashed maximum-entropy model.
 
-The probability of a word is that of its class in context times the word's share of
-the class.  The class is predicted by a softmax over hashed features of the words
-before: single words, pairs, and words further back with those between skipped.  The
-most frequent words are classes of their own; all others are classed by their last
-letters, so every word has a class without a table of the vocabulary.
+Words belong to classes of a few members each.  The probability of a word is that of its
+class in context times that of the word within the class, in the same context.  Both are
+softmaxes over hashed features of the words before: single words, pairs, and words further
+back with those between skipped.  So a step of the training touches one class, not all.
+The most frequent words are members of their own; all others share members by their last
+letters, within which their counts decide, so no table of the vocabulary is needed.
 
 Text is split into words as in ``textbytes``, and each text closes with an end token.
 Words are told apart by their 64-bit hashes.
@@ -21,10 +22,13 @@ from pyspark.sql import DataFrame, functions as F
 
 from skein.llm.textbytes import mix, pieces, span_hashes, word_spans
 
-#: Classes of single words, and classes by ending.
-SINGLE, ENDINGS = 32, 32
-CLASSES = SINGLE + ENDINGS
+#: Classes, and members of each; members of single words, and members by ending.
+CLASSES = SIZE = 10
+SINGLE, ENDINGS = 50, 50
+MEMBERS = SINGLE + ENDINGS
 FEATURE_ROWS = 1 << 15
+#: A feature has a row of weights for the choice of the class and one for that within each class.
+WEIGHT_ROWS = FEATURE_ROWS * (1 + CLASSES)
 #: Counts of the most frequent tokens, at most so many, go to every task; those of all
 #: others are joined.
 HEAD_TOKENS = 1 << 19
@@ -36,7 +40,7 @@ COUNTS = "token long, ending int, count long"
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(token, ending class, first token of each text) with an end token after each text."""
+    """(token, member by ending, first token of each text) with an end token after each text."""
     data, starts, ends, first = word_spans(texts)
     words = span_hashes(data, starts, ends)
     tail = data[ends - 1].astype(np.uint64) * np.uint64(257) + np.where(ends - starts > 1, data[np.maximum(ends - 2, 0)], 0)
@@ -54,14 +58,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class ClassModel:
-    """Softmax over word classes; ``weights`` has a row per hashed feature."""
+    """Softmaxes over classes and over their members."""
 
     def __init__(self, single: np.ndarray):
         self.order = np.argsort(single)
-        self.single = single[self.order]  # tokens with a class of their own
-        self.weights = np.zeros((FEATURE_ROWS, CLASSES), np.float32)
+        self.single = single[self.order]  # tokens that are members of their own
+        self.weights = np.zeros((WEIGHT_ROWS, SIZE), np.float32)
 
-    def classes(self, token: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    def members(self, token: np.ndarray, ending: np.ndarray) -> np.ndarray:
         if not len(self.single):
             return ending + SINGLE
         at = np.minimum(np.searchsorted(self.single, token), len(self.single) - 1)
@@ -69,32 +73,47 @@ class ClassModel:
 
     @staticmethod
     def features(token: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Rows of the weights for each token: bias, the word before, the pair before,
-        and the second and third word back alone."""
+        """Numbers of the features of each token, but for the one that all have: the word before,
+        the pair before, and the second and third word back alone."""
         place = np.arange(len(token)) - np.repeat(first[:-1], np.diff(first))
         back = [np.where(place >= i, np.roll(token, i), np.uint64(i)) for i in (1, 2, 3)]
         keys = [back[0], mix(back[0] + np.uint64(5)) + back[1], back[1] ^ np.uint64(0xABCDEF), back[2] ^ np.uint64(0x123457)]
-        rows = [(mix(k + np.uint64(i)) % np.uint64(FEATURE_ROWS - 1)).astype(np.int32) + 1 for i, k in enumerate(keys)]
-        return np.stack([np.zeros(len(token), np.int32), *rows], axis=1)
-
-    def log_shares(self, rows: np.ndarray) -> np.ndarray:
-        """Natural log-probability of every class for each token."""
-        raw = self.weights[rows[:, 0]]
-        for i in range(1, rows.shape[1]):
-            raw = raw + self.weights[rows[:, i]]
+        return np.stack([(mix(k + np.uint64(i)) % np.uint64(FEATURE_ROWS - 1)).astype(np.int32) + 1 for i, k in enumerate(keys)], axis=1)
+
+    @staticmethod
+    def choices(features: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The two choices that lead to each token, of its class and within that: (rows of the
+        weights, row of the feature that all have, number chosen)."""
+        rows, (group, own) = features * (1 + CLASSES), np.divmod(members, SIZE)
+        yield rows, np.zeros(len(rows), np.int64), group
+        yield rows + (1 + group[:, None]), 1 + group, own
+
+    def shares(self, rows: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """Probability of each outcome of a choice for each token."""
+        raw = self.weights[common]
+        for column in rows.T:
+            raw += self.weights[column]
         raw -= raw.max(1, keepdims=True)
-        return raw - np.log(np.exp(raw).sum(1, keepdims=True))
+        np.exp(raw, out=raw)
+        raw /= raw.sum(1, keepdims=True)
+        return raw
+
+    def log_probability(self, features: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each token's member."""
+        return sum(np.log(self.shares(rows, common)[np.arange(len(rows)), chosen])
+                   for rows, common, chosen in self.choices(features, members))
 
-    def learn(self, rows: np.ndarray, classes: np.ndarray, seen: np.ndarray) -> None:
+    def learn(self, features: np.ndarray, members: np.ndarray, seen: np.ndarray) -> None:
         """One gradient step (Adagrad by row) on a batch; ``seen`` collects squared steps."""
-        error = -np.exp(self.log_shares(rows))
-        error[np.arange(len(rows)), classes] += 1
-        row, source = rows.ravel(), np.repeat(np.arange(len(rows)), rows.shape[1])
-        order = np.argsort(row, kind="stable")
-        own, first = np.unique(row[order], return_index=True)
-        step = np.add.reduceat(error[source[order]], first)
-        seen[own] += (step ** 2).mean(1)
-        self.weights[own] += RATE * step / np.sqrt(seen[own])[:, None]
+        for rows, common, chosen in self.choices(features, members):
+            error = -self.shares(rows, common)
+            error[np.arange(len(rows)), chosen] += 1
+            columns = np.ascontiguousarray(error.T)
+            for row, each in ((rows.T.ravel(), rows.shape[1]), (common, 1)):
+                own, at = np.unique(row, return_inverse=True)
+                step = np.stack([np.bincount(at, np.tile(c, each), len(own)) for c in columns], axis=1).astype(np.float32)
+                seen[own] += np.einsum("ij,ij->i", step, step) / SIZE
+                self.weights[own] += step * (RATE / np.sqrt(seen[own]))[:, None]
 
 
 def _learn(model: ClassModel):
@@ -102,13 +121,14 @@ def _learn(model: ClassModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = ClassModel.__new__(ClassModel)
         own.order, own.single, own.weights = model.order, model.single, model.weights.copy()
-        seen, used = np.full(FEATURE_ROWS, 1.0, np.float32), np.zeros(FEATURE_ROWS, np.int64)
+        seen, used = np.full(WEIGHT_ROWS, 1.0, np.float32), np.zeros(WEIGHT_ROWS, np.int64)
         for _, texts in pieces(batches):
             token, ending, first = tokens(texts)
-            rows, classes = own.features(token, first), own.classes(token, ending)
-            used += np.bincount(rows.ravel(), minlength=FEATURE_ROWS)
-            for at in range(0, len(rows), BATCH):
-                own.learn(rows[at:at + BATCH], classes[at:at + BATCH], seen)
+            features, members = own.features(token, first), own.members(token, ending)
+            for rows, common, _ in own.choices(features, members):
+                used += np.bincount(rows.ravel(), minlength=WEIGHT_ROWS) + np.bincount(common, minlength=WEIGHT_ROWS)
+            for at in range(0, len(features), BATCH):
+                own.learn(features[at:at + BATCH], members[at:at + BATCH], seen)
         at = np.flatnonzero(used)
         if len(at):
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(used[at]), pa.array([r.tobytes() for r in own.weights[at]])],
@@ -118,14 +138,16 @@ def _learn(model: ClassModel):
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, used = np.zeros((FEATURE_ROWS, CLASSES)), np.zeros(FEATURE_ROWS, np.int64)
+    total, used = np.zeros((WEIGHT_ROWS, SIZE)), np.zeros(WEIGHT_ROWS, np.int64)
     for batch in batches:
-        for row, times, weights in zip(*(c.to_pylist() for c in batch.columns)):
-            total[row] += times * np.frombuffer(weights, np.float32)
-            used[row] += times
+        row, times = (batch.column(i).to_numpy() for i in range(2))
+        weights = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.float32).reshape(-1, SIZE)
+        for at in np.split(np.arange(len(row)), np.flatnonzero(np.diff(row) <= 0) + 1):  # each run has a row once
+            total[row[at]] += times[at, None] * weights[at]
+            used[row[at]] += times[at]
     at = np.flatnonzero(used)
     yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(used[at]), pa.array(
-        [r.astype(np.float32).tobytes() for r in total[at] / used[at, None]], pa.binary())], names=["row", "used", "weights"])
+        [r.tobytes() for r in (total[at] / used[at, None]).astype(np.float32)], pa.binary())], names=["row", "used", "weights"])
 
 
 def score_texts(docs: DataFrame, training: DataFrame, *, head_tokens: int = HEAD_TOKENS, rounds: int = ROUNDS) -> DataFrame:
@@ -139,7 +161,7 @@ def score_texts(docs: DataFrame, training: DataFrame, *, head_tokens: int = HEAD
     Each round, every task takes gradient steps on its own part of the training texts,
     and the rows of weights are averaged by their use.  A null text is empty; repeated
     rows are scored one by one.  Without training texts the model is uniform over its
-    classes."""
+    classes and their members."""
     training = training.select("text")
     counts = training.mapInArrow(_count, COUNTS).groupBy("token").agg(
         F.min("ending").alias("ending"), F.sum("count").alias("count")).checkpoint()
@@ -157,8 +179,8 @@ def score_texts(docs: DataFrame, training: DataFrame, *, head_tokens: int = HEAD
 
     top = counts.orderBy(F.desc("count"), "token").limit(SINGLE).collect()
     model = ClassModel(np.array([r["token"] for r in top], np.int64).view(np.uint64))
-    # Each class also holds the share of one word never seen.
-    mass = np.full(CLASSES, 0.5)
+    # Each member also holds the share of one word never seen.
+    mass = np.full(MEMBERS, 0.5)
     for r in counts.groupBy("ending").agg((F.sum("count") + 0.5 * F.count("*")).alias("mass")).collect():
         mass[SINGLE + r["ending"]] += r["mass"]
     for i, r in enumerate(top):
@@ -170,15 +192,15 @@ def score_texts(docs: DataFrame, training: DataFrame, *, head_tokens: int = HEAD
         learned = training.mapInArrow(*_learn(model)).repartition("row").mapInArrow(_average, "row long, used long, weights binary")
         rows = learned.select("row", "weights").toPandas()
         if len(rows):
-            model.weights[rows["row"].to_numpy()] = np.frombuffer(b"".join(rows["weights"]), np.float32).reshape(-1, CLASSES)
+            model.weights[rows["row"].to_numpy()] = np.frombuffer(b"".join(rows["weights"]), np.float32).reshape(-1, SIZE)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for part, texts in pieces(batches):
             token, ending, first = tokens(texts)
-            classes, rows = model.classes(token, ending), model.features(token, first)
-            by_class = np.concatenate([model.log_shares(rows[i:i + BATCH])[np.arange(len(rows[i:i + BATCH])), classes[i:i + BATCH]]
-                                       for i in range(0, len(rows), BATCH)]) / np.log(10) - log_mass[classes]
+            members, features = model.members(token, ending), model.features(token, first)
+            by_class = np.concatenate([model.log_probability(features[i:i + BATCH], members[i:i + BATCH])
+                                       for i in range(0, len(token), BATCH)]) / np.log(10) - log_mass[members]
             at = np.minimum(np.searchsorted(head_token, token), max(len(head_token) - 1, 0))
             known = head_token[at] == token if len(head_token) else np.zeros(len(token), bool)
             base = np.where(known, np.log10((head_count[at] if len(head_token) else 0) + 0.5), 0.0)
