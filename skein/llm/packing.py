@@ -22,7 +22,7 @@ END_ID = 0
 #: A Python worker remembers the tokens of about this many distinct words.
 CACHED_WORDS = 1_500_000
 #: A task places this many pieces at a time, longest first.
-PLACED_AT_ONCE = 50_000
+PLACED_AT_ONCE = 10_000
 
 SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
           "sequence_id long, offset long, ids array<int>")
@@ -44,6 +44,8 @@ class WordTokenizer(dict):
     32-bit ids; a text's ids are those of its words in order."""
 
     _letters = _byte_letters()
+    #: Lower-casing this capital before the tokenizer sees it could join it with a mark that follows.
+    _marked = re.compile(rb"[A-Z](?=[\xCC-\xF4])")
     #: A stop or comma that ends a word is a token of its own.
     _closing = re.compile(rb"[.,](?<=[a-z][.,])(?=[\x20\x09-\x0D]|\Z)")
 
@@ -51,8 +53,10 @@ class WordTokenizer(dict):
         super().__init__()
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        # Tokens such as an end mark are found anywhere in a text, within words too.
+        added = [re.escape(token.content.lower().encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile(b"|".join(added) or rb"(?!)")
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
@@ -69,7 +73,12 @@ class WordTokenizer(dict):
         """The ids of each text."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        return [b"".join(map(self.__getitem__, self._closing.sub(rb" \g<0>", text.lower()).split())) for text in texts]
+        return [self._whole(text) if self._marked.search(text) or self._added.search(text.lower())
+                else b"".join(map(self.__getitem__, self._closing.sub(rb" \g<0>", text.lower()).split())) for text in texts]
+
+    def _whole(self, text: bytes) -> bytes:
+        """The ids of a text that can't be split into words first."""
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @functools.lru_cache(maxsize=2)
@@ -162,7 +171,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, *, capacity: i
 
         for row in cut(batches, word_tokenizer(path).encode):
             held.append(row)
-            if len(held) >= (PLACED_AT_ONCE // 10 if ids else PLACED_AT_ONCE):
+            if len(held) >= PLACED_AT_ONCE:
                 yield from place()
         yield from place()
 
