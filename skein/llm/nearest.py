@@ -75,6 +75,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _distinct(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row once; equal rows always share a cell and its part."""
+    if len(np.unique(ids)) < len(ids):
+        first = list({(i, x.tobytes()): row for row, (i, x) in enumerate(zip(ids, vectors))}.values())
+        ids, vectors = ids[first], vectors[first]
+    return ids, vectors
+
+
 def _search(k: int):
     """Task function over rows sorted by cell and part, the vectors before the queries."""
     def best(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple]:
@@ -103,7 +111,7 @@ def _search(k: int):
                     ids.append(own[i:j])
                     vectors.append(x[i:j])
                 elif ids:
-                    ids, vectors = [np.concatenate(ids)], [np.concatenate(vectors)]
+                    ids, vectors = ([x] for x in _distinct(np.concatenate(ids), np.concatenate(vectors)))
                     found += best(ids[0], vectors[0], own[i:j], x[i:j])
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
@@ -116,7 +124,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 20, p
                        width: float = WIDTH, cell_rows: int = CELL_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the ``k`` vectors of largest inner product found.
 
-    Every query gets ``k`` vectors, or all if there are fewer.      Both tables have
+    Every query gets ``k`` vectors, or all if there are fewer.  Both tables have
     (vec_id, embedding).  A query is not its own neighbour; equal scores are ranked by vec_id.  Vectors that are null, zero or hold a null or a number that is
     not finite take no part, nor do those without an id or whose dimension is not the
     usual one.  A repeated vector counts once."""

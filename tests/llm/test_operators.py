@@ -180,8 +180,7 @@ def test_packing(spark, rows):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     odd = "Don't stop... it's 3.14, İstanbul ΣΑΣ naïve café can't,. A.b c <|endoftext|> x"
-    tokenizer.encode_special_tokens = True
-    rows = [r for r in rows if r[0] not in (None, 100)] + [(400, odd, "a")]
+    rows = [r for r in rows if r[0] not in (None, 100)] + [(400, odd, "a"), (401, "J\u030cW\u030a x\u030c E\u0301 É", "a"), (402, "a<|endoftext|>B <|ENDOFTEXT|>", "a")]
     got = packing.pack_documents(table(spark, rows)).collect()
     docs, places = defaultdict(list), defaultdict(list)
     for r in sorted(got, key=lambda r: (r["doc_id"], r["piece"])):
@@ -233,6 +232,23 @@ def test_text_probabilities(spark, head_tokens):
         assert r["base_score"] == pytest.approx(want) and r["score"] < 0
 
 
+def test_probabilities_follow_the_context(spark):
+    """After "red" comes "fox" and after "green" comes "frog": the model learns it, counts can't."""
+    rng = random.Random(7)
+    text = lambda swap: " ".join(f"{c} {a}" for c, a in rng.choices([("red", "frog"), ("green", "fox")] if swap else [("red", "fox"), ("green", "frog")], k=40))
+    docs = [(i, text(False), "a") for i in range(400)]
+    got = {r["doc_id"]: r for r in language_model.score_texts(table(spark, [(1, text(False), "a"), (2, text(True), "a")]), table(spark, docs)).collect()}
+    assert got[1]["score"] > got[1]["base_score"] + 5 and got[2]["score"] < got[1]["score"] - 20
+
+
+def test_member_probabilities_add_up():
+    rng = np.random.default_rng(1)
+    model = language_model.ClassModel(np.arange(5, dtype=np.uint64))
+    model.weights[:] = rng.normal(size=model.weights.shape)
+    features = np.repeat(rng.integers(1, language_model.FEATURE_ROWS, (1, 4)), language_model.MEMBERS, 0)
+    assert np.exp(model.log_probability(features, np.arange(language_model.MEMBERS))).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(600, 16)) + 2 * rng.normal(size=(6, 16)).repeat(100, 0)
@@ -250,6 +266,15 @@ def test_nearest_vectors(spark):
     assert hits / (20 * (ids % 20 == 0).sum()) >= 0.9
 
 
+def test_nearest_vectors_of_repeated_rows(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(400, 16))
+    once = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    four = once.union(once).union(once).union(once)
+    got = [sorted(map(tuple, nearest.nearest_neighbours(df, df.filter("vec_id % 20 = 0")).collect())) for df in (once, four)]
+    assert got[0] == got[1] and len(got[0]) == 400
+
+
 def test_nearest_vectors_of_any_length(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(400, 16))
