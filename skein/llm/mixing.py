@@ -1,73 +1,74 @@
-"""Mixing sources to target weights by hierarchical Pfair scheduling.
+"""Mixing sources to target weights by Pfair scheduling.
 
-Each source is cut into blocks of text, one block a slot.  The sources are the leaves
-of a binary tree.  Of the slots of a node, each child gets its exact share, rounded to
-the nearest whole number at every point; for two children that is a Pfair schedule and
-has a closed form.  So the slot of a block follows from its number and the path of its
-source alone, and every source stays within two blocks of its share at every point, as
-long as it lasts.
+Each source is cut into blocks of text, one block a slot.  Its target share gives every
+block a release time and a deadline: with a share w, block k may not come before slot k / w
+and must have come by slot (k + 1) / w.  Of the released blocks the one with the earliest
+deadline goes first, so at every point each source is less than one block away from its
+share, as long as it lasts.
+
+Shares are whole parts of a period, after which the schedule starts again.  So only one
+period is ever worked out, its length does not depend on the amount of text, and the slot
+of a block follows from its place in its period.
 
 Everything here is built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 #: Characters of text in a block.
 BLOCK_CHARS = 1 << 16
-#: Shares are whole numbers of this many parts, about as exact as the weights themselves.
-PARTS = 10 ** 15
-#: A source with fewer parts, less than one block in a billion, comes after all others.
-LEAST_PARTS = 10 ** 6
-#: Levels of the tree, enough to part any two sources of that size.
-LEVELS = 32
+#: About so many slots make a period; a share is exact to half of one of them.
+PERIOD = 100_000
+#: Slots are worked out in runs of this many, which are then put together.
+RUN = 300
 #: Documents are numbered within a source in groups of about this many.
 GROUP_ROWS = 10_000
 
 
 def source_parts(totals: DataFrame, weights: dict[str, float] | None) -> DataFrame:
-    """``totals`` with the share of each source in whole ``parts``, 0 if it is to come last.
+    """``totals`` with the share of each source in whole ``parts``, null if it is to come last.
 
-    Without ``weights`` a source weighs the square root of its text, which lifts small
-    sources.  Sources that ``weights`` leaves out have no share."""
+    The share is ``parts`` over the sum of all parts; any weight above 0 gives one part at
+    least.  Without ``weights`` a source weighs the square root of its text, which lifts
+    small sources.  Sources that ``weights`` leaves out have no share."""
     if not weights:
         weight = F.sqrt(F.col("chars") + 1.0)
     else:
         given = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
-        weight = F.coalesce(F.try_element_at(given, F.col("source")).cast("double"), F.lit(0.0))
-    whole = F.sum(weight).over(Window.partitionBy())  # over one row per source
-    parts = F.round(PARTS * F.try_divide(weight, whole)).cast("long")
-    return totals.withColumn("parts", F.when(parts >= LEAST_PARTS, parts).otherwise(F.lit(0).cast("long")))
-
-
-def _slot(block: str, path: str = "path", start: str = "start") -> Column:
-    """The slot of a source's block, from the columns that ``source_paths`` gives the source."""
-    return F.expr(f"""{start} + aggregate({path}, cast({block} as bigint), (turn, split) ->
-        (cast(2 * turn + 1 as decimal(20, 0)) * split.whole - split.is_left) div (2 * split.own))""")
-
-
-def source_paths(parts: DataFrame, block_chars: int) -> DataFrame:
-    """(source, path, start): the splits from each source up to the root, and its first slot.
-
-    ``parts`` has one row per source: source, chars and parts.  Sources lie side by side
-    by size, and halving that line again and again gives the tree."""
-    everyone = Window.partitionBy()
-    before = F.sum("parts").over(everyone.orderBy(F.desc("parts"), "source").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    middle = F.try_divide(2.0 * before - F.col("parts"), 2.0 * F.sum("parts").over(everyone))
-    nodes = parts.withColumn("middle", middle).withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(LEVELS)))).withColumn(
-        "node", F.floor(F.col("middle") * F.pow(F.lit(2.0), "level"))).withColumn("above", F.floor(F.col("node") / 2))
-    share = lambda node: F.sum("parts").over(Window.partitionBy("level", node)).cast("decimal(17,0)")
-    split = F.struct((-F.col("level")).alias("up"), "own", "whole", (1 - F.col("node") % 2).alias("is_left"))
-    paths = nodes.withColumn("own", share("node")).withColumn("whole", share("above")).groupBy("source", "chars", "parts").agg(
-        F.sort_array(F.collect_list(F.when(F.col("own") < F.col("whole"), split))).alias("path"))
-
-    # Sources without a share follow the last block of the others, one after the other.
-    paths = paths.withColumn("start", F.lit(0).cast("long")).withColumn("last", F.floor(F.col("chars") / block_chars))
-    end = F.coalesce(F.max(F.when(F.col("parts") > 0, _slot("last") + 1)).over(everyone), F.lit(0))
-    blocks = F.when(F.col("parts") == 0, F.col("last") + 1).otherwise(0)
-    earlier = F.coalesce(F.sum(blocks).over(everyone.orderBy("source").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return paths.withColumn("start", F.when(F.col("parts") == 0, end + earlier).otherwise(0)).select("source", "path", "start")
+        weight = F.try_element_at(given, F.col("source")).cast("double")
+    whole = F.sum(F.when(weight > 0, weight)).over(Window.partitionBy())  # over one row per source
+    parts = F.greatest(F.lit(1), F.round(PERIOD * weight / whole)).cast("long")
+    return totals.withColumn("parts", F.when(weight > 0, parts))
+
+
+def schedule(parts: DataFrame) -> DataFrame:
+    """(source, turn, at, period): the slot ``at`` of each source's blocks within one period.
+
+    ``parts`` has one row per source: source and parts.  Equal deadlines go to the source
+    with more parts, then by name.  The work is one step per slot and source."""
+    own = F.struct((-F.col("parts")).alias("order"), "source", "parts", F.lit(0).cast("long").alias("turn"))
+    # An outer generator, since Spark would work out the plan again to filter empty ones.
+    line = parts.filter("parts > 0").groupBy().agg(
+        F.sort_array(F.collect_list(own)).alias("sources"), F.sum("parts").alias("period")).filter("period > 0")
+    # Sources and their blocks travel as one number: the released block with the earliest deadline
+    # is deadline * sources + source, and a filled slot is turn * sources + source.
+    first = """array_min(transform(run.sources, (s, i) -> if(s.turn * period div s.parts <= slot,
+        ((s.turn + 1) * period + s.parts - 1) div s.parts * size(run.sources) + i, null))) % size(run.sources)"""
+    step = f"""aggregate(array({first}), run, (run, best) -> named_struct(
+        'sources', transform(run.sources, (s, i) -> if(i = best,
+            named_struct('order', s.order, 'source', s.source, 'parts', s.parts, 'turn', s.turn + 1), s)),
+        'slots', concat(run.slots, array(run.sources[int(best)].turn * size(run.sources) + best))))"""
+    plan = F.expr(f"""aggregate(sequence(0L, (period - 1) div {RUN}),
+        named_struct('sources', sources, 'runs', cast(array() as array<array<bigint>>)),
+        (done, r) -> aggregate(sequence(r * {RUN}, least(r * {RUN} + {RUN}, period) - 1),
+            named_struct('sources', done.sources, 'slots', cast(array() as array<bigint>)), (run, slot) -> {step},
+            run -> named_struct('sources', run.sources, 'runs', concat(done.runs, array(run.slots)))),
+        done -> flatten(done.runs))""")
+    block = line.select("period", F.transform("sources", lambda s: s["source"]).alias("names"), F.posexplode_outer(plan).alias("at", "block"))
+    return block.select(F.get("names", (F.col("block") % F.size("names")).cast("int")).alias("source"),
+                        F.floor(F.col("block") / F.size("names")).alias("turn"), F.col("at").cast("long").alias("at"), "period")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *, block_chars: int = BLOCK_CHARS,
@@ -84,6 +85,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *, blo
     rows = docs.drop("block", "slot", "block_offset").withColumn("_size", size).withColumn("_order", F.xxhash64(id_col))
     totals = docs.groupBy(F.col(source_col).alias("source")).agg(F.count("*").alias("n_docs"), F.sum(size).alias("chars"))
     parts = source_parts(totals, weights)
+    last = F.floor(F.col("chars") / block_chars)
 
     # A source may hold most rows, so it is numbered in groups by ranges of the hash:
     # the sizes of the groups before, plus the sizes of the rows before within the group.
@@ -101,7 +103,17 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *, blo
     at = F.col("_base") + F.col("_within")
     rows = rows.withColumn("block", F.floor(at / block_chars)).withColumn("block_offset", at % block_chars).drop("_source")
 
-    paths = source_paths(parts, block_chars).select(F.col("source").alias("_source"), F.struct("path", "start").alias("_path"))
-    rows = rows.join(F.broadcast(paths), F.col(source_col).eqNullSafe(F.col("_source")), "left")
-    return rows.withColumn("slot", _slot("block", "_path.path", "_path.start")).select(*[c for c in docs.columns if c not in ("block", "slot", "block_offset")],
-                                                          "block", "slot", "block_offset")
+    # Sources without a share follow the last period of the others, one after the other.
+    everyone = Window.partitionBy()
+    periods = F.max(F.floor(last / F.col("parts")) + 1).over(everyone)
+    earlier = F.sum(F.when(F.col("parts").isNull(), last + 1)).over(everyone.orderBy("source").rowsBetween(Window.unboundedPreceding, -1))
+    after = F.coalesce(periods * F.sum("parts").over(everyone), F.lit(0)) + F.coalesce(earlier, F.lit(0))
+    shares = parts.select(F.col("source").alias("_source"), F.col("parts").alias("_parts"), after.alias("_after"))
+    rows = rows.join(F.broadcast(shares), F.col(source_col).eqNullSafe(F.col("_source")), "left").drop("_source")
+
+    # One row per slot of a period, whatever the number of documents.
+    places = schedule(parts).select(F.col("source").alias("_source"), F.col("turn").alias("_turn"), F.col("at").alias("_at"), F.col("period").alias("_period"))
+    rows = rows.join(F.broadcast(places), F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("block") % F.col("_parts") == F.col("_turn")), "left")
+    slot = F.coalesce(F.floor(F.col("block") / F.col("_parts")) * F.col("_period") + F.col("_at"), F.col("_after") + F.col("block"))
+    return rows.withColumn("slot", slot).select(*[c for c in docs.columns if c not in ("block", "slot", "block_offset")],
+                                                "block", "slot", "block_offset")

@@ -161,10 +161,29 @@ def test_mix_keeps_exact_shares(spark):
     slots = sources_by_slot(spark, [("large", 12000), ("small", 9), ("none", 5), *((f"tiny{i}", 2) for i in range(100))], shares)
     for source, share in shares.items():
         had = np.cumsum([slots[i] == source for i in range(12000)])
-        assert np.abs(had - share * np.arange(1, 12001)).max() < 2
+        assert np.abs(had - share * np.arange(1, 12001)).max() < 1
     assert [slots[i] for i in sorted(slots)[-5:]] == ["none"] * 5
 
 
+@pytest.mark.parametrize("sources", [1, 2, 5, 9, 17, 30])
+def test_schedule_is_earliest_deadline_first(spark, sources):
+    rng = random.Random(sources)
+    totals = spark.createDataFrame([(f"s{i:02}" if i else None, int(10 ** rng.uniform(0, 12))) for i in range(sources)], "source string, chars long")
+    parts = mixing.source_parts(totals, None).cache()
+    share = {r["source"]: r["parts"] for r in parts.collect()}
+    period, done = sum(share.values()), dict.fromkeys(share, 0)
+    got = {r["at"]: (r["source"], r["turn"]) for r in mixing.schedule(parts).collect()}
+    assert len(got) == period
+    order = sorted(share, key=lambda s: (-share[s], s or ""))
+    for slot in range(period):
+        ready = [s for s in order if done[s] * period // share[s] <= slot]
+        best = min(ready, key=lambda s: -(-(done[s] + 1) * period // share[s]))
+        assert got[slot] == (best, done[best])
+        done[best] += 1
+        if slot < 3000:  # less than one block from its share, in whole numbers
+            assert all(abs(done[s] * period - share[s] * (slot + 1)) < period for s in share)
+
+
 def test_mix_keeps_every_row(spark, rows):
     got = mixing.mix_sources(table(spark, rows), {"a": 3, "b": 1}, block_chars=500).collect()
     assert Counter((r["doc_id"], r["text"]) for r in got) == Counter((r[0], r[1]) for r in rows)
