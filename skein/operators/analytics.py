@@ -40,7 +40,7 @@ def alias_table(aliases: DataFrame) -> DataFrame:
 
 
 # Lookup lists up to this many entries are embedded in the per-row token match.
-EMBEDDED_LIST_MAX = 100_000
+EMBEDDED_LIST_MAX = 500
 
 
 def embedded_tokens(table: DataFrame, column: str, most: int = EMBEDDED_LIST_MAX) -> list[str] | None:
