@@ -103,8 +103,10 @@ def parent_links(posts: DataFrame) -> DataFrame:
     its rows, kept only when that parent is stored."""
     nodes = posts.groupBy("id").agg(F.min("parent").alias("parent"))
     present = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("_stored"))
-    return nodes.join(present, "parent", "left").select(
+    linked = nodes.filter("parent is not null").join(present, "parent", "left").select(
         "id", F.when(F.col("_stored"), F.col("parent")).alias("parent"))
+    # Items without a parent stay out of the join, where they would all meet in one task.
+    return linked.unionByName(nodes.filter("parent is null"))
 
 
 # Pending items per jump target above which the target counts as hot.

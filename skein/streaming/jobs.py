@@ -36,6 +36,8 @@ from skein.sources.tables import Archive
 
 TEN_MINUTES_MICROS = 600_000_000
 CHUNK_SIZE = 1000
+#: Replies to one item are dealt to this many tasks, since a popular item draws very many.
+REPLY_SHARES = 8
 
 
 def table_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -207,6 +209,34 @@ def settled_chunks_stream(spark: SparkSession, data_dir: str, work: str | None =
         "errors_only", F.col("attempted") - F.col("settled"))
 
 
+def reply_notices(spark: SparkSession, data_dir: str, work: str | None = None,
+                  max_files: int | None = None) -> DataFrame:
+    """A notice to the author of an item for each new reply by someone else, as the log streams in.
+
+    New replies are live comments that the posts table lacks.  The item that a reply answers may
+    be stored, or arrive before or after it; if its author changed, both are told.  Spark keeps
+    all replies and authors as state and commits it with the notices, so nobody is told twice,
+    whatever is repeated or restarted."""
+    archive = Archive(spark, data_dir)
+    work = work or work_path(spark, "reply-notices")
+    attempts = lambda: valid_attempts(table_stream(spark, archive.path("fetch_log"), FETCH_LOG_SCHEMA, max_files))
+    posts = archive.posts().filter("id is not null")
+    replies = attempts().filter(_live() & (F.col("type") == "comment") & F.col("by").isNotNull() & F.col("parent").isNotNull())
+    replies = replies.select(F.col("id").alias("reply_id"), F.col("parent").alias("parent_id"), F.col("by").alias("author"))
+    replies = replies.join(posts.select(F.col("id").alias("reply_id")).distinct(), "reply_id", "left_anti")
+
+    told = lambda rows: rows.filter(F.col("by").isNotNull()).select(F.col("id").alias("parent_id"), F.col("by").alias("recipient"))
+    stored = replies.join(told(posts).distinct(), "parent_id")
+    share = F.pmod(F.xxhash64("reply_id"), F.lit(REPLY_SHARES)).cast("int")
+    arriving = told(attempts()).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(REPLY_SHARES - 1))))
+    fetched = replies.withColumn("share", share).join(arriving, ["parent_id", "share"])
+    columns = ["recipient", "reply_id", "parent_id", "author"]
+    notices = stored.select(*columns).union(fetched.select(*columns)).filter("recipient <> author").dropDuplicates(columns)
+    (notices.writeStream.format("parquet").option("path", f"{work}/notices").option("checkpointLocation", f"{work}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(notices.schema).parquet(f"{work}/notices")
+
+
 # --- expected-result SQL (DuckDB) stating the drained results of the jobs above ---
 
 _FIRST_LIVE = """
@@ -261,3 +291,12 @@ WITH ids AS (SELECT unnest(range((SELECT coalesce(max(id), 0) + 1 FROM posts),
                                  (SELECT coalesce(max(newest_id), 0) + 1 FROM newest_ids))) AS id)
 SELECT id, {ANSWER_STATUS_SQL} AS status, r.body FROM ids LEFT JOIN recorded_responses r USING (id)
 """
+
+REPLY_NOTICES_SQL = f"""
+WITH {PARSED_CTE},
+replies AS (SELECT id, parent, "by" FROM valid WHERE type = 'comment' AND NOT coalesce(deleted, false) AND NOT coalesce(dead, false)
+            AND id NOT IN (SELECT id FROM posts WHERE id IS NOT NULL)),
+authors AS (SELECT id, "by" FROM posts UNION SELECT id, "by" FROM valid)
+SELECT DISTINCT a."by" AS recipient, r.id AS reply_id, r.parent AS parent_id, r."by" AS author
+FROM replies r JOIN authors a ON a.id = r.parent WHERE a."by" <> r."by"
+"""

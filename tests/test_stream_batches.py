@@ -107,3 +107,25 @@ def test_item_feed_follows_the_checks(spark, split_archive, tmp_path):
     assert [got[i][0] for i in (10, 11, 12, 13, 14, 2000)] == ["ok", "error", "error", "error", "ok", "error"] and got[12][1] == "broken"
     assert jobs.item_feed(spark, folder, work=work).count() == 2035
     assert jobs.item_feed(spark, folder, cursor=5000).count() == 0
+
+
+def test_reply_notices_over_several_batches(spark, split_archive):
+    assert_same_rows(jobs.reply_notices(spark, split_archive, max_files=2), duck(split_archive), jobs.REPLY_NOTICES_SQL)
+
+
+def test_reply_before_the_item_it_answers(spark, tmp_path):
+    """Each run gets more of the log; a notice appears once, as soon as both sides are known."""
+    folder, work = str(tmp_path / "a"), str(tmp_path / "w")
+    spark.createDataFrame([(1, "ann"), (2, "eve")], "id long, by string").write.parquet(f"{folder}/posts.parquet")
+    reply = lambda i, by, parent, more="": f'{{"id":{i},"type":"comment","by":"{by}","parent":{parent}{more}}}'
+    steps = [([reply(11, "bob", 10), reply(12, "bob", 1), reply(13, "ann", 1), reply(2, "eve", 1), reply(14, "bob", 1, ',"dead":true')],
+              {("ann", 12, 1, "bob")}),
+             (['{"id":10,"type":"story","by":"cat"}', reply(12, "bob", 1)], {("cat", 11, 10, "bob")}),
+             (['{"id":10,"type":"story","by":"cat"}', '{"id":10,"type":"story","by":"dan"}', "{", reply(15, "cat", 10)],
+              {("dan", 11, 10, "bob"), ("dan", 15, 10, "cat")})]
+    want = []
+    for bodies, new in steps:
+        spark.createDataFrame([(0, "ok", b, 1, None, None) for b in bodies], FETCH_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/fetch_log.parquet")
+        want += new
+        for _ in range(2):  # the second run finds nothing new
+            assert sorted(tuple(r) for r in jobs.reply_notices(spark, folder, work=work).collect()) == sorted(want)
