@@ -78,6 +78,24 @@ SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY score DESC, to
        CAST(a AS BIGINT) AS items, CAST(b AS BIGINT) AS earlier_items, score
 FROM scored QUALIFY rank <= 20"""
 
+# Decodes the entities that occur in the archive's links.
+LINK_COVERAGE_SQL = rf"""
+WITH {MERGED_CTE},
+mentioned AS (SELECT id, "by", unnest(regexp_extract_all("text", '(?i)<a\s(?:[^>]*?\s)?href\s*=\s*"([^"]*)"', 1)) AS link FROM merged),
+links AS (
+  SELECT id, "by", url AS link, 'submitted' AS how FROM merged
+  UNION ALL SELECT id, "by", replace(replace(replace(link, '&#x2F;', '/'), '&#x27;', ''''), '&amp;', '&'), 'mentioned' FROM mentioned
+),
+rests AS (SELECT *, regexp_replace(regexp_replace(link, '^https?://', '', 'i'), '#.*$', '', 's') AS rest FROM links
+          WHERE regexp_matches(link, '^https?://', 'i')),
+cleaned AS (SELECT *, rtrim(regexp_replace(CASE WHEN contains(rest, '?') THEN split_part(rest, '?', 1) || '?' || coalesce(array_to_string(
+            list_filter(string_split(substr(rest, instr(rest, '?') + 1), '&'), lambda p: NOT starts_with(p, 'utm_')), '&'), '')
+            ELSE rest END, '\?$', ''), '/') AS tidy FROM rests),
+pages AS (SELECT *, regexp_extract(tidy, '^[^/?]*') AS host, regexp_replace(lower(regexp_extract(tidy, '^[^/?]*')), '^www\.', '') AS named FROM cleaned)
+SELECT named || substr(tidy, length(host) + 1) AS page, count(DISTINCT id) FILTER (WHERE how = 'submitted') AS submissions,
+       count(DISTINCT id) FILTER (WHERE how = 'mentioned') AS mentions, count(DISTINCT "by") AS authors, min(id) AS first_id
+FROM pages WHERE named <> '' GROUP BY 1"""
+
 ITEM_HISTORY_SQL = f"""
 WITH {PARSED_CTE},
 seen AS (SELECT *, coalesce(finished_at, started_at) AS seen FROM valid),

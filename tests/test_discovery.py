@@ -16,6 +16,7 @@ from tests.test_store_and_threads import log_rows
 CASES = [
     ("search_posts", discovery.search_posts, discovery.SEARCH_POSTS_SQL),
     ("emerging_terms", discovery.emerging_terms, discovery.EMERGING_TERMS_SQL),
+    ("link_coverage", discovery.link_coverage, discovery.LINK_COVERAGE_SQL),
     ("item_history", discovery.item_history, discovery.ITEM_HISTORY_SQL),
 ]
 
