@@ -1,11 +1,12 @@
 """Log-probabilities of texts under a hashed maximum-entropy model.
 
-Words belong to classes of a few members each.  The probability of a word is that of its
-class in context times that of the word within the class, in the same context.  Both are
-softmaxes over hashed features of the words before: single words, pairs, and words further
-back with those between skipped.  So a step of the training touches one class, not all.
-The most frequent words are members of their own; all others share members by their last
-letters, within which their counts decide, so no table of the vocabulary is needed.
+Every word that occurs often enough is predicted by itself: classes of words are split into
+halves of about equal use until single words are left, and the probability of a word is that
+of all choices that lead to it.  Each choice starts from the share of each half and is
+corrected by hashed features of the words before: single words, pairs, and words further back
+with those between skipped.  So a step of the training touches a dozen choices, not the whole
+vocabulary.  Rare words share classes by their last letters, within which their counts decide,
+so words never seen have a probability too.
 
 Text is split into words as in ``textbytes``, and each text closes with an end token.
 Words are told apart by their 64-bit hashes.
@@ -14,6 +15,7 @@ Words are told apart by their 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +24,25 @@ from pyspark.sql import DataFrame, functions as F
 
 from skein.llm.textbytes import mix, pieces, span_hashes, word_spans
 
-#: Classes, and members of each; members of single words, and members by ending.
-CLASSES = SIZE = 10
-SINGLE, ENDINGS = 50, 50
-MEMBERS = SINGLE + ENDINGS
-FEATURE_ROWS = 1 << 15
-#: A feature has a row of weights for the choice of the class and one for that within each class.
-WEIGHT_ROWS = FEATURE_ROWS * (1 + CLASSES)
+#: Classes of rare words by ending, and how often a word occurs that is predicted by itself.
+ENDINGS, LEAST_COUNT = 256, 4
+#: Weights of all features at all choices, and how many of them are exchanged as one row.
+WEIGHT_BITS = 22
+BLOCK = 1 << 16
 #: Counts of the most frequent tokens, at most so many, go to every task; those of all
 #: others are joined.
 HEAD_TOKENS = 1 << 19
 ROUNDS = 1
-BATCH, RATE = 4096, 0.3
+#: A task learns on about so many tokens or more, since each one returns a model of its own.
+TASK_TOKENS = 3_000_000
+FIRST_BATCH, BATCH, RATE = 256, 8192, np.float32(0.15)
 
 END = np.uint64(0xE5D0F7E47)
 COUNTS = "token long, ending int, count long"
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(token, member by ending, first token of each text) with an end token after each text."""
+    """(token, class by ending, first token of each text) with an end token after each text."""
     data, starts, ends, first = word_spans(texts)
     words = span_hashes(data, starts, ends)
     tail = data[ends - 1].astype(np.uint64) * np.uint64(257) + np.where(ends - starts > 1, data[np.maximum(ends - 2, 0)], 0)
@@ -58,96 +60,148 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class ClassModel:
-    """Softmaxes over classes and over their members."""
-
-    def __init__(self, single: np.ndarray):
-        self.order = np.argsort(single)
-        self.single = single[self.order]  # tokens that are members of their own
-        self.weights = np.zeros((WEIGHT_ROWS, SIZE), np.float32)
-
-    def members(self, token: np.ndarray, ending: np.ndarray) -> np.ndarray:
-        if not len(self.single):
-            return ending + SINGLE
-        at = np.minimum(np.searchsorted(self.single, token), len(self.single) - 1)
-        return np.where(self.single[at] == token, self.order[at], ending + SINGLE)
+    """Choices between halves of a class, down to single words and to classes of rare ones.
+
+    ``token`` has the counted tokens in order, of which those with a ``count`` of ``least`` or
+    more are predicted by themselves; ``rest`` is the mass of all others by ending."""
+
+    def __init__(self, token: np.ndarray, count: np.ndarray, rest: np.ndarray, least: int = LEAST_COUNT):
+        own = np.flatnonzero(count >= least)
+        mass = np.concatenate([rest, count[own] + 0.5])
+        order = np.argsort(-mass, kind="stable")
+        place = np.empty(len(mass), np.int32)
+        place[order] = np.arange(len(mass))
+        self.token, self.by_ending = token, place[:len(rest)]
+        self.place = np.full(len(token), -1, np.int32)  # of tokens predicted by themselves
+        self.place[own] = place[len(rest):]
+        self.members, self.weights = len(mass), np.zeros(1 << WEIGHT_BITS, np.float32)
+
+        # A choice has the number of the first member of its right half.
+        self.halves, self.bias = np.zeros((2, len(mass)), np.int32), np.zeros(len(mass), np.float32)
+        # Four levels of choices have their weights side by side, which saves most of the waiting for memory.
+        self.group, self.slot = np.zeros(len(mass), np.uint32), np.zeros(len(mass), np.uint32)
+        level = 0
+        total = np.append(0, np.cumsum(mass[order]))
+        low, high, above, side = np.array([0]), np.array([len(mass)]), np.array([0]), np.array([0])
+        while len(low):
+            cut = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, high - 1)
+            self.halves[side, above] = cut
+            self.group[cut] = self.group[above] if level % 4 else cut.astype(np.uint32) * np.uint32(0x9E3779B1)
+            self.slot[cut] = 2 * self.slot[above] + side if level % 4 else 1
+            level += 1
+            self.bias[cut] = np.log((total[high] - total[cut]) / (total[cut] - total[low]))
+            low, high, above, side = np.append(low, cut), np.append(cut, high), np.append(cut, cut), np.repeat([0, 1], len(cut))
+            more = high - low > 1
+            low, high, above, side = low[more], high[more], above[more], side[more]
+
+    def find(self, token: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(member, row among the counted tokens, whether it is counted) of each token."""
+        if not len(self.token):
+            return self.by_ending[ending], np.zeros(len(token), np.int64), np.zeros(len(token), bool)
+        at = np.minimum(np.searchsorted(self.token, token), len(self.token) - 1)
+        known = self.token[at] == token
+        place = np.where(known, self.place[at], -1)
+        return np.where(place < 0, self.by_ending[ending], place), at, known
+
+    def open_paths(self) -> None:
+        """List the choices that lead to each member; every task does this for itself."""
+        levels, at, node = [], np.arange(self.members), np.full(self.members, self.halves[0, 0])
+        self.depth = np.zeros(self.members, np.int64)
+        while len(at):
+            levels.append((at, node))
+            self.depth[at] += 1
+            node = self.halves[(at >= node).view(np.int8), node]
+            at, node = at[node > 0], node[node > 0]
+        self.start = np.cumsum(self.depth) - self.depth
+        self.path = np.empty(self.depth.sum(), np.int32)
+        for i, (at, node) in enumerate(levels):
+            self.path[self.start[at] + i] = node
 
     @staticmethod
     def features(token: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Numbers of the features of each token, but for the one that all have: the word before,
-        the pair before, and the second and third word back alone."""
+        """Hashes of the features of each token: the word before, the pair before, and the
+        second and third word back alone."""
         place = np.arange(len(token)) - np.repeat(first[:-1], np.diff(first))
         back = [np.where(place >= i, np.roll(token, i), np.uint64(i)) for i in (1, 2, 3)]
         keys = [back[0], mix(back[0] + np.uint64(5)) + back[1], back[1] ^ np.uint64(0xABCDEF), back[2] ^ np.uint64(0x123457)]
-        return np.stack([(mix(k + np.uint64(i)) % np.uint64(FEATURE_ROWS - 1)).astype(np.int32) + 1 for i, k in enumerate(keys)], axis=1)
-
-    @staticmethod
-    def choices(features: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The two choices that lead to each token, of its class and within that: (rows of the
-        weights, row of the feature that all have, number chosen)."""
-        rows, (group, own) = features * (1 + CLASSES), np.divmod(members, SIZE)
-        yield rows, np.zeros(len(rows), np.int64), group
-        yield rows + (1 + group[:, None]), 1 + group, own
-
-    def shares(self, rows: np.ndarray, common: np.ndarray) -> np.ndarray:
-        """Probability of each outcome of a choice for each token."""
-        raw = self.weights[common]
-        for column in rows.T:
-            raw += self.weights[column]
-        raw -= raw.max(1, keepdims=True)
-        np.exp(raw, out=raw)
-        raw /= raw.sum(1, keepdims=True)
-        return raw
+        return np.stack([(mix(k + np.uint64(i)) >> np.uint64(32)).astype(np.uint32) for i, k in enumerate(keys)]).T
+
+    def choices(self, features: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All choices that lead to the tokens, token by token: (first choice of each token,
+        weights of the features, whether the right half is chosen, its log-odds)."""
+        depth = self.depth[members]
+        first = np.cumsum(depth) - depth
+        at = np.repeat(np.arange(len(members)), depth)
+        node = self.path.take(np.arange(len(at)) + (self.start[members] - first).take(at))
+        cells = features.T.take(at, 1)
+        cells ^= self.group.take(node)
+        cells *= np.uint32(0x85EBCA6B)
+        cells >>= np.uint32(36 - WEIGHT_BITS)
+        cells <<= np.uint32(4)
+        cells |= self.slot.take(node)
+        cells = cells.astype(np.int64)
+        return first, cells, members.take(at) >= node, self.bias.take(node) + self.weights.take(cells).sum(0)
 
     def log_probability(self, features: np.ndarray, members: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token's member."""
-        return sum(np.log(self.shares(rows, common)[np.arange(len(rows)), chosen])
-                   for rows, common, chosen in self.choices(features, members))
+        first, _, right, odds = self.choices(features, members)
+        against = np.where(right, -odds, odds)
+        return -np.add.reduceat(np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(odds))), first)
 
     def learn(self, features: np.ndarray, members: np.ndarray, seen: np.ndarray) -> None:
-        """One gradient step (Adagrad by row) on a batch; ``seen`` collects squared steps."""
-        for rows, common, chosen in self.choices(features, members):
-            error = -self.shares(rows, common)
-            error[np.arange(len(rows)), chosen] += 1
-            columns = np.ascontiguousarray(error.T)
-            for row, each in ((rows.T.ravel(), rows.shape[1]), (common, 1)):
-                own, at = np.unique(row, return_inverse=True)
-                step = np.stack([np.bincount(at, np.tile(c, each), len(own)) for c in columns], axis=1).astype(np.float32)
-                seen[own] += np.einsum("ij,ij->i", step, step) / SIZE
-                self.weights[own] += step * (RATE / np.sqrt(seen[own]))[:, None]
+        """One gradient step (Adagrad) on a batch; ``seen`` collects squared errors."""
+        _, cells, right, odds = self.choices(features, members)
+        error = right - 1 / (1 + np.exp(-odds))
+        np.add.at(seen, cells.ravel(), np.tile(error * error, len(cells)))
+        np.add.at(self.weights, cells.ravel(), (error * RATE / np.sqrt(seen.take(cells))).ravel())
+
+
+LEARNED = "block int, cells binary, used binary, weights binary"
+
+
+def _learned(block: int, cells: np.ndarray, used: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    """Weights of a block: their places in it, their use and their values."""
+    columns = [cells.astype(np.uint16), used.astype(np.float32), weights.astype(np.float32)]
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
+                                      names=["block", "cells", "used", "weights"])
 
 
 def _learn(model: ClassModel):
-    """Task function: learn on a partition's texts, return the changed rows and their use."""
+    """Task function: learn on a partition's texts, return the changed weights and their use."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = ClassModel.__new__(ClassModel)
-        own.order, own.single, own.weights = model.order, model.single, model.weights.copy()
-        seen, used = np.full(WEIGHT_ROWS, 1.0, np.float32), np.zeros(WEIGHT_ROWS, np.int64)
+        own = copy(model)
+        own.weights = model.weights.copy()
+        own.open_paths()
+        seen, learned = np.ones(len(own.weights), np.float32), 0
         for _, texts in pieces(batches):
             token, ending, first = tokens(texts)
-            features, members = own.features(token, first), own.members(token, ending)
-            for rows, common, _ in own.choices(features, members):
-                used += np.bincount(rows.ravel(), minlength=WEIGHT_ROWS) + np.bincount(common, minlength=WEIGHT_ROWS)
-            for at in range(0, len(features), BATCH):
-                own.learn(features[at:at + BATCH], members[at:at + BATCH], seen)
-        at = np.flatnonzero(used)
-        if len(at):
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(used[at]), pa.array([r.tobytes() for r in own.weights[at]])],
-                                             names=["row", "used", "weights"])
+            features, members = own.features(token, first), own.find(token, ending)[0]
+            at = 0
+            while at < len(features):
+                size = min(BATCH, FIRST_BATCH + learned // 8)  # the first steps are many and small
+                own.learn(features[at:at + size], members[at:at + size], seen)
+                at, learned = at + size, learned + size
+        for block, start in enumerate(range(0, len(seen), BLOCK)):
+            used = seen[start:start + BLOCK] - 1
+            cells = np.flatnonzero(used)
+            if len(cells):
+                yield _learned(block, cells, used[cells], own.weights[start + cells])
 
-    return run, "row long, used long, weights binary"
+    return run, LEARNED
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, used = np.zeros((WEIGHT_ROWS, SIZE)), np.zeros(WEIGHT_ROWS, np.int64)
+    """Mean of each weight over the tasks that used it, by its use."""
+    sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        row, times = (batch.column(i).to_numpy() for i in range(2))
-        weights = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.float32).reshape(-1, SIZE)
-        for at in np.split(np.arange(len(row)), np.flatnonzero(np.diff(row) <= 0) + 1):  # each run has a row once
-            total[row[at]] += times[at, None] * weights[at]
-            used[row[at]] += times[at]
-    at = np.flatnonzero(used)
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(used[at]), pa.array(
-        [r.tobytes() for r in (total[at] / used[at, None]).astype(np.float32)], pa.binary())], names=["row", "used", "weights"])
+        for block, *columns in zip(*(c.to_pylist() for c in batch.columns)):
+            cells, used, weights = (np.frombuffer(c, kind) for c, kind in zip(columns, (np.uint16, np.float32, np.float32)))
+            total = sums.setdefault(block, np.zeros((2, BLOCK)))
+            total[0, cells] += used
+            total[1, cells] += used * weights
+    for block, (used, total) in sums.items():
+        cells = np.flatnonzero(used)
+        yield _learned(block, cells, used[cells], total[cells] / used[cells])
 
 
 def score_texts(docs: DataFrame, training: DataFrame, *, head_tokens: int = HEAD_TOKENS, rounds: int = ROUNDS) -> DataFrame:
@@ -159,9 +213,9 @@ def score_texts(docs: DataFrame, training: DataFrame, *, head_tokens: int = HEAD
     Unknown words have the smoothed share of a token never seen.
 
     Each round, every task takes gradient steps on its own part of the training texts,
-    and the rows of weights are averaged by their use.  A null text is empty; repeated
-    rows are scored one by one.  Without training texts the model is uniform over its
-    classes and their members."""
+    and the weights are averaged by their use.  A null text is empty; repeated
+    rows are scored one by one.  Without training texts the model is uniform over the
+    classes of rare words."""
     training = training.select("text")
     counts = training.mapInArrow(_count, COUNTS).groupBy("token").agg(
         F.min("ending").alias("ending"), F.sum("count").alias("count")).checkpoint()
@@ -177,48 +231,46 @@ def score_texts(docs: DataFrame, training: DataFrame, *, head_tokens: int = HEAD
     order = np.argsort(head_token)
     head_token, head_count = head_token[order], head_count[order]
 
-    top = counts.orderBy(F.desc("count"), "token").limit(SINGLE).collect()
-    model = ClassModel(np.array([r["token"] for r in top], np.int64).view(np.uint64))
-    # Each member also holds the share of one word never seen.
-    mass = np.full(MEMBERS, 0.5)
-    for r in counts.groupBy("ending").agg((F.sum("count") + 0.5 * F.count("*")).alias("mass")).collect():
-        mass[SINGLE + r["ending"]] += r["mass"]
-    for i, r in enumerate(top):
-        mass[i] = r["count"] + 0.5
-        mass[SINGLE + r["ending"]] -= r["count"] + 0.5
-    log_mass = np.log10(np.maximum(mass, 0.5) / floor)
+    # Each class of rare words also holds the share of one word never seen.
+    single = max(least, LEAST_COUNT)
+    rest = np.full(ENDINGS, 0.5)
+    for r in counts.filter(F.col("count") < single).groupBy("ending").agg((F.sum("count") + 0.5 * F.count("*")).alias("mass")).collect():
+        rest[r["ending"]] += r["mass"]
+    model = ClassModel(head_token, head_count, rest, single)
 
     for _ in range(rounds):
-        learned = training.mapInArrow(*_learn(model)).repartition("row").mapInArrow(_average, "row long, used long, weights binary")
-        rows = learned.select("row", "weights").toPandas()
-        if len(rows):
-            model.weights[rows["row"].to_numpy()] = np.frombuffer(b"".join(rows["weights"]), np.float32).reshape(-1, SIZE)
+        texts = training.coalesce(max(1, total // TASK_TOKENS))
+        learned = texts.mapInArrow(*_learn(model)).repartition("block").mapInArrow(_average, LEARNED)
+        for r in learned.select("block", "cells", "weights").toLocalIterator():
+            model.weights[r["block"] * BLOCK + np.frombuffer(r["cells"], np.uint16).astype(np.int64)] = np.frombuffer(r["weights"], np.float32)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
+        own = copy(model)
+        own.open_paths()
         for part, texts in pieces(batches):
             token, ending, first = tokens(texts)
-            members, features = model.members(token, ending), model.features(token, first)
-            by_class = np.concatenate([model.log_probability(features[i:i + BATCH], members[i:i + BATCH])
-                                       for i in range(0, len(token), BATCH)]) / np.log(10) - log_mass[members]
-            at = np.minimum(np.searchsorted(head_token, token), max(len(head_token) - 1, 0))
-            known = head_token[at] == token if len(head_token) else np.zeros(len(token), bool)
-            base = np.where(known, np.log10((head_count[at] if len(head_token) else 0) + 0.5), 0.0)
+            features, (members, at, known) = own.features(token, first), own.find(token, ending)
+            count = np.where(known, head_count[at] if len(head_count) else 0, 0)
+            base = np.where(known, np.log10(count + 0.5), 0.0)
+            by_class = np.concatenate([own.log_probability(features[i:i + BATCH], members[i:i + BATCH])
+                                       for i in range(0, len(token), BATCH)]) / np.log(10)
+            by_class -= np.where(count >= single, base, np.log10(rest[ending])) - np.log10(floor)
             doc = np.repeat(np.arange(len(texts)), np.diff(first))
-            rest = np.append(0, np.cumsum(np.bincount(doc[~known], minlength=len(texts)))).astype(np.int32)
+            unknown = np.append(0, np.cumsum(np.bincount(doc[~known], minlength=len(texts)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 pa.array(row + np.arange(len(texts))), part.column("doc_id"), pa.array(np.diff(first)),
                 pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])), pa.array(np.add.reduceat(base, first[:-1])),
                 pa.array(np.add.reduceat(by_class, first[:-1])),
-                pa.ListArray.from_arrays(rest, token[~known].view(np.int64))],
+                pa.ListArray.from_arrays(unknown, token[~known].view(np.int64))],
                 names=["row", "doc_id", "n_tokens", "head_known", "head_score", "by_class", "rest"])
             row += len(texts)
 
     scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         score, "row long, doc_id long, n_tokens long, head_known long, head_score double, by_class double, rest array<long>").checkpoint()
-    rest = scored.select("row", F.explode("rest").alias("token")).join(counts.select("token", "count"), "token", "left")
-    rest = rest.groupBy("row").agg(F.count("count").alias("known"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("sum"))
-    out = scored.drop("rest").join(rest, "row", "left")
+    others = scored.select("row", F.explode("rest").alias("token")).join(counts.select("token", "count"), "token", "left")
+    others = others.groupBy("row").agg(F.count("count").alias("known"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("sum"))
+    out = scored.drop("rest").join(others, "row", "left")
     base = F.col("head_score") + F.coalesce("sum", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(floor))
     return out.select("doc_id", "n_tokens", (F.col("head_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
                       F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("by_class")).alias("score"))

@@ -260,12 +260,22 @@ def test_probabilities_follow_the_context(spark):
     assert got[1]["score"] > got[1]["base_score"] + 5 and got[2]["score"] < got[1]["score"] - 20
 
 
+def test_rare_words_follow_the_context(spark):
+    """Each of 300 words has one successor; none is among the most frequent words."""
+    rng = random.Random(8)
+    text = lambda shift: " ".join(f"{i}st {(i + shift) % 300}nd" for i in rng.choices(range(300), k=60))
+    docs = [(i, text(0), "a") for i in range(1500)]
+    got = {r["doc_id"]: r for r in language_model.score_texts(table(spark, [(1, text(0), "a"), (2, text(1), "a")]), table(spark, docs)).collect()}
+    assert got[1]["score"] > got[1]["base_score"] + 40 and got[2]["score"] < got[1]["score"] - 60
+
+
 def test_member_probabilities_add_up():
     rng = np.random.default_rng(1)
-    model = language_model.ClassModel(np.arange(5, dtype=np.uint64))
+    model = language_model.ClassModel(np.arange(50, dtype=np.uint64), np.arange(50), np.ones(language_model.ENDINGS))
     model.weights[:] = rng.normal(size=model.weights.shape)
-    features = np.repeat(rng.integers(1, language_model.FEATURE_ROWS, (1, 4)), language_model.MEMBERS, 0)
-    assert np.exp(model.log_probability(features, np.arange(language_model.MEMBERS))).sum() == pytest.approx(1, abs=1e-5)
+    model.open_paths()
+    features = np.repeat(rng.integers(1, 1 << 32, (1, 4), dtype=np.uint32), model.members, 0)
+    assert np.exp(model.log_probability(features, np.arange(model.members))).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_nearest_vectors(spark):
