@@ -32,6 +32,15 @@ def test_merged_items(spark):
     assert {tuple(r) for r in merged_items(posts, ["title"]).collect()} == {(1, "a"), (4, None)}
 
 
+def test_index_gathers_items_by_token(spark, tmp_path):
+    """An index row lists many items, so the index doesn't move or hold a row per word."""
+    items = spark.range(500).selectExpr("id", "'go rust go' AS title", "CAST(NULL AS string) AS text").coalesce(1)
+    search.build_index(items, str(tmp_path / "index"))
+    rows = spark.read.parquet(str(tmp_path / "index" / "postings")).collect()
+    assert sorted((r["token"], len(r["ids"]), set(r["occurrences"]), set(r["lengths"])) for r in rows) == [("go", 500, {2}, {3}), ("rust", 500, {1}, {3})]
+    assert spark.read.parquet(str(tmp_path / "index" / "totals")).first().asDict() == {"tokens": 1500, "items": 500}
+
+
 def test_search_scores(spark, tmp_path):
     texts = {1: "rust rust go", 2: "go", 3: "go", 4: "plain words here", 5: None, 6: "C++ &amp; <b>rust</b>"}
     items = spark.createDataFrame([(i, None, t) for i, t in texts.items()], "id long, title string, text string")
