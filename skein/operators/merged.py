@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from skein.operators.common import flag_true
+from skein.operators.common import broadcast_if_small, flag_true
+
+#: So many ids that are stored more than once can be sent to every task.
+MAX_REPEATED = 4_000_000
 
 
 def merged_items(posts: DataFrame, columns: list[str]) -> DataFrame:
@@ -15,6 +18,7 @@ def merged_items(posts: DataFrame, columns: list[str]) -> DataFrame:
     alone, so only their texts move, unless they are too many to be sent everywhere."""
     rows = posts.filter("id is not null").select("id", *columns, "deleted", "dead")
     repeated = posts.filter("id is not null").groupBy("id").agg(F.count("*").alias("n")).filter("n > 1").select("id")
+    repeated = broadcast_if_small(repeated, MAX_REPEATED)
     single = rows.join(repeated, "id", "left_anti")
     merged = rows.join(repeated, "id", "left_semi").groupBy("id").agg(
         *(F.min(c).alias(c) for c in columns), F.max("deleted").alias("deleted"), F.max("dead").alias("dead"))

@@ -32,6 +32,19 @@ def test_merged_items(spark):
     assert {tuple(r) for r in merged_items(posts, ["title"]).collect()} == {(1, "a"), (4, None)}
 
 
+def test_merging_leaves_texts_in_place(spark, capsys):
+    """Few ids are stored twice, so the join that finds them must not sort or move all texts."""
+    posts = spark.createDataFrame([(i // 2 if i < 4 else i, f"title {i}", None, None) for i in range(50)], "id long, title string, deleted boolean, dead boolean")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to be sent everywhere
+    try:
+        merged_items(posts, ["title"]).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_index_gathers_items_by_token(spark, tmp_path):
     """An index row lists many items, so the index doesn't move or hold a row per word."""
     items = spark.range(500).selectExpr("id", "'go rust go' AS title", "CAST(NULL AS string) AS text").coalesce(1)
