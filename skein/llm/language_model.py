@@ -103,6 +103,16 @@ class ClassModel:
         place = np.where(known, self.place[at], -1)
         return np.where(place < 0, self.by_ending[ending], place), at, known
 
+    def to_learn(self) -> ClassModel:
+        """Copy with weights of its own, ready to learn.
+
+        ``astype`` also gives them numpy's own type object: to an array that came by pickle, as a
+        task's model does, ``np.add.at`` adds some 25 times slower."""
+        own = copy(self)
+        own.weights = self.weights.astype(np.float32)
+        own.open_paths()
+        return own
+
     def open_paths(self) -> None:
         """List the choices that lead to each member; every task does this for itself."""
         levels, at, node = [], np.arange(self.members), np.full(self.members, self.halves[0, 0])
@@ -169,9 +179,7 @@ def _learned(block: int, cells: np.ndarray, used: np.ndarray, weights: np.ndarra
 def _learn(model: ClassModel):
     """Task function: learn on a partition's texts, return the changed weights and their use."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = copy(model)
-        own.weights = model.weights.copy()
-        own.open_paths()
+        own = model.to_learn()
         seen, learned = np.ones(len(own.weights), np.float32), 0
         for _, texts in pieces(batches):
             token, ending, first = tokens(texts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
@@ -278,6 +279,16 @@ def test_member_probabilities_add_up():
     assert np.exp(model.log_probability(features, np.arange(model.members))).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_sent_model_learns_on_plain_arrays():
+    """Adding to an array whose type object came by pickle takes numpy's slow path."""
+    model = language_model.ClassModel(np.arange(50, dtype=np.uint64), np.arange(50), np.ones(language_model.ENDINGS))
+    sent = pickle.loads(pickle.dumps(model))
+    own = sent.to_learn()
+    assert own.weights.dtype is np.dtype(np.float32)
+    own.weights += 1
+    assert not sent.weights.any()
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(600, 16)) + 2 * rng.normal(size=(6, 16)).repeat(100, 0)
