@@ -29,13 +29,16 @@ ENDINGS, LEAST_COUNT = 256, 4
 #: Weights of all features at all choices, and how many of them are exchanged as one row.
 WEIGHT_BITS = 22
 BLOCK = 1 << 16
+#: Choices are grouped by so many levels.  A feature's weights at a group lie side by side and share a step size.
+LEVELS = 4
+ROW = 1 << LEVELS
 #: Counts of the most frequent tokens, at most so many, go to every task; those of all
 #: others are joined.
 HEAD_TOKENS = 1 << 19
 ROUNDS = 1
 #: A task learns on about so many tokens or more, since each one returns a model of its own.
 TASK_TOKENS = 3_000_000
-FIRST_BATCH, BATCH, RATE = 256, 2048, np.float32(0.15)
+FIRST_BATCH, BATCH, RATE = 256, 1024, np.float32(0.15)
 
 END = np.uint64(0xE5D0F7E47)
 COUNTS = "token long, ending int, count long"
@@ -59,6 +62,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["token", "ending", "count"])
 
 
+#: The choices of a group are numbered as in a heap; number 0 is free.  For each place where a path
+#: leaves the group: the choices that lead there, and whether each goes right.
+SLOTS = np.arange(2 * ROW) >> np.arange(1, LEVELS + 1)[:, None]
+RIGHT = ((np.arange(2 * ROW) >> np.arange(LEVELS)[:, None] & 1) | (SLOTS == 0)).astype(np.float32)
+
+
 class ClassModel:
     """Choices between halves of a class, down to single words and to classes of rare ones.
 
@@ -75,32 +84,22 @@ class ClassModel:
         self.place = np.full(len(token), -1, np.int32)  # of tokens predicted by themselves
         self.place[own] = place[len(rest):]
         self.members, self.weights = len(mass), np.zeros(1 << WEIGHT_BITS, np.float32)
-
-        # A choice has the number of the first member of its right half.
-        self.halves, self.bias = np.zeros((2, len(mass)), np.int32), np.zeros(len(mass), np.float32)
-        # Four levels of choices have their weights side by side, which saves most of the waiting for memory.
-        self.group, self.slot = np.zeros(len(mass), np.uint32), np.zeros(len(mass), np.uint32)
-        level = 0
-        total = np.append(0, np.cumsum(mass[order]))
-        low, high, above, side = np.array([0]), np.array([len(mass)]), np.array([0]), np.array([0])
-        while len(low):
-            cut = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, high - 1)
-            self.halves[side, above] = cut
-            self.group[cut] = self.group[above] if level % 4 else cut.astype(np.uint32) * np.uint32(0x9E3779B1)
-            self.slot[cut] = 2 * self.slot[above] + side if level % 4 else 1
-            level += 1
-            self.bias[cut] = np.log((total[high] - total[cut]) / (total[cut] - total[low]))
-            low, high, above, side = np.append(low, cut), np.append(cut, high), np.append(cut, cut), np.repeat([0, 1], len(cut))
-            more = high - low > 1
-            low, high, above, side = low[more], high[more], above[more], side[more]
+        self.mass = np.append(0, np.cumsum(mass[order]))
+        # Most tokens are found by their last bits alone; of those that share them, the most frequent one is.
+        self.quick = np.zeros(1 << 20, np.int32)
+        by_count = np.argsort(count, kind="stable")
+        self.quick[token[by_count] & np.uint64(len(self.quick) - 1)] = by_count
 
     def find(self, token: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(member, row among the counted tokens, whether it is counted) of each token."""
         if not len(self.token):
             return self.by_ending[ending], np.zeros(len(token), np.int64), np.zeros(len(token), bool)
-        at = np.minimum(np.searchsorted(self.token, token), len(self.token) - 1)
-        known = self.token[at] == token
-        place = np.where(known, self.place[at], -1)
+        at = self.quick.take((token & np.uint64(len(self.quick) - 1)).view(np.int64))
+        known = self.token.take(at) == token
+        other = np.flatnonzero(~known)
+        at[other] = np.minimum(np.searchsorted(self.token, token[other]), len(self.token) - 1)
+        known[other] = self.token[at[other]] == token[other]
+        place = np.where(known, self.place.take(at), -1)
         return np.where(place < 0, self.by_ending[ending], place), at, known
 
     def to_learn(self) -> ClassModel:
@@ -114,18 +113,36 @@ class ClassModel:
         return own
 
     def open_paths(self) -> None:
-        """List the choices that lead to each member; every task does this for itself."""
-        levels, at, node = [], np.arange(self.members), np.full(self.members, self.halves[0, 0])
-        self.depth = np.zeros(self.members, np.int64)
-        while len(at):
-            levels.append((at, node))
-            self.depth[at] += 1
-            node = self.halves[(at >= node).view(np.int8), node]
-            at, node = at[node > 0], node[node > 0]
-        self.start = np.cumsum(self.depth) - self.depth
-        self.path = np.empty(self.depth.sum(), np.int32)
-        for i, (at, node) in enumerate(levels):
-            self.path[self.start[at] + i] = node
+        """List the groups of choices that lead to each member; every task does this for itself."""
+        total, groups, level = self.mass, 0, 0
+        low, high = np.array([0]), np.array([self.members])
+        member, leaf = np.arange(self.members), np.ones(self.members, np.int64)
+        steps, bias = [], []
+        while len(low):
+            if level % LEVELS == 0:
+                group, slot = groups + np.arange(len(low)), np.ones(len(low), np.int64)
+                groups += len(low)
+            cut = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, high - 1)
+            bias.append((ROW * group + slot, np.log((total[high] - total[cut]) / (total[cut] - total[low]))))
+            size = high - low
+            leaf = 2 * leaf + (member >= np.repeat(cut, size))
+            low, high = np.stack([low, cut], 1).ravel(), np.stack([cut, high], 1).ravel()
+            own, group, slot = np.repeat(group, size), np.repeat(group, 2), 2 * np.repeat(slot, 2) + np.tile([0, 1], len(cut))
+            more = high - low > 1
+            level += 1
+            going = np.repeat(more, high - low)
+            out = ~going if level % LEVELS else np.ones(len(member), bool)
+            steps.append((member[out], 2 * ROW * own[out] + leaf[out]))
+            member, leaf = member[going], leaf[going] if level % LEVELS else np.ones(going.sum(), np.int64)
+            low, high, group, slot = low[more], high[more], group[more], slot[more]
+        # A free number is passed for certain.
+        self.bias = np.full(ROW * groups, 100, np.float32)
+        for at, value in bias:
+            self.bias[at] = value
+        member, step = (np.concatenate(c) for c in zip(*steps))
+        self.path = step[np.argsort(member, kind="stable")].astype(np.int32)
+        self.groups = np.bincount(member, minlength=self.members)
+        self.start = np.cumsum(self.groups) - self.groups
 
     @staticmethod
     def features(token: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -136,34 +153,35 @@ class ClassModel:
         keys = [back[0], mix(back[0] + np.uint64(5)) + back[1], back[1] ^ np.uint64(0xABCDEF), back[2] ^ np.uint64(0x123457)]
         return np.stack([(mix(k + np.uint64(i)) >> np.uint64(32)).astype(np.uint32) for i, k in enumerate(keys)]).T
 
-    def choices(self, features: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All choices that lead to the tokens, token by token: (first choice of each token,
-        weights of the features, whether the right half is chosen, its log-odds)."""
-        depth = self.depth[members]
-        first = np.cumsum(depth) - depth
-        at = np.repeat(np.arange(len(members)), depth)
-        node = self.path.take(np.arange(len(at)) + (self.start[members] - first).take(at))
-        cells = features.T.take(at, 1)
-        cells ^= self.group.take(node)
-        cells *= np.uint32(0x85EBCA6B)
-        cells >>= np.uint32(36 - WEIGHT_BITS)
-        cells <<= np.uint32(4)
-        cells |= self.slot.take(node)
-        cells = cells.astype(np.int64)
-        return first, cells, members.take(at) >= node, self.bias.take(node) + self.weights.take(cells).sum(0)
+    def choices(self, features: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All choices that lead to the tokens, by level and group: (first group of each token, rows
+        of weights by feature, weights, whether the right half is chosen, its log-odds)."""
+        groups = self.groups[members]
+        first = np.cumsum(groups) - groups
+        at = np.repeat(np.arange(len(members)), groups)
+        step = self.path.take(np.arange(len(at)) + (self.start[members] - first).take(at))
+        group, leaf = step >> LEVELS + 1, step & 2 * ROW - 1
+        rows = features.T.take(at, 1)
+        rows ^= group.view(np.uint32) * np.uint32(0x9E3779B1)
+        rows *= np.uint32(0x85EBCA6B)
+        rows >>= np.uint32(32 + LEVELS - WEIGHT_BITS)
+        rows = rows.astype(np.int64)
+        slots = SLOTS.take(leaf, 1)
+        cells = (rows << LEVELS) + slots[:, None]
+        return first, rows, cells, RIGHT.take(leaf, 1), self.bias.take(slots + (group << LEVELS)) + self.weights.take(cells).sum(1)
 
     def log_probability(self, features: np.ndarray, members: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token's member."""
-        first, _, right, odds = self.choices(features, members)
-        against = np.where(right, -odds, odds)
-        return -np.add.reduceat(np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(odds))), first)
+        first, _, _, right, odds = self.choices(features, members)
+        lost = np.maximum((1 - 2 * right) * odds, 0).sum(0) + np.log((1 + np.exp(-np.abs(odds))).prod(0))
+        return -np.add.reduceat(lost, first)
 
     def learn(self, features: np.ndarray, members: np.ndarray, seen: np.ndarray) -> None:
-        """One gradient step (Adagrad) on a batch; ``seen`` collects squared errors."""
-        _, cells, right, odds = self.choices(features, members)
+        """One gradient step (Adagrad by row) on a batch; ``seen`` collects squared errors."""
+        _, rows, cells, right, odds = self.choices(features, members)
         error = right - 1 / (1 + np.exp(-odds))
-        np.add.at(seen, cells.ravel(), np.tile(error * error, len(cells)))
-        np.add.at(self.weights, cells.ravel(), (error * RATE / np.sqrt(seen.take(cells))).ravel())
+        np.add.at(seen, rows.ravel(), np.tile((error * error).sum(0), len(rows)))
+        np.add.at(self.weights, cells.ravel(), (error[:, None] * (RATE / np.sqrt(seen.take(rows)))).ravel())
 
 
 LEARNED = "block int, cells binary, used binary, weights binary"
@@ -180,7 +198,7 @@ def _learn(model: ClassModel):
     """Task function: learn on a partition's texts, return the changed weights and their use."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = model.to_learn()
-        seen, learned = np.ones(len(own.weights), np.float32), 0
+        seen, learned = np.ones(len(own.weights) // ROW, np.float32), 0
         for _, texts in pieces(batches):
             token, ending, first = tokens(texts)
             features, members = own.features(token, first), own.find(token, ending)[0]
@@ -189,11 +207,10 @@ def _learn(model: ClassModel):
                 size = min(BATCH, FIRST_BATCH + learned // 8)  # the first steps are many and small
                 own.learn(features[at:at + size], members[at:at + size], seen)
                 at, learned = at + size, learned + size
-        for block, start in enumerate(range(0, len(seen), BLOCK)):
-            used = seen[start:start + BLOCK] - 1
-            cells = np.flatnonzero(used)
+        for block, start in enumerate(range(0, len(own.weights), BLOCK)):
+            cells = np.flatnonzero(own.weights[start:start + BLOCK] != model.weights[start:start + BLOCK])
             if len(cells):
-                yield _learned(block, cells, used[cells], own.weights[start + cells])
+                yield _learned(block, cells, seen[(start + cells) // ROW] - 1, own.weights[start + cells])
 
     return run, LEARNED
 
@@ -252,6 +269,8 @@ def score_texts(docs: DataFrame, training: DataFrame, *, head_tokens: int = HEAD
         for r in learned.select("block", "cells", "weights").toLocalIterator():
             model.weights[r["block"] * BLOCK + np.frombuffer(r["cells"], np.uint16).astype(np.int64)] = np.frombuffer(r["weights"], np.float32)
 
+    head_log, rest_log, single_log = np.log10(np.append(head_count, 0) + 0.5), np.log10(rest), np.log10(single + 0.5)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         own = copy(model)
@@ -259,11 +278,10 @@ def score_texts(docs: DataFrame, training: DataFrame, *, head_tokens: int = HEAD
         for part, texts in pieces(batches):
             token, ending, first = tokens(texts)
             features, (members, at, known) = own.features(token, first), own.find(token, ending)
-            count = np.where(known, head_count[at] if len(head_count) else 0, 0)
-            base = np.where(known, np.log10(count + 0.5), 0.0)
+            base = np.where(known, head_log[at], 0.0)
             by_class = np.concatenate([own.log_probability(features[i:i + BATCH], members[i:i + BATCH])
                                        for i in range(0, len(token), BATCH)]) / np.log(10)
-            by_class -= np.where(count >= single, base, np.log10(rest[ending])) - np.log10(floor)
+            by_class -= np.where(base >= single_log, base, rest_log[ending]) - np.log10(floor)
             doc = np.repeat(np.arange(len(texts)), np.diff(first))
             unknown = np.append(0, np.cumsum(np.bincount(doc[~known], minlength=len(texts)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
