@@ -269,7 +269,7 @@ def score_texts(docs: DataFrame, training: DataFrame, *, head_tokens: int = HEAD
         for r in learned.select("block", "cells", "weights").toLocalIterator():
             model.weights[r["block"] * BLOCK + np.frombuffer(r["cells"], np.uint16).astype(np.int64)] = np.frombuffer(r["weights"], np.float32)
 
-    head_log, rest_log, single_log = np.log10(np.append(head_count, 0) + 0.5), np.log10(rest), np.log10(single + 0.5)
+    head_log, rest_log, single_log = np.log10(np.append(head_count, 0) + 0.5), np.log10(rest), np.log10(single)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
