@@ -38,7 +38,7 @@ HEAD_TOKENS = 1 << 19
 ROUNDS = 1
 #: A task learns on about so many tokens or more, since each one returns a model of its own.
 TASK_TOKENS = 3_000_000
-FIRST_BATCH, BATCH, RATE = 256, 1024, np.float32(0.15)
+FIRST_BATCH, BATCH, RATE = 256, 1024, np.float32(0.25)
 
 END = np.uint64(0xE5D0F7E47)
 COUNTS = "token long, ending int, count long"
